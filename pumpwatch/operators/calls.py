@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.bands import hour_band
 from pumpwatch.functions.clock import epoch_seconds, utc_hour, utc_second_of_day
+from pumpwatch.operators.clean import PROFILING_BASE_SQL
 from pumpwatch.operators import profiles
 from pumpwatch.schema import HOME_OPERATOR
 
@@ -119,3 +120,70 @@ def call_enriched(base: DataFrame) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in _ROLLUP_COUNTS[:3]],
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in _ROLLUP_DOUBLES],
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in _ROLLUP_COUNTS[3:]])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+#: Answered calls with caller-wide windows (no day split), as the plain statement of the rules.
+CONTEXT_SQL = f"""
+{PROFILING_BASE_SQL},
+ans AS (SELECT * FROM base WHERE duration > 0),
+ctx AS (
+  SELECT *,
+    coalesce(start_sec - lag(start_sec) OVER (PARTITION BY op_ani ORDER BY start_time, call_id), 0) AS gap,
+    coalesce(start_sec - lag(start_sec) OVER (PARTITION BY op_ani, start_date ORDER BY start_time, call_id), 0) AS gap_day,
+    sum(duration) OVER (PARTITION BY op_ani) AS caller_dur_sum,
+    sum(duration) OVER (PARTITION BY op_ani, start_date) AS day_dur_sum,
+    count(*) OVER (PARTITION BY op_ani, start_date) AS day_calls
+  FROM ans),
+degree AS (SELECT op_ani, count(DISTINCT called_number) AS n_callees FROM ans GROUP BY op_ani),
+recv AS (SELECT called_number, count(DISTINCT op_ani) AS recv_callers, count(*) AS recv_calls,
+                sum(duration) AS recv_dur_sum, avg(duration) AS recv_dur_avg,
+                coalesce(stddev_samp(duration), 0) AS recv_dur_std FROM ans GROUP BY called_number),
+zero AS (SELECT op_ani, count(DISTINCT called_number) AS zero_callees, count(*) AS zero_calls
+         FROM base WHERE duration = 0 GROUP BY op_ani),
+recv_zero AS (SELECT called_number, count(DISTINCT op_ani) AS recv_zero_callers, count(*) AS recv_zero_calls
+              FROM base WHERE duration = 0 GROUP BY called_number),
+enriched AS (
+  SELECT ctx.*, coalesce(d.n_callees, 0) AS n_callees,
+         coalesce(r.recv_callers, 0) AS recv_callers, coalesce(r.recv_calls, 0) AS recv_calls,
+         coalesce(r.recv_dur_sum, 0) AS recv_dur_sum, coalesce(r.recv_dur_avg, 0) AS recv_dur_avg,
+         coalesce(r.recv_dur_std, 0) AS recv_dur_std,
+         coalesce(z.zero_callees, 0) AS zero_callees, coalesce(z.zero_calls, 0) AS zero_calls,
+         coalesce(rz.recv_zero_callers, 0) AS recv_zero_callers, coalesce(rz.recv_zero_calls, 0) AS recv_zero_calls
+  FROM ctx LEFT JOIN degree d ON ctx.op_ani = d.op_ani
+           LEFT JOIN recv r ON ctx.op_ani = r.called_number
+           LEFT JOIN zero z ON ctx.op_ani = z.op_ani
+           LEFT JOIN recv_zero rz ON ctx.op_ani = rz.called_number)
+"""
+
+CALL_GAPS_SQL = f"WITH {CONTEXT_SQL} SELECT call_id, op_ani, gap, gap_day FROM ctx"
+
+CALL_DAY_WINDOWS_SQL = f"WITH {CONTEXT_SQL} SELECT call_id, op_ani, caller_dur_sum, day_dur_sum, day_calls FROM ctx"
+
+DISTINCT_CALLEES_PER_CALL_SQL = f"WITH {CONTEXT_SQL} SELECT call_id, op_ani, n_callees FROM enriched"
+
+CALL_ENRICHED_SQL = f"""
+WITH {CONTEXT_SQL}
+SELECT call_id, op_ani, gap, gap_day, day_dur_sum, day_calls, n_callees, recv_callers, recv_calls,
+       recv_dur_sum, recv_dur_avg, recv_dur_std, zero_callees, zero_calls, recv_zero_callers, recv_zero_calls
+FROM enriched
+"""
+
+SECOND_OF_DAY_SQL = f"""
+WITH {PROFILING_BASE_SQL}
+SELECT call_id, start_sec - CAST(epoch(CAST(start_date AS TIMESTAMP)) AS BIGINT) AS start_sec,
+       CAST(floor(epoch(end_time)) AS BIGINT) - CAST(epoch(CAST(end_date AS TIMESTAMP)) AS BIGINT) AS end_sec
+FROM base WHERE duration > 0
+"""
+
+HOUR_BUCKET_LABEL_SQL = f"""
+WITH {PROFILING_BASE_SQL}
+SELECT call_id, CASE WHEN hour(start_time) BETWEEN 1 AND 7 THEN '1-7'
+                     WHEN hour(start_time) BETWEEN 8 AND 9 THEN '8-9'
+                     WHEN hour(start_time) BETWEEN 10 AND 13 THEN '10-13'
+                     WHEN hour(start_time) BETWEEN 14 AND 19 THEN '14-19'
+                     WHEN hour(start_time) BETWEEN 20 AND 21 THEN '20-21'
+                     ELSE '22-0' END AS hour_band
+FROM base WHERE duration > 0
+"""

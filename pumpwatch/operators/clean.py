@@ -126,3 +126,94 @@ def file_arrival_audit(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.count_if("_late").alias("late_calls"),
         F.count_if("_resent").alias("resent_calls"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the same results over the raw ``call_records``
+# view, used by the tests. Instants are naive UTC timestamps. DuckDB reads a
+# repeated wall time with the later offset, so the earlier of the readings at
+# w and w - 1 hour (plus one hour) is taken: the zone's shifts are one hour.
+
+def _utc_sql(c: str, zone: str = SWITCH_ZONE) -> str:
+    return (f"make_timestamp(least(epoch_us(timezone('{zone}', {c})), "
+            f"epoch_us(timezone('{zone}', {c} - INTERVAL 1 HOUR)) + 3600000000))")
+
+
+def _number_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+
+
+def _fill_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
+
+
+CALL_CLEAN_SQL = f"""
+WITH conv AS (
+  SELECT call_id, {_number_sql('op_ani')} AS op_ani, {_number_sql('called_number')} AS called_number,
+         op_name, tp_name, setup_time,
+         {_utc_sql('start_time')} AS start_time, {_utc_sql('end_time')} AS end_time,
+         {_fill_sql('duration')} AS duration, {_fill_sql('op_price')} AS op_price,
+         {_fill_sql('tp_price')} AS tp_price, {_fill_sql('cost_in')} AS cost_in,
+         {_fill_sql('cost_out')} AS cost_out, src_file,
+         CAST(try_strptime(regexp_extract(src_file, '(\\d{{8}})\\D*$', 1), '%Y%m%d') AS DATE) AS file_date
+  FROM call_records),
+latest AS (SELECT *, max(file_date) OVER (PARTITION BY call_id) AS latest_date FROM conv)
+SELECT call_id, max(op_ani) AS op_ani, max(called_number) AS called_number, max(op_name) AS op_name,
+       max(tp_name) AS tp_name, max(setup_time) AS setup_time, max(start_time) AS start_time,
+       max(end_time) AS end_time, CAST(max(start_time) AS DATE) AS start_date,
+       CAST(max(end_time) AS DATE) AS end_date, max(duration) AS duration, max(op_price) AS op_price,
+       max(tp_price) AS tp_price, max(cost_in) AS cost_in, max(cost_out) AS cost_out,
+       max(src_file) AS src_file
+FROM latest WHERE file_date = latest_date OR latest_date IS NULL
+GROUP BY call_id
+"""
+
+#: Profiled calls: valid caller, known start, duration >= 0; callee NULL -> 0, digit before the fill.
+PROFILING_BASE_SQL = f"""
+clean AS ({CALL_CLEAN_SQL}),
+base AS (
+  SELECT * REPLACE (coalesce(called_number, 0) AS called_number),
+         substr(replace(CAST(called_number AS VARCHAR), '-', ''), 1, 1) AS b_digit,
+         CAST(floor(epoch(start_time)) AS BIGINT) AS start_sec
+  FROM clean WHERE op_ani > 0 AND start_time IS NOT NULL AND duration >= 0)
+"""
+
+MEASURE_NULL_FILL_SQL = f"""
+SELECT call_id, src_file, {_fill_sql('duration')} AS duration, {_fill_sql('op_price')} AS op_price,
+       {_fill_sql('tp_price')} AS tp_price, {_fill_sql('cost_in')} AS cost_in, {_fill_sql('cost_out')} AS cost_out
+FROM call_records
+"""
+
+CALL_TIME_SHIFT_SQL = f"""
+WITH clean AS ({CALL_CLEAN_SQL})
+SELECT call_id, start_time AS start_utc, end_time AS end_utc, start_date, end_date FROM clean
+"""
+
+NUMBER_TEXT_PARSE_SQL = f"""
+WITH texts AS (SELECT op_ani AS text FROM call_records UNION SELECT called_number FROM call_records),
+parsed AS (SELECT text, {_number_sql('text')} AS number FROM texts WHERE text IS NOT NULL)
+SELECT text, number, substr(replace(CAST(number AS VARCHAR), '-', ''), 1, 1) AS first_digit FROM parsed
+"""
+
+CALL_QUARANTINE_SQL = f"""
+WITH clean AS ({CALL_CLEAN_SQL})
+SELECT call_id, src_file,
+       CASE WHEN op_ani IS NULL OR op_ani <= 0 THEN 'bad_caller'
+            WHEN start_time IS NULL THEN 'no_start'
+            WHEN duration < 0 THEN 'negative_duration' END AS reason
+FROM clean
+WHERE op_ani IS NULL OR op_ani <= 0 OR start_time IS NULL OR duration < 0
+"""
+
+FILE_ARRIVAL_AUDIT_SQL = """
+WITH r AS (
+  SELECT src_file, call_id, start_time,
+         CAST(try_strptime(regexp_extract(src_file, '(\\d{8})\\D*$', 1), '%Y%m%d') AS DATE) AS file_date
+  FROM call_records),
+firsts AS (SELECT call_id, min(file_date) AS first_date FROM r GROUP BY call_id)
+SELECT src_file, any_value(file_date) AS file_date, count(*) AS rows, count(DISTINCT r.call_id) AS calls,
+       count(DISTINCT CASE WHEN CAST(start_time AS DATE) < file_date THEN r.call_id END) AS late_calls,
+       count(DISTINCT CASE WHEN f.first_date < file_date THEN r.call_id END) AS resent_calls
+FROM r JOIN firsts f USING (call_id)
+GROUP BY src_file
+"""

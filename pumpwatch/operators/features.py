@@ -157,3 +157,78 @@ def night_traffic_callers(base: DataFrame, share: float = 0.5,
     night = F.col("Occupation_rate_1_7_sum") + F.col("Occupation_rate_22_0_sum")
     return (feats.where(night >= F.lit(share))
             .select("OP_ANI", night.alias("night_share"), "call_count", "Calls_per_hour_1_7_sum"))
+
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _features_sql(operator: str = HOME_OPERATOR) -> str:
+    sod_start = "start_sec - CAST(epoch(CAST(start_date AS TIMESTAMP)) AS BIGINT)"
+    sod_end = "CAST(floor(epoch(end_time)) AS BIGINT) - CAST(epoch(CAST(end_date AS TIMESTAMP)) AS BIGINT)"
+    e = {
+        "Days_Spoken_Count": "count(DISTINCT start_date)",
+        "call_count": "count(*)",
+        "ANUMS_per_BNUM_count": "max(n_callees)",
+        "BNUMS_per_ANUM_count": "max(recv_callers)",
+        "Nrotations": "abs(max(n_callees) - max(recv_callers))",
+        "BNUMS_per_ANUM_All_count": "max(recv_calls)",
+        "Duration_sum": "sum(duration)", "Duration_avg": "avg(duration)",
+        "Duration_std": "coalesce(stddev_samp(duration), 0)",
+        "Duration_max": "max(duration)", "Duration_min": "min(duration)",
+        "Duration_day_sum_avg": "avg(day_dur_sum)", "Duration_day_sum_std": "coalesce(stddev_samp(day_dur_sum), 0)",
+        "Duration_day_sum_max": "max(day_dur_sum)", "Duration_day_sum_min": "min(day_dur_sum)",
+        "Duration_B_A_SUM": "max(recv_dur_sum)", "Duration_B_A_AVG": "max(recv_dur_avg)",
+        "Duration_B_A_STD": "max(recv_dur_std)",
+        "Start_Time_diff_sum": "sum(gap)", "Start_Time_diff_avg": "avg(gap)",
+        "Start_Time_diff_std": "coalesce(stddev_samp(gap), 0)",
+        "Start_Time_diff_day_sum": "sum(gap_day)", "Start_Time_diff_day_avg": "avg(gap_day)",
+        "Start_Time_diff_day_std": "coalesce(stddev_samp(gap_day), 0)",
+        "Calls_per_day_count_avg": "avg(day_calls)",
+        "start_hour_avg": f"avg({sod_start})", "start_hour_std": f"coalesce(stddev_samp({sod_start}), 0)",
+        "end_hour_avg": f"coalesce(avg({sod_end}), 0)", "end_hour_std": f"coalesce(stddev_samp({sod_end}), 0)",
+        "ANUMS_per_BNUM_zero_": "max(zero_callees)", "ANUMS_per_BNUM_All_count_zero_": "max(zero_calls)",
+        "BNUMS_per_ANUM_zero_": "max(recv_zero_callers)", "BNUMS_per_ANUM_All_count_zero_": "max(recv_zero_calls)",
+        "B_Continent_None_count": "count(*) FILTER (WHERE b_digit = '0')",
+    }
+    for raw, name in _MONEY:
+        e[f"{name}_sum"] = f"sum({raw})"
+        e[f"{name}_avg"] = f"avg({raw})"
+        e[f"{name}_std"] = f"coalesce(stddev_samp({raw}), 0)"
+    for key, _, hours in HOUR_BANDS:
+        inside = f"hour(start_time) IN ({', '.join(str(h) for h in hours)})"
+        e[f"Occupation_rate_{key}_sum"] = f"avg(CASE WHEN {inside} THEN 1.0 ELSE 0.0 END)"
+        e[f"Calls_per_hour_{key}_sum"] = f"avg(CASE WHEN {inside} THEN duration ELSE 0.0 END)"
+    for digit in _DIGITS:
+        e[f"B_Continent_{digit}_count"] = f"count(*) FILTER (WHERE b_digit = '{digit}')"
+    cols = ",\n       ".join(
+        f"CAST({e[n]} AS {'BIGINT' if n in COUNT_FEATURES else 'DOUBLE'}) AS {n}" for n in FEATURE_COLUMNS)
+    return (f"WITH {call_ops.CONTEXT_SQL}\nSELECT op_ani AS OP_ANI,\n       {cols}\n"
+            f"FROM enriched WHERE op_name = '{operator}' GROUP BY op_ani")
+
+
+#: All 67 features, stated per call (caller-wide windows, roll-ups joined to each call).
+CALLER_FEATURES_SQL = _features_sql()
+
+
+def feature_family_sql(names: list[str]) -> str:
+    return f"WITH f AS ({CALLER_FEATURES_SQL}) SELECT OP_ANI, {', '.join(names)} FROM f"
+
+
+CALLER_VOLUME_DEGREE_FEATURES_SQL = feature_family_sql(VOLUME_DEGREE)
+CALLER_DURATION_FEATURES_SQL = feature_family_sql(DURATION)
+CALLER_DAY_FEATURES_SQL = feature_family_sql(DAY)
+CALLER_RECEIVED_FEATURES_SQL = feature_family_sql(RECEIVED)
+CALLER_GAP_FEATURES_SQL = feature_family_sql(GAP)
+CALLER_MONEY_FEATURES_SQL = feature_family_sql(MONEY)
+CALLER_TIME_OF_DAY_FEATURES_SQL = feature_family_sql(TIME_OF_DAY)
+HOUR_BUCKET_PROFILE_SQL = feature_family_sql(HOUR_PROFILE)
+DIGIT_HISTOGRAM_SQL = feature_family_sql(DIGITS)
+CALLER_ZERO_FEATURES_SQL = feature_family_sql(ZERO)
+
+NIGHT_TRAFFIC_CALLERS_SQL = f"""
+WITH f AS ({CALLER_FEATURES_SQL})
+SELECT OP_ANI, Occupation_rate_1_7_sum + Occupation_rate_22_0_sum AS night_share, call_count,
+       Calls_per_hour_1_7_sum
+FROM f WHERE Occupation_rate_1_7_sum + Occupation_rate_22_0_sum >= 0.5
+"""

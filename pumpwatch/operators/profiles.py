@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pumpwatch.operators.clean import PROFILING_BASE_SQL
 
 
 
@@ -107,3 +108,51 @@ def approx_caller_degree(base: DataFrame, rsd: float = 0.01) -> DataFrame:
     return answered(base).groupBy("op_ani").agg(
         F.approx_count_distinct("called_number", rsd).cast("bigint").alias("callees_approx"),
         F.count(F.lit(1)).alias("calls"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CALLEE_ZERO_PROFILE_SQL = f"""
+WITH {PROFILING_BASE_SQL}
+SELECT called_number, count(DISTINCT op_ani) AS n_callers, count(*) AS n_calls
+FROM base WHERE duration = 0 GROUP BY called_number
+"""
+
+CALLER_ZERO_PROFILE_SQL = f"""
+WITH {PROFILING_BASE_SQL}
+SELECT op_ani, count(DISTINCT called_number) AS n_callees, count(*) AS n_calls
+FROM base WHERE duration = 0 GROUP BY op_ani
+"""
+
+CALLEE_ANSWERED_PROFILE_SQL = f"""
+WITH {PROFILING_BASE_SQL}
+SELECT called_number, count(DISTINCT op_ani) AS n_callers, count(*) AS n_calls, sum(duration) AS dur_sum,
+       avg(duration) AS dur_avg, coalesce(stddev_samp(duration), 0) AS dur_std
+FROM base WHERE duration > 0 GROUP BY called_number
+"""
+
+CALL_EDGES_SQL = f"""
+WITH {PROFILING_BASE_SQL}
+SELECT op_ani, called_number, count(*) FILTER (WHERE duration = 0) AS n_zero,
+       count(*) FILTER (WHERE duration > 0) AS n_answered,
+       coalesce(sum(duration) FILTER (WHERE duration > 0), 0) AS dur_sum
+FROM base GROUP BY op_ani, called_number
+"""
+
+CALLER_DAILY_TOTALS_SQL = f"""
+WITH {PROFILING_BASE_SQL}
+SELECT op_ani, start_date, count(*) FILTER (WHERE duration > 0) AS answered,
+       count(*) FILTER (WHERE duration = 0) AS zero,
+       coalesce(sum(duration) FILTER (WHERE duration > 0), 0) AS dur_sum,
+       count(DISTINCT called_number) AS callees
+FROM base GROUP BY op_ani, start_date
+"""
+
+TOP_CALLEES_BY_CALLERS_SQL = f"""
+WITH {PROFILING_BASE_SQL},
+per AS (SELECT called_number, count(DISTINCT op_ani) AS callers, count(*) AS calls, sum(duration) AS dur_sum
+        FROM base WHERE duration > 0 GROUP BY called_number)
+SELECT CAST(row_number() OVER (ORDER BY callers DESC, calls DESC, called_number) AS INTEGER) AS rank,
+       called_number, callers, calls, dur_sum
+FROM per ORDER BY callers DESC, calls DESC, called_number LIMIT 20
+"""
