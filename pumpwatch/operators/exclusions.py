@@ -26,3 +26,13 @@ def exclude_callers(features: DataFrame, numbers: DataFrame) -> DataFrame:
     """Feature rows whose caller is not listed (anti join; the planner sizes the list)."""
     listed = numbers.select(F.col("number").alias("OP_ANI"))
     return features.join(listed, "OP_ANI", "left_anti")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+EXCLUSION_NUMBERS_SQL = """
+WITH t AS (SELECT regexp_replace(trim(number), '^\\+', '') AS n, added_at FROM exclusion_list),
+u AS (SELECT CASE WHEN regexp_full_match(n, '0[0-9]{10}') THEN '98' || substr(n, 2) ELSE n END AS n, added_at FROM t)
+SELECT TRY_CAST(n AS BIGINT) AS number, count(*) AS n_entries, min(added_at) AS first_added
+FROM u WHERE regexp_full_match(n, '[0-9]+') AND TRY_CAST(n AS BIGINT) IS NOT NULL
+GROUP BY 1
+"""

@@ -80,3 +80,23 @@ def read_report(spark, path: str) -> DataFrame:
                      F.col("prediction").cast("int").alias("prediction"),
                      F.col("iteration").cast("int").alias("iteration"), "kind", "base",
                      F.col("k").cast("int").alias("k"), "run_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over a ``labels`` relation (OP_ANI, prediction) and the raw ``call_records`` view.
+CLUSTER_SIZES_SQL = "SELECT prediction, count(*) AS count FROM labels GROUP BY prediction"
+
+SELECT_SMALL_CLUSTERS_SQL = """
+SELECT OP_ANI, prediction FROM labels
+WHERE prediction IN (SELECT prediction FROM labels GROUP BY prediction HAVING count(*) < 1000)
+"""
+
+FRAUD_REPORT_SQL = f"""
+WITH chosen AS ({SELECT_SMALL_CLUSTERS_SQL})
+SELECT r.op_name AS OP_Name, r.tp_name AS TP_Name, r.setup_time AS Setup_Time, c.OP_ANI,
+       r.called_number_in AS Called_Number_IN, r.duration AS Duration, c.prediction,
+       1 AS iteration, 'cluster' AS kind
+FROM call_records r
+JOIN chosen c ON CASE WHEN regexp_full_match(trim(r.op_ani), '[+-]?[0-9]+')
+                      THEN TRY_CAST(trim(r.op_ani) AS BIGINT) END = c.OP_ANI
+"""

@@ -92,3 +92,31 @@ def caption_targets(plan: DataFrame, videos: DataFrame, lang: str = "en") -> Dat
         F.concat(stem, F.lit(".srt")).alias("srt_name"),
         F.when(F.col("description").isNotNull(), F.concat(stem, F.lit(".description"))).alias("description_name"),
         "description")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_PUNCT_SQL = "translate({c}, '!\"#$%&''()*+,-./:;<=>?@[\\]^_`{{|}}~', '--------------------------------')"
+_DIGITS_SQL = "translate({c}, '۰۱۲۳۴۵۶۷۸۹', '0123456789')"
+_HEIGHT_SQL = ("CASE WHEN contains(quality_label, 'p') AND regexp_full_match(split_part(quality_label, 'p', 1), '[0-9]+') "
+               "THEN TRY_CAST(split_part(quality_label, 'p', 1) AS INTEGER) END")
+_SLUG_SQL = ("regexp_replace(regexp_replace(regexp_replace({c}, '[^\\p{{L}}\\p{{N}}_\\s-]', '', 'g'), "
+             "'^\\s+|\\s+$', '', 'g'), '[-\\s]+', '-', 'g')")
+
+NORMALISE_PUNCTUATION_SQL = f"SELECT video_url, {_PUNCT_SQL.format(c='title')} AS title_p FROM videos"
+NORMALISE_DIGITS_SQL = f"SELECT video_url, {_DIGITS_SQL.format(c='title')} AS title_d FROM videos"
+TITLE_CLEAN_SQL = f"SELECT video_url, {_DIGITS_SQL.format(c=_PUNCT_SQL.format(c='title'))} AS clean_title FROM videos"
+QUALITY_LABEL_HEIGHT_SQL = f"SELECT video_url, list_pos, {_HEIGHT_SQL} AS height FROM video_formats"
+BEST_STREAM_UNDER_CAP_SQL = f"""
+WITH c AS (SELECT *, {_HEIGHT_SQL} AS height FROM video_formats
+           WHERE progressive AND contains(mime_type, 'video/mp4;') AND stream_url IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY video_url ORDER BY height DESC, list_pos) AS rn
+      FROM c WHERE height <= 1080)
+SELECT video_url, list_pos, itag, height, stream_url FROM r WHERE rn = 1
+"""
+SLUGIFY_SQL = f"SELECT video_url, {_SLUG_SQL.format(c='description')} AS slug FROM videos WHERE description IS NOT NULL"
+FOLDER_SLUG_SQL = f"""
+SELECT playlist_url AS url, 'playlist' AS kind,
+       {_SLUG_SQL.format(c="coalesce(title, '') || '_' || coalesce(owner, '')")} AS slug FROM playlists
+UNION ALL
+SELECT video_url, 'video', {_SLUG_SQL.format(c="coalesce(title, '') || '_' || coalesce(author, '')")} FROM videos
+"""
