@@ -1,0 +1,167 @@
+"""Tables kept current batch by batch, exactly once, on plain Parquet.
+
+A table is a set of *parts* (hash buckets of its key). A batch never rewrites
+a folder: it writes the new contents of the parts it rewrites, and the rows it
+only adds to other parts, into one fresh attempt folder, and then appends one
+ledger file naming what each touched part now consists of. Readers take, per
+part, the folder of its latest rewrite plus the additions made after it, so:
+
+* a batch that stopped before its ledger file was written is invisible and is
+  simply run again (its attempt folder is never read);
+* a batch id already in the ledger is skipped, so a replayed stream batch or a
+  rerun of committed files changes nothing;
+* a part untouched by a batch is not rewritten, and a batch that only adds new
+  keys to a part appends a folder instead of rewriting it, so the cost of a
+  batch grows with what it changes, not with the whole table;
+* earlier folders stay in place, so the table can be read as it was before any
+  committed batch (:meth:`PartitionedStore.read` with ``as_of``).
+
+The ledger holds one small row per touched part and batch; it is read on the
+driver as metadata, never the data itself. Where a table format with MERGE
+(Delta Lake, Iceberg) is available it does the same job.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType(), False),
+    T.StructField("batch_id", T.StringType(), False),
+    T.StructField("part", T.StringType(), True),
+    T.StructField("kind", T.StringType(), True),
+    T.StructField("path", T.StringType(), True),
+    T.StructField("rows", T.LongType(), True),
+    T.StructField("files", T.ArrayType(T.StringType()), True),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+#: Part key and write kind columns of an attempt folder.
+PART = "_part"
+KIND = "_kind"
+REWRITE = "rewrite"
+ADD = "add"
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    """Part number 0..buckets-1 of a key (stable 64-bit hash)."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+
+
+class PartitionedStore:
+    """A table under ``root`` made of parts, changed batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._ledger_path = f"{self.root}/_ledger"
+        self._cache: list | None = None
+
+    # ------------------------------------------------------------ ledger
+    def _entries(self) -> list:
+        if self._cache is None:
+            rows = (self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path).collect()
+                    if self._ledger_exists() else [])
+            self._cache = sorted(rows, key=lambda r: r["seq"])
+        return self._cache
+
+    def _ledger_exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._ledger_path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def committed_batches(self) -> set[str]:
+        return {r["batch_id"] for r in self._entries()}
+
+    def committed_files(self) -> set[str]:
+        return {f for r in self._entries() for f in (r["files"] or [])}
+
+    def batch_seq(self, batch_id: str) -> int | None:
+        """Ledger sequence number of a committed batch."""
+        seqs = [r["seq"] for r in self._entries() if r["batch_id"] == batch_id]
+        return seqs[0] if seqs else None
+
+    def current_parts(self, as_of: int | None = None) -> dict[str, list[str]]:
+        """Part key -> folders holding it, after ledger entry ``as_of`` (default: all)."""
+        parts: dict[str, list[str]] = {}
+        for r in self._entries():
+            if as_of is not None and r["seq"] > as_of:
+                break
+            if r["part"] is None:
+                continue
+            if r["kind"] == REWRITE:
+                parts[r["part"]] = [r["path"]] if r["path"] else []
+            elif r["path"]:
+                parts.setdefault(r["part"], []).append(r["path"])
+        return parts
+
+    # ------------------------------------------------------------ reading
+    def read(self, parts=None, as_of: int | None = None) -> DataFrame:
+        """Current rows (of ``parts`` only, when given; as after ``as_of``, when given)."""
+        current = self.current_parts(as_of)
+        keys = current if parts is None else [p for p in parts if p in current]
+        paths = sorted({p for k in keys for p in current[k]})
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # ------------------------------------------------------------ writing
+    def commit(self, batch_id: str, part_col: Column, rewrite: DataFrame | None = None,
+               rewrite_parts=(), additions: DataFrame | None = None,
+               files: list[str] | None = None) -> int:
+        """Apply one batch; returns the rows written.
+
+        ``rewrite`` becomes the whole new content of ``rewrite_parts`` (a part
+        of them with no row becomes empty); ``additions`` are added to the
+        parts they fall in, which must not be among ``rewrite_parts``.
+        ``part_col`` gives each row's part key.
+        """
+        rewrite_parts = set(rewrite_parts)
+        cols = [F.col(f.name) for f in self.schema.fields]
+        pieces = []
+        if rewrite is not None:
+            pieces.append(rewrite.select(*cols, part_col.alias(PART), F.lit(REWRITE).alias(KIND)))
+        if additions is not None:
+            pieces.append(additions.select(*cols, part_col.alias(PART), F.lit(ADD).alias(KIND)))
+        counts: dict[tuple[str, str], int] = {}
+        attempt = f"{self.root}/parts/{uuid.uuid4().hex}"
+        if pieces:
+            rows = pieces[0]
+            for p in pieces[1:]:
+                rows = rows.unionByName(p)
+            rows.repartition(KIND, PART).write.partitionBy(KIND, PART).parquet(attempt)
+            written = T.StructType(self.schema.fields + [T.StructField(KIND, T.StringType()),
+                                                         T.StructField(PART, T.StringType())])
+            counts = {(r[KIND], r[PART]): r["n"] for r in
+                      self.spark.read.schema(written).parquet(attempt).groupBy(KIND, PART)
+                      .agg(F.count(F.lit(1)).alias("n")).collect()}
+        stray = {p for k, p in counts if k == REWRITE and p not in rewrite_parts}
+        clash = {p for k, p in counts if k == ADD and p in rewrite_parts}
+        if stray or clash:
+            raise ValueError(f"rows outside their parts: {sorted(stray | clash)[:5]}")
+        entries = [(p, REWRITE, f"{attempt}/{KIND}={REWRITE}/{PART}={p}" if counts.get((REWRITE, p)) else None,
+                    counts.get((REWRITE, p), 0)) for p in sorted(rewrite_parts)]
+        entries += [(p, ADD, f"{attempt}/{KIND}={ADD}/{PART}={p}", n)
+                    for (k, p), n in sorted(counts.items()) if k == ADD]
+        self._append(batch_id, entries or [(None, None, None, 0)], files)
+        return sum(counts.values())
+
+    def mark(self, batch_id: str, files: list[str] | None = None) -> None:
+        """Record a batch that changed nothing (so it is not run again)."""
+        self._append(batch_id, [(None, None, None, 0)], files)
+
+    def _append(self, batch_id: str, entries: list[tuple], files: list[str] | None) -> None:
+        seq = max((r["seq"] for r in self._entries()), default=0) + 1
+        now = datetime.now(timezone.utc)
+        data = [(seq, str(batch_id), part, kind, path, int(n), list(files or []), now)
+                for part, kind, path, n in entries]
+        (self.spark.createDataFrame(data, LEDGER_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self._ledger_path))
+        self._cache = None
