@@ -54,6 +54,12 @@ def _as_merge_input(typed: DataFrame) -> DataFrame:
     return typed.select(*_MERGE_COLUMNS, file_date("src_file").alias("file_date"))
 
 
+def same_calls(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``call_id`` is among ``keys`` (a NULL id matches a NULL id)."""
+    k = keys.select(F.col("call_id").alias("_k")).distinct()
+    return rows.join(k, rows["call_id"].eqNullSafe(k["_k"]), "left_semi")
+
+
 class CallTable:
     """Typed call table under ``root``, bucketed by call id."""
 
@@ -86,7 +92,7 @@ class CallTable:
         layout = self.store.current_parts()
         existing = self.store.read(parts=touched)
         hit = {str(r["_b"]) for r in
-               existing.select("call_id").join(staged.select("call_id"), "call_id", "left_semi")
+               same_calls(existing.select("call_id"), staged.select("call_id"))
                .select(self.part().alias("_b")).distinct().collect()}
         crowded = {p for p in touched if len(layout.get(p, [])) > self.max_additions}
         rewrite_parts = hit | crowded

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pumpwatch.streaming.call_table import CallTable
+from pumpwatch.streaming.call_table import CallTable, same_calls
 from pumpwatch.streaming.ledger import PartitionedStore, bucket_of
 
 TOTALS_SCHEMA = T.StructType([
@@ -72,13 +72,12 @@ class CallerTotals:
         seq = calls.store.batch_seq(batch_id)
         if seq is None:
             raise ValueError(f"batch {batch_id} is not in the call table")
-        keys = batch.select("call_id").where(F.col("call_id").isNotNull()).distinct()
+        keys = batch.select("call_id").distinct()
         call_parts = {str(r["_b"]) for r in keys.select(calls.part().alias("_b")).distinct().collect()}
         cols = ["call_id", "op_ani", "duration", "start_time"]
-        before = (calls.store.read(parts=call_parts, as_of=seq - 1).select(*cols)
-                  .join(keys, "call_id", "left_semi").withColumn("sign", F.lit(-1)))
-        after = (calls.store.read(parts=call_parts, as_of=seq).select(*cols)
-                 .join(keys, "call_id", "left_semi").withColumn("sign", F.lit(1)))
+        before = same_calls(calls.store.read(parts=call_parts, as_of=seq - 1).select(*cols), keys)
+        after = same_calls(calls.store.read(parts=call_parts, as_of=seq).select(*cols), keys)
+        before, after = before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))
         sign, dur = F.col("sign"), F.col("duration")
         delta = counted(before.unionByName(after)).groupBy("op_ani").agg(
             F.sum(F.when(dur > 0, sign).otherwise(0)).alias("d_answered"),

@@ -18,8 +18,7 @@ def sf01(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")) if False else data_root, "..", "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture(scope="session")
