@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from pumpwatch.functions.clock import file_date
 from pumpwatch.operators.clean import CLEAN_COLUMNS, convert_rows, resolve_repeats
-from pumpwatch.streaming.ledger import PartitionedStore, bucket_of
+from pumpwatch.streaming.ledger import PartitionedStore, bucket_of, partition_values
 
 #: Schema of the typed call table.
 CALL_TABLE_SCHEMA = T.StructType([
@@ -85,7 +85,7 @@ class CallTable:
          .withColumn("_b", self.part())
          .repartition("_b").write.partitionBy("_b").parquet(staged_path))
         staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(staged_path)
-        touched = {str(r["_b"]) for r in staged.select("_b").distinct().collect()}
+        touched = {v["_b"] for v in partition_values(self.spark, staged_path, ["_b"])}
         if not touched:
             self.store.mark(batch_id, files)
             return True

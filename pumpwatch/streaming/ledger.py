@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("part", T.StringType(), True),
     T.StructField("kind", T.StringType(), True),
     T.StructField("path", T.StringType(), True),
-    T.StructField("rows", T.LongType(), True),
     T.StructField("files", T.ArrayType(T.StringType()), True),
     T.StructField("committed_at", T.TimestampType(), False),
 ])
@@ -54,6 +54,30 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def partition_values(spark: SparkSession, folder: str, cols: list[str]) -> list[dict[str, str]]:
+    """Values of the partition folders ``col=value/...`` under ``folder`` (a listing, no data read)."""
+    pattern = "/".join(f"{c}=*" for c in cols)
+    p, fs = _fs(spark, f"{folder.rstrip('/')}/{pattern}")
+    found = []
+    for status in fs.globStatus(p) or []:
+        if not status.isDirectory():
+            continue
+        names = status.getPath().toString().rstrip("/").split("/")[-len(cols):]
+        found.append({c: unquote(n.split("=", 1)[1]) for c, n in zip(cols, names)})
+    return found
+
+
 class PartitionedStore:
     """A table under ``root`` made of parts, changed batch by batch."""
 
@@ -65,18 +89,13 @@ class PartitionedStore:
         self._cache: list | None = None
 
     # ------------------------------------------------------------ ledger
-    def _entries(self) -> list:
+    def _entries(self) -> list[dict]:
         if self._cache is None:
             rows = (self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path).collect()
-                    if self._ledger_exists() else [])
-            self._cache = sorted(rows, key=lambda r: r["seq"])
+                    if path_exists(self.spark, self._ledger_path) else [])
+            self._cache = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
         return self._cache
 
-    def _ledger_exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._ledger_path)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
     def committed_batches(self) -> set[str]:
         return {r["batch_id"] for r in self._entries()}
 
@@ -116,7 +135,7 @@ class PartitionedStore:
     def commit(self, batch_id: str, part_col: Column, rewrite: DataFrame | None = None,
                rewrite_parts=(), additions: DataFrame | None = None,
                files: list[str] | None = None) -> int:
-        """Apply one batch; returns the rows written.
+        """Apply one batch; returns the number of part folders written.
 
         ``rewrite`` becomes the whole new content of ``rewrite_parts`` (a part
         of them with no row becomes empty); ``additions`` are added to the
@@ -130,38 +149,33 @@ class PartitionedStore:
             pieces.append(rewrite.select(*cols, part_col.alias(PART), F.lit(REWRITE).alias(KIND)))
         if additions is not None:
             pieces.append(additions.select(*cols, part_col.alias(PART), F.lit(ADD).alias(KIND)))
-        counts: dict[tuple[str, str], int] = {}
+        written: set[tuple[str, str]] = set()
         attempt = f"{self.root}/parts/{uuid.uuid4().hex}"
         if pieces:
             rows = pieces[0]
             for p in pieces[1:]:
                 rows = rows.unionByName(p)
             rows.repartition(KIND, PART).write.partitionBy(KIND, PART).parquet(attempt)
-            written = T.StructType(self.schema.fields + [T.StructField(KIND, T.StringType()),
-                                                         T.StructField(PART, T.StringType())])
-            counts = {(r[KIND], r[PART]): r["n"] for r in
-                      self.spark.read.schema(written).parquet(attempt).groupBy(KIND, PART)
-                      .agg(F.count(F.lit(1)).alias("n")).collect()}
-        stray = {p for k, p in counts if k == REWRITE and p not in rewrite_parts}
-        clash = {p for k, p in counts if k == ADD and p in rewrite_parts}
+            written = {(v[KIND], v[PART]) for v in partition_values(self.spark, attempt, [KIND, PART])}
+        stray = {p for k, p in written if k == REWRITE and p not in rewrite_parts}
+        clash = {p for k, p in written if k == ADD and p in rewrite_parts}
         if stray or clash:
             raise ValueError(f"rows outside their parts: {sorted(stray | clash)[:5]}")
-        entries = [(p, REWRITE, f"{attempt}/{KIND}={REWRITE}/{PART}={p}" if counts.get((REWRITE, p)) else None,
-                    counts.get((REWRITE, p), 0)) for p in sorted(rewrite_parts)]
-        entries += [(p, ADD, f"{attempt}/{KIND}={ADD}/{PART}={p}", n)
-                    for (k, p), n in sorted(counts.items()) if k == ADD]
-        self._append(batch_id, entries or [(None, None, None, 0)], files)
-        return sum(counts.values())
+        entries = [(p, REWRITE, f"{attempt}/{KIND}={REWRITE}/{PART}={p}" if (REWRITE, p) in written else None)
+                   for p in sorted(rewrite_parts)]
+        entries += [(p, ADD, f"{attempt}/{KIND}={ADD}/{PART}={p}") for k, p in sorted(written) if k == ADD]
+        self._append(batch_id, entries or [(None, None, None)], files)
+        return len(written)
 
     def mark(self, batch_id: str, files: list[str] | None = None) -> None:
         """Record a batch that changed nothing (so it is not run again)."""
-        self._append(batch_id, [(None, None, None, 0)], files)
+        self._append(batch_id, [(None, None, None)], files)
 
     def _append(self, batch_id: str, entries: list[tuple], files: list[str] | None) -> None:
         seq = max((r["seq"] for r in self._entries()), default=0) + 1
         now = datetime.now(timezone.utc)
-        data = [(seq, str(batch_id), part, kind, path, int(n), list(files or []), now)
-                for part, kind, path, n in entries]
+        data = [(seq, str(batch_id), part, kind, path, list(files or []), now)
+                for part, kind, path in entries]
         (self.spark.createDataFrame(data, LEDGER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._ledger_path))
-        self._cache = None
+        self._cache.extend(dict(zip(LEDGER_SCHEMA.fieldNames(), row)) for row in data)
