@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpwatch.session import scratch_path
-from pumpwatch.sources.tables import read_table
-from pumpwatch.streaming.call_table import CallTable
+from pumpwatch.sources.tables import read_table, table_path
+from pumpwatch.streaming.call_table import CallTable, buckets_for
 from pumpwatch.streaming.caller_totals import CallerTotals
 from pumpwatch.streaming.ingest import call_row_stream, ingest_call_files, stream_into_call_table
 from pumpwatch.streaming.worklist_stream import WorkListTables, request_stream, stream_work_list
@@ -21,7 +21,8 @@ from pumpwatch.streaming.worklist_stream import WorkListTables, request_stream,
 def call_incremental_ingest(spark: SparkSession, folder: str, files_per_batch: int = 32,
                             root: str | None = None) -> DataFrame:
     """Typed call table built from ``call_records`` of ``folder``, a batch of files at a time."""
-    table = CallTable(spark, root or scratch_path(spark, "call_table"))
+    table = CallTable(spark, root or scratch_path(spark, "call_table"),
+                      buckets=buckets_for(spark, table_path(folder, "call_records")))
     ingest_call_files(read_table(spark, folder, "call_records"), table, files_per_batch)
     return table.read()
 
@@ -34,7 +35,7 @@ def call_stream_ingest(spark: SparkSession, landing: str, root: str | None = Non
     """
     root = root or scratch_path(spark, "call_stream")
     schema = spark.read.parquet(landing).schema
-    table = CallTable(spark, f"{root}/calls")
+    table = CallTable(spark, f"{root}/calls", buckets=buckets_for(spark, landing))
     query = stream_into_call_table(call_row_stream(spark, landing, schema, files_per_trigger),
                                    table, f"{root}/_stream")
     query.awaitTermination()
@@ -46,7 +47,7 @@ def call_stream_caller_totals(spark: SparkSession, landing: str, root: str | Non
     """Running caller totals kept by a stream over the raw call files under ``landing``."""
     root = root or scratch_path(spark, "caller_totals_stream")
     schema = spark.read.parquet(landing).schema
-    table = CallTable(spark, f"{root}/calls")
+    table = CallTable(spark, f"{root}/calls", buckets=buckets_for(spark, landing))
     totals = CallerTotals(spark, f"{root}/callers")
     query = stream_into_call_table(call_row_stream(spark, landing, schema, files_per_trigger),
                                    table, f"{root}/_stream",

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from pumpwatch.functions.clock import file_date
 from pumpwatch.operators.clean import CLEAN_COLUMNS, convert_rows, resolve_repeats
-from pumpwatch.streaming.ledger import PartitionedStore, bucket_of, partition_values
+from pumpwatch.streaming.ledger import PartitionedStore, bucket_of, partition_values, path_bytes, path_exists
 
 #: Schema of the typed call table.
 CALL_TABLE_SCHEMA = T.StructType([
@@ -60,16 +60,34 @@ def same_calls(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(k, rows["call_id"].eqNullSafe(k["_k"]), "left_semi")
 
 
+def buckets_for(spark: SparkSession, source: str, bucket_bytes: int = 256 << 20,
+                lowest: int = 4, highest: int = 8192) -> int:
+    """Bucket count for a table built from the files under ``source``: about
+    ``bucket_bytes`` of input per bucket, within ``lowest`` and ``highest``."""
+    return max(lowest, min(highest, -(-path_bytes(spark, source) // bucket_bytes)))
+
+
 class CallTable:
-    """Typed call table under ``root``, bucketed by call id."""
+    """Typed call table under ``root``, bucketed by call id.
+
+    The bucket count is fixed when the table is created and kept with it; a
+    table opened again keeps its own count whatever ``buckets`` says.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64, max_additions: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = self._layout(buckets)
         self.max_additions = max_additions
         self.store = PartitionedStore(spark, f"{self.root}/table", CALL_TABLE_SCHEMA)
 
+    def _layout(self, buckets: int) -> int:
+        path = f"{self.root}/_layout"
+        if path_exists(self.spark, path):
+            return int(self.spark.read.parquet(path).first()["buckets"])
+        self.spark.createDataFrame([(int(buckets),)], "buckets int").coalesce(1).write.parquet(path)
+        return int(buckets)
+
     def part(self):
         return bucket_of("call_id", self.buckets)
 

@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (file system metadata)."""
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def partition_values(spark: SparkSession, folder: str, cols: list[str]) -> list[dict[str, str]]:
     """Values of the partition folders ``col=value/...`` under ``folder`` (a listing, no data read)."""
     pattern = "/".join(f"{c}=*" for c in cols)

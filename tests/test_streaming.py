@@ -172,3 +172,12 @@ def test_work_list_batches_equal_one_run(spark, sf01, root):
     assert_same(tables.new_urls(), wl.URL_REGISTRY_NEW_SQL, sf01, key=["req_id"])
     assert_same(tables.registry(), wl.REGISTRY_AFTER_SQL, sf01, key=["line_no"])
     _same(tables.plan(), worklist_jobs.download_plan(spark, sf01))
+
+
+def test_bucket_count_is_kept_with_the_table(spark, raw, root):
+    table = CallTable(spark, root, buckets=3)
+    ingest_call_files(raw, table, max_batches=1)
+    again = CallTable(spark, root, buckets=16)
+    assert again.buckets == 3
+    ingest_call_files(raw, again)
+    _same(again.read(), clean.call_clean(raw))
