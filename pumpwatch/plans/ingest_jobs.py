@@ -18,6 +18,11 @@ from pumpwatch.streaming.ingest import call_row_stream, ingest_call_files, strea
 from pumpwatch.streaming.worklist_stream import WorkListTables, request_stream, stream_work_list
 
 
+def landed_schema(spark: SparkSession, landing: str):
+    """Schema of the Parquet files already under ``landing`` (any folder depth)."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(landing).schema
+
+
 def call_incremental_ingest(spark: SparkSession, folder: str, files_per_batch: int = 32,
                             root: str | None = None) -> DataFrame:
     """Typed call table built from ``call_records`` of ``folder``, a batch of files at a time."""
@@ -34,7 +39,7 @@ def call_stream_ingest(spark: SparkSession, landing: str, root: str | None = Non
     Reads what has landed (``availableNow``) and returns the table.
     """
     root = root or scratch_path(spark, "call_stream")
-    schema = spark.read.parquet(landing).schema
+    schema = landed_schema(spark, landing)
     table = CallTable(spark, f"{root}/calls", buckets=buckets_for(spark, landing))
     query = stream_into_call_table(call_row_stream(spark, landing, schema, files_per_trigger),
                                    table, f"{root}/_stream")
@@ -46,7 +51,7 @@ def call_stream_caller_totals(spark: SparkSession, landing: str, root: str | Non
                               files_per_trigger: int = 32) -> DataFrame:
     """Running caller totals kept by a stream over the raw call files under ``landing``."""
     root = root or scratch_path(spark, "caller_totals_stream")
-    schema = spark.read.parquet(landing).schema
+    schema = landed_schema(spark, landing)
     table = CallTable(spark, f"{root}/calls", buckets=buckets_for(spark, landing))
     totals = CallerTotals(spark, f"{root}/callers")
     query = stream_into_call_table(call_row_stream(spark, landing, schema, files_per_trigger),

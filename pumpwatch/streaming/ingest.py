@@ -67,6 +67,10 @@ def stream_into_call_table(rows: DataFrame, table: CallTable, checkpoint: str,
                            on_batch=None, available_now: bool = True):
     """Start the stream that upserts every micro-batch into ``table``.
 
+    Batches are recorded under their micro-batch id, as Spark's file sink
+    does: the table belongs to this checkpoint, and a new checkpoint needs a
+    new table.
+
     ``on_batch(batch, batch_id)`` runs after the call table took the batch
     (or found it committed before), for tables kept in step with it. With ``available_now`` the
     stream reads what has landed and stops; otherwise it runs until stopped.

@@ -181,3 +181,30 @@ def test_bucket_count_is_kept_with_the_table(spark, raw, root):
     assert again.buckets == 3
     ingest_call_files(raw, again)
     _same(again.read(), clean.call_clean(raw))
+
+
+def _land(raw, landing, files):
+    for f in files:
+        raw.where(F.col("src_file") == f).coalesce(1).write.parquet(f"{landing}/{f}")
+
+
+def test_stream_restart_reads_only_new_files(spark, raw, root):
+    landing = f"{root}/landing"
+    _land(raw, landing, FILES[:2])
+    first = ingest_jobs.call_stream_ingest(spark, landing, root=f"{root}/job", files_per_trigger=1)
+    _same(first, clean.call_clean(raw.where(F.col("src_file").isin(FILES[:2]))))
+    _land(raw, landing, FILES[2:])
+    # the same job started again over the same checkpoint picks up only the new files
+    again = ingest_jobs.call_stream_ingest(spark, landing, root=f"{root}/job", files_per_trigger=1)
+    _same(again, clean.call_clean(raw))
+    table = CallTable(spark, f"{root}/job/calls")
+    assert len(table.store.committed_batches()) == len(FILES)
+
+
+def test_stream_totals_after_restart(spark, raw, root):
+    landing = f"{root}/landing"
+    _land(raw, landing, FILES[:3])
+    ingest_jobs.call_stream_caller_totals(spark, landing, root=f"{root}/job", files_per_trigger=2)
+    _land(raw, landing, FILES[3:])
+    got = ingest_jobs.call_stream_caller_totals(spark, landing, root=f"{root}/job", files_per_trigger=2)
+    _same(got, caller_totals(clean.call_clean(raw)))
