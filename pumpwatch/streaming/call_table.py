@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from pumpwatch.functions.clock import file_date
 from pumpwatch.operators.clean import CLEAN_COLUMNS, convert_rows, resolve_repeats
-from pumpwatch.streaming.ledger import PartitionedStore, bucket_of, partition_values, path_bytes, path_exists
+from pumpwatch.streaming.ledger import (PartitionedStore, bucket_of, partition_values, path_bytes, path_exists,
+                                       remove_own_folder)
 
 #: Schema of the typed call table.
 CALL_TABLE_SCHEMA = T.StructType([
@@ -102,25 +103,28 @@ class CallTable:
         (resolve_repeats(convert_rows(raw_batch))
          .withColumn("_b", self.part())
          .repartition("_b").write.partitionBy("_b").parquet(staged_path))
-        staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(staged_path)
-        touched = {v["_b"] for v in partition_values(self.spark, staged_path, ["_b"])}
-        if not touched:
-            self.store.mark(batch_id, files)
+        try:
+            staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(staged_path)
+            touched = {v["_b"] for v in partition_values(self.spark, staged_path, ["_b"])}
+            if not touched:
+                self.store.mark(batch_id, files)
+                return True
+            layout = self.store.current_parts()
+            existing = self.store.read(parts=touched)
+            hit = {str(r["_b"]) for r in
+                   same_calls(existing.select("call_id"), staged.select("call_id"))
+                   .select(self.part().alias("_b")).distinct().collect()}
+            crowded = {p for p in touched if len(layout.get(p, [])) > self.max_additions}
+            rewrite_parts = hit | crowded
+            rewrite = None
+            if rewrite_parts:
+                chosen = sorted(rewrite_parts)
+                merged_input = (_as_merge_input(self.store.read(parts=chosen))
+                                .unionByName(_as_merge_input(staged.where(F.col("_b").isin(chosen)))))
+                rewrite = resolve_repeats(merged_input)
+            additions = staged.where(~F.col("_b").isin(sorted(rewrite_parts))).drop("_b")
+            self.store.commit(batch_id, self.part(), rewrite=rewrite, rewrite_parts=rewrite_parts,
+                              additions=additions, files=files)
             return True
-        layout = self.store.current_parts()
-        existing = self.store.read(parts=touched)
-        hit = {str(r["_b"]) for r in
-               same_calls(existing.select("call_id"), staged.select("call_id"))
-               .select(self.part().alias("_b")).distinct().collect()}
-        crowded = {p for p in touched if len(layout.get(p, [])) > self.max_additions}
-        rewrite_parts = hit | crowded
-        rewrite = None
-        if rewrite_parts:
-            chosen = sorted(rewrite_parts)
-            merged_input = (_as_merge_input(self.store.read(parts=chosen))
-                            .unionByName(_as_merge_input(staged.where(F.col("_b").isin(chosen)))))
-            rewrite = resolve_repeats(merged_input)
-        additions = staged.where(~F.col("_b").isin(sorted(rewrite_parts))).drop("_b")
-        self.store.commit(batch_id, self.part(), rewrite=rewrite, rewrite_parts=rewrite_parts,
-                          additions=additions, files=files)
-        return True
+        finally:
+            remove_own_folder(self.spark, staged_path)

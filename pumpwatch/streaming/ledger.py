@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process made (never a folder given from outside)."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path`` (file system metadata)."""
     p, fs = _fs(spark, path)
