@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpwatch.operators import calls, clean, clustering, exclusions, features, peel, profiles, reports, vectors
+from pumpwatch.operators import calls, clean, clustering, drift, exclusions, features, peel, profiles, reports, vectors
 from pumpwatch.operators.clustering import KMeansSettings
 from pumpwatch.plans.store import materialise, shared_table
 from pumpwatch.schema import FEATURE_COLUMNS, PEEL_MAX, REPORT_MAX
@@ -166,6 +166,15 @@ digit_histogram = _family(features.DIGITS)
 caller_zero_features = _family(features.ZERO)
 
 
+def caller_feature_drift(spark, folder, split_date=None):
+    """Per caller and feature: value before and after ``split_date`` (default: the middle date)."""
+    base = profiled_calls(spark, folder)
+    split = split_date or drift.middle_date(base)
+    if split is None:
+        split = datetime(1970, 1, 1).date()
+    return drift.caller_feature_drift(base, split)
+
+
 def night_traffic_callers(spark, folder, share: float = 0.5):
     feats = feature_table(spark, folder)
     night = F.col("Occupation_rate_1_7_sum") + F.col("Occupation_rate_22_0_sum")
