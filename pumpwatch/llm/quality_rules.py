@@ -24,12 +24,20 @@ EXAMPLES = 20_000
 #: A rule must cover this many bad texts and be this precise on both parts; a list has so many rules at most.
 LEAST_COVER, LEAST_PRECISION, MOST_RULES, MOST_CONDITIONS = 4, 0.95, 12, 3
 #: Statistics that rules may use.
-FEATURES = ("symbol_share", "mark_share", "capital_share", "repeated_share", "repeated_lines", "word_length")
-_SPACE = " \t\n\x0b\x0c\r"
+FEATURES = ("symbol_share", "repeated_share", "repeated_lines", "word_length")
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words that lie in windows whose hash occurs twice or more."""
+def _neighbours(codes: Column, distance: int) -> Column:
+    """Hash each element together with the one ``distance`` places on."""
+    return F.zip_with(codes, F.slice(codes, distance + 1, F.greatest(F.size(codes) - distance, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+
+
+def _repeated_words(fours: Column) -> Column:
+    """Words in windows that occur twice or more, from the hashes of each place's next four words.
+
+    Two equal windows share five runs of four words, so texts with fewer
+    repeated runs are done.
+    """
 
     def covered(ordered: Column) -> Column:
         same = lambda k, other: F.coalesce(F.get(ordered, k)["hash"] == F.get(ordered, other)["hash"], F.lit(False))
@@ -39,38 +47,33 @@ def _repeated_words(windows: Column) -> Column:
             (done["words"] + start + WINDOW - F.greatest(start, done["end"])).alias("words"), (start + WINDOW).alias("end"))
         return F.aggregate(starts, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), add, lambda done: done["words"])
 
+    windows = F.slice(_neighbours(fours, 4), 1, F.greatest(F.size(fours) - 4, F.lit(0)))
     placed = F.transform(windows, lambda code, k: F.struct(code.alias("hash"), k.alias("place")))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(placed), covered))
+    return F.when(F.size(fours) - F.size(F.array_distinct(fours)) < 5, 0).otherwise(let(F.sort_array(placed), covered))
 
 
 def text_statistics(text: Column) -> Column:
     """Struct of counts of a text; null texts are empty."""
-    without = lambda t, characters: F.length(t) - F.length(F.translate(t, characters, ""))
-    words = lambda t: F.filter(F.split(t, r"[\x20\x09-\x0D]+"), lambda word: word != "")
     lines = lambda t: F.filter(F.split(t, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    fours = lambda words: let(_neighbours(words, 1), lambda pairs: F.slice(
+        _neighbours(pairs, 2), 1, F.greatest(F.size(pairs) - 3, F.lit(0))))
 
-    def windows(codes: Column) -> Column:
-        return F.when(F.size(codes) >= WINDOW, F.transform(
-            F.sequence(F.lit(1), F.size(codes) - (WINDOW - 1)), lambda k: F.xxhash64(F.slice(codes, k, WINDOW)))
-        ).otherwise(F.expr("array() :: array<long>"))
-
-    def by_word(codes: Column, t: Column) -> Column:
+    def counted(words: Column, t: Column) -> Column:
         return F.struct(
-            F.size(codes).cast("long").alias("n_words"), F.length(F.translate(t, _SPACE, "")).cast("long").alias("word_chars"),
-            without(t, "#*$%&|<>").cast("long").alias("n_symbols"),
+            F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.size(F.split(t, "[#*$%&|<>]", -1)) - 1).cast("long").alias("n_symbols"),
             let(lines(t), lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
-            let(windows(codes), _repeated_words).cast("long").alias("n_repeat_words"),
-            without(t, "!?;|").cast("long").alias("n_marks"), without(t, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"))
+            let(fours(words), _repeated_words).cast("long").alias("n_repeat_words"))
 
     return let(F.coalesce(text, F.lit("")), lambda t: let(
-        F.transform(words(t), lambda word: F.xxhash64(word)), lambda codes: by_word(codes, t)))
+        F.array_remove(F.split(t, r"[\x20\x09-\x0D]+"), ""), lambda words: counted(words, t)))
 
 
 def features(counts: Column) -> dict[str, Column]:
     """Statistics that do not depend on a text's length."""
     characters, words = F.greatest(counts["word_chars"], F.lit(1)), F.greatest(counts["n_words"], F.lit(1))
-    return dict(zip(FEATURES, (counts["n_symbols"] / characters, counts["n_marks"] / characters, counts["n_capitals"] / characters,
-                               counts["n_repeat_words"] / words, counts["n_dup_lines"].cast("double"), counts["word_chars"] / words)))
+    return dict(zip(FEATURES, (counts["n_symbols"] / characters, counts["n_repeat_words"] / words,
+                               counts["n_dup_lines"].cast("double"), counts["word_chars"] / words)))
 
 
 def base_failed(counts: Column) -> Column:

@@ -255,12 +255,12 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, par
 
 def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: int = 100,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group texts joined by chains of links; return (id, n, component, first_id) per row.
+    """Group texts joined by chains of links; return (id, row, n, component, first_id) per row.
 
     Two texts link when ``whole`` * |common shingles| >= ``part`` * |all
     shingles| for their sets of ``size``-word shingles. ``component`` names the
     group (null for texts without words, which link with nothing), ``first_id``
-    is its smallest id. Rows without an id take part, and get the smallest id of
+    is its smallest id, ``row`` the hash of id and text. Rows without an id take part, and get the smallest id of
     their group, or null. Repeated rows each get a row. Other columns are not
     read, so their names do not matter; no rows: no result.
     """
@@ -288,10 +288,24 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
     grouped = texts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("first_id"))
     return (grouped.join(first, "component", "left")
-            .select("id", "n", "component", F.when(F.col("component").isNull(), F.col("id"))
+            .select("id", "row", "n", "component", F.when(F.col("component").isNull(), F.col("id"))
                     .otherwise(F.col("first_id")).alias("first_id")))
 
 
+def first_of_each_group(docs: DataFrame, size: int = 5, part: int = 80, whole: int = 100,
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one row of each group of similar texts, the one with the smallest id.
+
+    Texts without words are kept. Of rows with the same id and text one stays.
+    """
+    groups = similar_text_groups(docs, size, part, whole, id_col, text_col)
+    rest = (groups.where("component is not null").groupBy("component")
+            .agg(F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("row"))).alias("first")).select("first.row"))
+    rest = rest.union(groups.where("component is null").select("row").distinct())
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
+    return rows.join(rest, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+
+
 def similar_documents(spark, folder: str) -> DataFrame:
     """Per document of ``folder``: number of shingles and component over four-word shingles at 0.85."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
