@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.llm.graph import connected_components
-from pumpwatch.llm.words import mix, shingle_sets
+from pumpwatch.llm.words import binary_arrays, mix, shingle_sets
 from pumpwatch.plans.store import materialise
 
 #: Rounds of comparing each node with one other before the leaves are opened.
@@ -34,7 +34,7 @@ GROUPING_ROUNDS = 3
 #: Shingles in a leaf, and queries that meet it in one task.
 LEAF_SHINGLES, LEAF_QUERIES = 200_000, 1000
 #: Tokens that a shuffle bucket receives, and that a task holds before it sends them.
-BUCKET_TOKENS, SEND_TOKENS = 2_000_000, 2_000_000
+BUCKET_TOKENS, SEND_TOKENS = 2_000_000, 500_000
 #: Up to so many row keys (8 bytes each) are broadcast to select rows; more are joined by shuffle.
 BROADCAST_KEYS = 4_000_000
 #: Marks tokens of sets that have too many empty parts.
@@ -173,10 +173,11 @@ def node_sets(docs: DataFrame, wanted: DataFrame, size: int, id_col: str, text_c
 
     def read(batches):
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), size))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "n", "shingles"])
+            for start in range(0, batch.num_rows, 500):
+                sets = list(shingle_sets(batch.column("text").slice(start, 500), size))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "n", "shingles"])
 
     return (_rows(docs, id_col, text_col).join(keys, "row", "left_semi").select("text")
             .mapInArrow(read, "node long, n long, shingles binary").dropDuplicates(["node"]))
@@ -186,8 +187,8 @@ def _linked_pairs(part: int, whole: int):
     def compare(batches):
         for batch in batches:
             links = []
-            for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "x", "y"))):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for a, b, x, y in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(),
+                                  binary_arrays(batch.column("x"), np.uint64), binary_arrays(batch.column("y"), np.uint64)):
                 common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 if whole * common >= part * (len(x) + len(y) - common):
                     links.append((a, b))
@@ -236,12 +237,11 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, par
     def open_leaf(query: pa.Table, leaf: pa.Table) -> pa.Table:
         links = []
         if len(query) and len(leaf):
-            packed = [np.frombuffer(x, np.uint64) for x in leaf.column("shingles").to_pylist()]
+            packed = binary_arrays(leaf.column("shingles").combine_chunks(), np.uint64)
             counts = np.array([len(x) for x in packed])
             everything, first = np.concatenate(packed), np.cumsum(counts) - counts
             names = leaf.column("node").to_pylist()
-            for node, own in zip(query.column("node").to_pylist(), query.column("own").to_pylist()):
-                own = np.frombuffer(own, np.uint64)
+            for node, own in zip(query.column("node").to_pylist(), binary_arrays(query.column("own").combine_chunks(), np.uint64)):
                 found = own[np.minimum(np.searchsorted(own, everything), len(own) - 1)] == everything
                 common = np.add.reduceat(found.astype(np.int64), first)
                 near = np.flatnonzero(whole * common >= part * (counts + len(own) - common))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; only a single longer text makes a larger block.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -115,6 +115,15 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray,
     return hashes, np.searchsorted(starts, offsets), starts, ends
 
 
+def binary_arrays(column: pa.Array, kind: type) -> list[np.ndarray]:
+    """The values of a binary column as numpy arrays on the column's own memory."""
+    column = column.cast(pa.large_binary())
+    _, raw_offsets, raw = column.buffers()
+    offsets = np.frombuffer(raw_offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1].tolist()
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(raw, kind, (b - a) // size, a) if b > a else np.zeros(0, kind) for a, b in zip(offsets, offsets[1:])]
+
+
 def shingle_sets(texts: pa.Array, size: int, members: np.ndarray = NOT_SPACE) -> Iterator[np.ndarray]:
     """Yield each row's sorted distinct hashes of ``size``-word shingles.
 
