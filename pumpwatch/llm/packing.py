@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import heapq
 import os
+from bisect import insort
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ from pumpwatch.llm.words import text_blocks
 #: Remainders of documents that are packed together.
 BLOCK_PIECES = 1500
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_500_000
+#: Bytes of text whose words are looked up together.
+ENCODE_BYTES = 4_000_000
 
 
 class WordEncoder:
@@ -63,7 +67,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text, with ``end_id`` after them; null texts are empty."""
         texts = texts.fill_null("")
-        for first, _, offsets in text_blocks(texts):
+        for first, _, offsets in text_blocks(texts, ENCODE_BYTES):
             words = pc.ascii_split_whitespace(texts.slice(first, len(offsets) - 1))
             bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
             coded = words.flatten().dictionary_encode()
@@ -79,23 +83,26 @@ class WordEncoder:
 def difference_partition(sizes: list[int], windows: int) -> list[list[int]]:
     """Partition the items into ``windows`` lists with near equal sums (Karmarkar-Karp).
 
-    A partial partition keeps only its windows in use, fullest first; the one
-    with the largest spread of sums is merged with the next.
+    A partial partition keeps only its windows in use, as (-sum, items), fullest
+    first; the one with the largest spread of sums is merged with the next.
     """
-    heap = [(-size, k, [(size, [k])]) for k, size in enumerate(sizes)]
+    fullest = itemgetter(0)
+    heap = [(-size, k, [(-size, [k])]) for k, size in enumerate(sizes)]
     heapq.heapify(heap)
     count = len(heap)
     while len(heap) > 1:
-        _, _, one = heapq.heappop(heap)
-        _, _, other = heapq.heappop(heap)
+        one, other = heapq.heappop(heap)[2], heapq.heappop(heap)[2]
+        if len(one) < len(other):
+            one, other = other, one
         free = windows - len(one)
-        # The fullest windows of one meet the emptiest of the other.
-        merged = one + other[:free]
-        for place, (size, items) in zip(range(len(one) - 1, -1, -1), other[free:]):
-            merged[place] = (merged[place][0] + size, merged[place][1] + items)
-        merged.sort(key=lambda window: -window[0])
-        lowest = merged[-1][0] if len(merged) == windows else 0
-        heapq.heappush(heap, (lowest - merged[0][0], count, merged))
+        changed = other[:free]
+        for size, items in other[free:]:  # the fullest windows of one meet the emptiest of the other
+            own_size, own_items = one.pop()
+            changed.append((own_size + size, own_items + items))
+        for window in changed:
+            insort(one, window, key=fullest)
+        lowest = one[-1][0] if len(one) == windows else 0
+        heapq.heappush(heap, (one[0][0] - lowest, count, one))
         count += 1
     return [items for _, items in heap[0][2]] if heap else []
 

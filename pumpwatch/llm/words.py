@@ -65,8 +65,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _WORD(33))
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a string column into blocks of about :data:`BLOCK_BYTES`.
+def text_blocks(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a string column into blocks of about ``size`` bytes (default :data:`BLOCK_BYTES`).
 
     Yields (first row, bytes, row offsets within the bytes); null texts are
     empty.
@@ -81,7 +81,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + (size or BLOCK_BYTES), side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
