@@ -25,6 +25,9 @@ _TYPES = {
     "Cost IN": T.DoubleType(), "Cost OUT": T.DoubleType(),
 }
 
+#: Stands for a missing value when reading, so that a quoted empty text stays a text.
+NO_VALUE = "\u0001"
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -52,7 +55,7 @@ def _reader(spark: SparkSession, schema: T.StructType):
     return (spark.read.schema(schema)
             .option("header", True).option("sep", ";")
             .option("timestampNTZFormat", TIME_FORMAT)
-            .option("nanValue", "NaN").option("emptyValue", "")
+            .option("nanValue", "NaN").option("nullValue", NO_VALUE).option("emptyValue", "")
             .option("mode", "PERMISSIVE"))
 
 
@@ -72,7 +75,7 @@ def stream_call_files(spark: SparkSession, path: str, files_per_batch: int = 1)
     df = (spark.readStream.schema(CALL_FILE_SCHEMA.add("src_file", T.StringType()))
           .option("header", True).option("sep", ";")
           .option("timestampNTZFormat", TIME_FORMAT)
-          .option("nanValue", "NaN")
+          .option("nanValue", "NaN").option("nullValue", NO_VALUE).option("emptyValue", "")
           .option("maxFilesPerTrigger", files_per_batch)
           .csv(path))
     return df.toDF(*[normalise_name(c) for c in df.columns])
@@ -91,4 +94,5 @@ def write_call_files(raw: DataFrame, path: str) -> None:
          .option("header", True).option("sep", ";")
          .option("timestampNTZFormat", TIME_FORMAT)
          .option("nullValue", "").option("emptyValue", "\"\"")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(path))

@@ -71,9 +71,13 @@ class WorkListTables:
     def plan(self) -> DataFrame:
         return self.plan_store.read()
 
-    def apply(self, requests: DataFrame, batch: int) -> None:
-        """Apply request batch ``batch`` (rows of ``requests`` with that batch number)."""
-        batch_id = f"requests-{batch}"
+    def apply(self, requests: DataFrame, batch: int, arrival: int = 0) -> None:
+        """Apply the rows of ``requests`` with batch number ``batch``, once for each ``arrival``.
+
+        A request batch may arrive in several files, so the number of the
+        arrival is part of what is recorded as done.
+        """
+        batch_id = f"requests-{arrival}-{batch}"
         rows = requests.where(F.col("batch") == batch)
         if batch_id not in self.appended.committed_batches():
             before = self.registry()
@@ -88,11 +92,11 @@ class WorkListTables:
             plan = vid.download_plan(rows, before, playlists, entries, videos, formats, cap=self.cap)
             self.plan_store.commit(batch_id, F.lit(batch_id), additions=plan)
 
-    def apply_all(self, requests: DataFrame) -> None:
+    def apply_all(self, requests: DataFrame, arrival: int = 0) -> None:
         """Apply every batch of ``requests`` in batch order (batch numbers reach the driver)."""
         for b in sorted(r["batch"] for r in requests.select("batch").distinct().collect()
                         if r["batch"] is not None):
-            self.apply(requests, b)
+            self.apply(requests, b, arrival)
 
 
 def request_stream(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
@@ -106,8 +110,8 @@ def request_stream(spark: SparkSession, landing: str, schema: T.StructType) -> D
 def stream_work_list(requests: DataFrame, tables: WorkListTables, checkpoint: str,
                      available_now: bool = True):
     """Start the stream that applies each arriving request batch to ``tables``."""
-    def apply(micro: DataFrame, _micro_id: int) -> None:
-        tables.apply_all(micro)
+    def apply(micro: DataFrame, micro_id: int) -> None:
+        tables.apply_all(micro, micro_id)
 
     writer = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
