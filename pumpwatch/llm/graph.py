@@ -11,10 +11,11 @@ from pumpwatch.plans.store import materialise
 def connected_components(links: DataFrame) -> DataFrame:
     """Return (node, component) for every node of ``links`` (a, b: long).
 
-    In each round every node joins the neighbour, or itself, that comes first
-    in a random order of that round; the links are then redrawn between the
-    joined nodes. The expected number of nodes falls by a constant factor, so
-    the rounds grow with the logarithm of the graph. Each round's tables are
+    In each round every node joins the neighbour, or itself, that comes first;
+    the links are then redrawn between the joined nodes. The node with most
+    links comes first in even rounds, which ends stars at once, and a random
+    order holds in odd ones, where the expected number of nodes falls by a
+    constant factor, so the rounds grow with the logarithm of the graph. Each round's tables are
     written out, and no table of nodes or links reaches the driver. A
     component is named after one of its nodes; no links: an empty table.
     """
@@ -24,10 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     turn = 0
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        first = F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("h"), F.col("b").alias("n")))
-        own = F.struct(F.xxhash64("a", F.lit(turn)).alias("h"), F.col("a").alias("n"))
-        joined = materialise(spark, both.groupBy("a").agg(first.alias("first"))
-                             .select(F.col("a").alias("node"), F.least("first", own)["n"].alias("into")), "joined")
+        if turn % 2 == 0:
+            degrees = both.groupBy(F.col("b").alias("node")).agg((-F.count("*")).alias("d"))
+            both = both.join(degrees.withColumnRenamed("node", "b"), "b")
+        else:
+            both = both.withColumn("d", F.lit(0).cast("long"))
+        own_degree = -F.count("*") if turn % 2 == 0 else F.lit(0).cast("long")
+        place = lambda d, node: F.struct(d.alias("d"), F.xxhash64(node, F.lit(turn)).alias("h"), F.col(node).alias("n"))
+        joined = materialise(spark, both.groupBy("a").agg(F.min(place(F.col("d"), "b")).alias("first"), own_degree.alias("own"))
+                             .select(F.col("a").alias("node"), F.least("first", place(F.col("own"), "a"))["n"].alias("into")), "joined")
         links = materialise(
             spark,
             links.join(joined.select(F.col("node").alias("a"), F.col("into").alias("a2")), "a")

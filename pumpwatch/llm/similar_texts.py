@@ -7,8 +7,9 @@ Links are found without comparing all pairs and without losing any:
    differences, so linked sets agree in whole parts. The hash of a part is a
    *token*; tokens held by one node alone can link nothing and end here.
 3. Nodes are partitioned into groups of similar texts: each is compared with the
-   first node that shares a token with it, and linked nodes form groups, cut
-   into leaves of bounded size.
+   most typical node that shares a token with it, then with random ones, and
+   linked nodes form groups. Large groups are cut into leaves of bounded size,
+   small ones that share a frequent token lie in one leaf.
 4. The token-group matrix holds each leaf's union of tokens. Every token of a
    query that is missing from the union is at least one difference from every
    member, which bounds the overlap from above; only leaves whose bound reaches
@@ -29,8 +30,9 @@ from pumpwatch.llm.graph import connected_components
 from pumpwatch.llm.words import binary_arrays, mix, shingle_sets
 from pumpwatch.plans.store import materialise
 
-#: Rounds of comparing each node with one other before the leaves are opened.
-GROUPING_ROUNDS = 3
+#: Before the leaves are opened, each node is compared with one other in at most so many
+#: rounds, until a round links fewer than this share of the nodes.
+GROUPING_ROUNDS, FEW_LINKS = 8, 0.02
 #: Shingles in a leaf, and queries that meet it in one task.
 LEAF_SHINGLES, LEAF_QUERIES = 200_000, 1000
 #: Tokens that a shuffle bucket receives, and that a task holds before it sends them.
@@ -197,42 +199,71 @@ def _linked_pairs(part: int, whole: int):
     return compare
 
 
-def _first_partner(tokens: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each node with the first node of another group that shares a token."""
+def _first_partner(tokens: DataFrame, groups: DataFrame, typical: DataFrame, turn: int) -> DataFrame:
+    """(a, b): each node with the first node of another group that shares a token.
+
+    In the first turn the most typical node comes first: in a family of edited
+    copies it has the fewest edits, so it links with more of the family than two
+    copies do with each other. Later turns take random groups and members.
+    """
     grouped = tokens.join(groups, "node")
-    order = F.struct(F.xxhash64("group", F.lit(turn)).alias("h"), F.xxhash64("node", F.lit(turn)).alias("m"),
-                     F.col("group"), F.col("node"))
+    if turn == 0:
+        grouped = grouped.join(typical, "node")
+        place = (-F.col("weight"), F.lit(0))
+    else:
+        place = (F.xxhash64("group", F.lit(turn)), F.xxhash64("node", F.lit(turn)))
+    order = F.struct(place[0].alias("h"), place[1].alias("m"), F.col("group"), F.col("node"))
     first = grouped.groupBy("token").agg(F.min(order).alias("first"))
     return (grouped.join(first, "token").where(F.col("first.group") != F.col("group"))
             .groupBy(F.col("node").alias("a")).agg(F.min("first")["node"].alias("b")))
 
 
-def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """Links between each node and the members of the other groups' leaves that its bound opens."""
-    sizes = groups.join(sets.select("node", "n"), "node")
-    totals = sizes.groupBy("group").agg(F.count("*").alias("members"), F.sum("n").alias("total"))
-    placed = sizes.join(totals, "group").withColumn(
-        "leaf", F.xxhash64("group", F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / LEAF_SHINGLES))))
+def _leaves(groups: DataFrame, sets: DataFrame, typical: DataFrame) -> DataFrame:
+    """(node, n, group, rank, home, leaf): where each node lies in the matrix.
+
+    A large group is its own home and has its size as rank. Small groups (rank
+    0) whose most frequent token is the same share a home. Homes are cut into
+    leaves of about :data:`LEAF_SHINGLES`.
+    """
+    sizes = groups.join(sets.select("node", "n"), "node").join(typical.select("node", "top"), "node")
+    totals = sizes.groupBy("group").agg(F.count("*").alias("members"), F.sum("n").alias("total"), F.max("top").alias("top"))
+    large = F.col("total") >= LEAF_SHINGLES // 10
+    homes = totals.select("group", "total", F.when(large, F.col("members")).otherwise(0).alias("rank"),
+                          F.when(large, F.col("group")).otherwise(F.col("top.token")).alias("home"))
+    leaves = homes.groupBy("rank", "home").agg(F.ceil(F.sum("total") / LEAF_SHINGLES).alias("leaves"))
+    return (sizes.select("node", "n", "group").join(homes.drop("total").join(leaves, ["rank", "home"]), "group")
+            .withColumn("leaf", F.xxhash64("rank", "home", F.pmod(F.xxhash64("node"), F.col("leaves")))).drop("leaves"))
+
+
+def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typical: DataFrame,
+                      part: int, whole: int) -> DataFrame:
+    """Links between each node and the other groups' members in the leaves that its bound opens."""
     spark = tokens.sparkSession
-    placed = materialise(spark, placed, "leaves")
+    placed = materialise(spark, _leaves(groups, sets, typical), "leaves")
     held = tokens.join(placed, "node")
-    matrix = held.groupBy("token", "allowed", "leaf").agg(
-        F.first("group").alias("other"), F.first("members").alias("other_members"), F.max("n").alias("largest"))
+    matrix = held.groupBy("token", "allowed", "rank", "home", "leaf").agg(F.max("n").alias("largest"))
+    # A large group is not compared with itself, so its members only look where a larger home holds the token.
+    last = matrix.groupBy("token", "allowed").agg(F.max(F.struct("rank", "home")).alias("last"))
+    queries = (held.join(last, ["token", "allowed"]).where("rank = 0 or struct(rank, home) < last")
+               .select("token", "allowed", "node", "n", "rank", "home", "leaf"))
+    others = matrix.select("token", "allowed", "largest", F.col("rank").alias("other_rank"),
+                           F.col("home").alias("other_home"), F.col("leaf").alias("other"))
     total = F.col("n") + F.least(F.max("largest"), F.floor(F.col("n") * whole / part))
     differences = total - 2 * F.floor(part * F.greatest(total - 1, F.lit(0)) / (part + whole))
-    opened = (held.select("token", "allowed", "node", "n", "group", "members").join(matrix, ["token", "allowed"])
-              .where("(members, group) < (other_members, other)")
-              .groupBy("node", "n", "leaf", "allowed").agg(F.count("*").alias("shared"), differences.alias("most"))
+    opened = (queries.join(others, ["token", "allowed"])
+              .where("(rank, home, leaf) <= (other_rank, other_home, other) and (rank = 0 or home <> other_home)")
+              .groupBy("node", "n", F.col("other").alias("leaf"), "allowed")
+              .agg(F.count("*").alias("shared"), differences.alias("most"))
               .where("shared >= allowed + 1 - most").select("node", "leaf").distinct())
     opened = materialise(spark, opened, "opened")
     shares = (opened.groupBy("leaf").count()
               .select("leaf", F.ceil(F.col("count") / LEAF_QUERIES).alias("shares")))
-    queries = (opened.join(shares, "leaf").join(sets, "node")
-               .select("leaf", F.pmod(F.xxhash64("node"), F.col("shares")).alias("share"), "node",
-                       F.col("shingles").alias("own")))
-    members = (placed.select("node", "leaf").join(shares, "leaf").join(sets, "node")
+    asked = (opened.join(shares, "leaf").join(sets, "node").join(groups, "node")
+             .select("leaf", F.pmod(F.xxhash64("node"), F.col("shares")).alias("share"), "node", "group",
+                     F.col("shingles").alias("own")))
+    members = (placed.select("node", "group", "leaf").join(shares, "leaf").join(sets, "node")
                .select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-                       "node", "shingles"))
+                       "node", "group", "shingles"))
 
     def open_leaf(query: pa.Table, leaf: pa.Table) -> pa.Table:
         links = []
@@ -240,16 +271,17 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, par
             packed = binary_arrays(leaf.column("shingles").combine_chunks(), np.uint64)
             counts = np.array([len(x) for x in packed])
             everything, first = np.concatenate(packed), np.cumsum(counts) - counts
-            names = leaf.column("node").to_pylist()
-            for node, own in zip(query.column("node").to_pylist(), binary_arrays(query.column("own").combine_chunks(), np.uint64)):
+            names, kinds = (leaf.column(name).to_numpy() for name in ("node", "group"))
+            for node, group, own in zip(query.column("node").to_pylist(), query.column("group").to_pylist(),
+                                        binary_arrays(query.column("own").combine_chunks(), np.uint64)):
                 found = own[np.minimum(np.searchsorted(own, everything), len(own) - 1)] == everything
                 common = np.add.reduceat(found.astype(np.int64), first)
-                near = np.flatnonzero(whole * common >= part * (counts + len(own) - common))
-                if len(near):  # the leaf's members are linked among themselves
-                    links.append((node, names[near[0]]))
+                near = np.flatnonzero((whole * common >= part * (counts + len(own) - common)) & (kinds != group))
+                # A group's members are linked among themselves: one link to each group is enough.
+                links += [(node, names[near[k]]) for k in np.unique(kinds[near], return_index=True)[1]]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return queries.groupBy("leaf", "share").cogroup(members.groupBy("leaf", "share")).applyInArrow(
+    return asked.groupBy("leaf", "share").cogroup(members.groupBy("leaf", "share")).applyInArrow(
         open_leaf, "a long, b long")
 
 
@@ -272,18 +304,23 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
     one = texts.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
     nodes = tokens.select("node").distinct()
     sets = materialise(spark, node_sets(docs, one.join(nodes, "node", "left_semi"), size, id_col, text_col), "sets")
+    holders = tokens.groupBy("token").agg(F.count("*").alias("holders"))
+    typical = materialise(spark, tokens.join(holders, "token").groupBy("node").agg(
+        F.sum("holders").alias("weight"), F.max(F.struct("holders", "token")).alias("top")), "typical")
     links = spark.createDataFrame([], "a long, b long")
     groups = nodes.withColumn("group", F.col("node"))
     for turn in range(GROUPING_ROUNDS):
-        pairs = (_first_partner(tokens, groups, turn)
+        pairs = (_first_partner(tokens, groups, typical, turn)
                  .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
         found = materialise(spark, pairs.mapInArrow(_linked_pairs(part, whole), "a long, b long"), "near-pairs")
         links = links.union(found)
+        if found.count() <= FEW_LINKS * typical.count():
+            break
         labels = connected_components(links)
-        groups = (nodes.join(labels, "node", "left")
-                       .select("node", F.coalesce("component", "node").alias("group")))
-    links = links.union(_in_opened_leaves(tokens, groups, sets, part, whole))
+        groups = materialise(spark, nodes.join(labels, "node", "left")
+                             .select("node", F.coalesce("component", "node").alias("group")), "groups")
+    links = links.union(_in_opened_leaves(tokens, groups, sets, typical, part, whole))
     labels = connected_components(links)
     grouped = texts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("first_id"))
