@@ -18,24 +18,26 @@ from pumpwatch.operators.features import caller_features
 from pumpwatch.schema import FEATURE_COLUMNS
 
 
-def _long(features: DataFrame, value: str) -> DataFrame:
-    wide = features.select("OP_ANI", *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
-    return wide.unpivot("OP_ANI", FEATURE_COLUMNS, "feature", value)
+def _wide(features: DataFrame, period: str) -> DataFrame:
+    return features.select("OP_ANI", F.struct(*[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS]).alias(period))
 
 
 def caller_feature_drift(base: DataFrame, split_date) -> DataFrame:
-    """``OP_ANI, feature, before, after, change, rel_change`` for callers profiled in both periods.
+    """``OP_ANI, feature, before, after, change, rel_change`` for callers profiled in either period.
 
     ``base`` is the profiled call table; calls starting before ``split_date``
-    (a UTC date) form the earlier period, the others the later one.
+    (a UTC date) form the earlier period, the others the later one. A caller
+    without calls in a period has NULL there, which ``change`` takes as 0.
     ``rel_change`` is the change over the absolute earlier value, NULL when
-    that is 0.
+    that is 0 or NULL.
     """
     split = F.lit(split_date).cast("date")
-    before = _long(caller_features(base.where(F.col("start_date") < split)), "before")
-    after = _long(caller_features(base.where(F.col("start_date") >= split)), "after")
-    both = before.join(after, ["OP_ANI", "feature"])
-    change = F.col("after") - F.col("before")
+    before = _wide(caller_features(base.where(F.col("start_date") < split)), "before")
+    after = _wide(caller_features(base.where(F.col("start_date") >= split)), "after")
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col("before")[c].alias("before"), F.col("after")[c].alias("after"))
+                      for c in FEATURE_COLUMNS])
+    both = before.join(after, "OP_ANI", "full_outer").select("OP_ANI", F.inline(pairs))
+    change = F.coalesce("after", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))
     return both.select(
         "OP_ANI", "feature", "before", "after", change.alias("change"),
         F.when(F.col("before") != 0, change / F.abs(F.col("before"))).alias("rel_change"))

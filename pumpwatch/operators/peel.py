@@ -21,9 +21,11 @@ from pumpwatch.session import checkpoint_root
 PEEL_COLUMNS = ["OP_ANI", "iteration", "kind", "prediction", "status"]
 
 
-def _distinct_points_below(points: DataFrame, n: int, features_col: str) -> bool:
-    arrays = points.select(vector_to_array(features_col).alias("_x")).distinct()
-    return arrays.limit(n).count() < n
+def _all_equal(points: DataFrame, features_col: str) -> bool:
+    """True if fewer than two different vectors are left; stops at the first that differs."""
+    arrays = points.select(vector_to_array(features_col).alias("_x"))
+    first = arrays.first()
+    return first is None or arrays.where(F.col("_x") != F.lit(first["_x"])).isEmpty()
 
 
 def peel_rounds(points: DataFrame, settings: KMeansSettings, peel_max: int = PEEL_MAX,
@@ -38,7 +40,7 @@ def peel_rounds(points: DataFrame, settings: KMeansSettings, peel_max: int = PEE
     current = points.select("OP_ANI", features_col)
     iteration = 1
     while True:
-        if _distinct_points_below(current, 2, features_col):
+        if _all_equal(current, features_col):
             return "exhausted"
         model = fit_kmeans(current, settings, features_col)
         labelled = (model.transform(current)

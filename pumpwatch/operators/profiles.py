@@ -99,14 +99,14 @@ def top_callees_by_callers(base: DataFrame, n: int = 20) -> DataFrame:
                       "called_number", "callers", "calls", "dur_sum")
 
 
-def approx_caller_degree(base: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_caller_degree(base: DataFrame, log2_size: int = 14) -> DataFrame:
     """Per caller: HyperLogLog++ estimate of distinct callees, exact answered calls.
 
-    A sketch per caller is a few kilobytes whatever the number of calls, so the
-    estimate avoids the shuffle by (caller, callee) of an exact distinct count.
+    A sketch holds at most 2**``log2_size`` registers and stays small for callers
+    with few callees, so the estimate avoids the shuffle by (caller, callee) of an exact distinct count.
     """
     return answered(base).groupBy("op_ani").agg(
-        F.approx_count_distinct("called_number", rsd).cast("bigint").alias("callees_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("called_number", log2_size)).cast("bigint").alias("callees_approx"),
         F.count(F.lit(1)).alias("calls"))
 
 

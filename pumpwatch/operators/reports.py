@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.numbers import whole_number
@@ -61,21 +63,30 @@ def fraud_report(raw: DataFrame, chosen: DataFrame, iteration: int = 1,
 
 
 def write_report(report: DataFrame, path: str, base: str, k: int, run_at) -> None:
-    """Append or replace the run's partitions (iteration, kind) of the report folder.
+    """Add ``report`` to the report folder, partitioned by iteration and kind.
 
-    Dynamic partition overwrite rewrites only the partitions present in
-    ``report``; other runs' partitions stay.
+    A run is known by ``base`` and ``k``. Nothing is deleted: each write has a
+    stamp, and :func:`read_report` takes the newest one of each partition.
     """
     (report.withColumn("base", F.lit(base))
            .withColumn("k", F.lit(k).cast("int"))
            .withColumn("run_at", F.lit(run_at).cast("timestamp"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("iteration", "kind").parquet(path))
+           .withColumn("written", F.lit(time.time_ns()))
+           .write.mode("append").partitionBy("iteration", "kind", "written").parquet(path))
 
 
 def read_report(spark, path: str) -> DataFrame:
-    """Read a report folder back with its partition and run columns."""
+    """Read a report folder back with its partition and run columns.
+
+    Runs of other ``base`` or ``k`` stand side by side. Of one run repeated, only
+    the rows with the latest ``run_at`` count, so a repeat with fewer rounds
+    leaves no older rounds behind.
+    """
     df = spark.read.parquet(path)
+    writes = df.groupBy("base", "k", "iteration", "kind", "run_at").agg(F.max("written").alias("written"))
+    newest = (writes.withColumn("_last", F.max("run_at").over(Window.partitionBy("base", "k")))
+              .where(F.col("run_at").eqNullSafe(F.col("_last"))).select("written"))
+    df = df.join(newest, "written", "left_semi")
     return df.select("OP_Name", "TP_Name", "Setup_Time", "OP_ANI", "Called_Number_IN", "Duration",
                      F.col("prediction").cast("int").alias("prediction"),
                      F.col("iteration").cast("int").alias("iteration"), "kind", "base",

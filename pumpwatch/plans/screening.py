@@ -8,6 +8,7 @@ typed call table and the feature table are written once per session (see
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,17 +231,19 @@ def fraud_screening_run(spark: SparkSession, folder: str, out_dir: str | None =
                         run_at: datetime | None = None) -> DataFrame:
     """Raw calls to partitioned reports; returns one metrics row per clustering round.
 
-    Writes under ``out_dir`` (default: a new folder under the checkpoint root):
-    ``typed_calls``, ``quarantine``, ``features``, ``report`` (partitioned by
-    iteration and kind) and ``metrics``.
+    Adds the report (partitioned by iteration and kind) to ``report`` under
+    ``out_dir`` (default: a new folder under the checkpoint root), and puts
+    ``typed_calls``, ``quarantine``, ``features`` and ``metrics`` in a new
+    ``run-...`` folder there, so that earlier runs stay as they are.
     """
-    out = (out_dir or scratch_path(spark, "screening")).rstrip("/")
+    root = (out_dir or scratch_path(spark, "screening")).rstrip("/")
+    out = f"{root}/run-{uuid4().hex[:12]}"
     run_at = run_at or datetime.now()
     raw = raw_calls(spark, folder)
-    clean.call_clean(raw).write.mode("overwrite").parquet(f"{out}/typed_calls")
+    clean.call_clean(raw).write.parquet(f"{out}/typed_calls")
     typed = spark.read.parquet(f"{out}/typed_calls")
-    clean.call_quarantine(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    features.caller_features(clean.profiling_base(typed)).write.mode("overwrite").parquet(f"{out}/features")
+    clean.call_quarantine(typed).write.parquet(f"{out}/quarantine")
+    features.caller_features(clean.profiling_base(typed)).write.parquet(f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     scaled = vectors.feature_standardise(feats).select("OP_ANI", "standardized")
     points = exclusions.exclude_callers(scaled, listed_numbers(spark, folder))
@@ -256,10 +259,10 @@ def fraud_screening_run(spark: SparkSession, folder: str, out_dir: str | None =
             break
         chosen = reports.select_small_clusters(labelled, report_max)
         reports.write_report(reports.fraud_report(raw, chosen, iteration, "cluster"),
-                             f"{out}/report", base_name, k, run_at)
+                             f"{root}/report", base_name, k, run_at)
         if removed is not None:
             reports.write_report(reports.fraud_report(raw, removed, iteration + 1, "removed"),
-                                 f"{out}/report", base_name, k, run_at)
+                                 f"{root}/report", base_name, k, run_at)
         sil = clustering.silhouette(labelled)
         db = clustering.davies_bouldin(labelled).first()[0]
         sizes = labelled.groupBy("prediction").count()
@@ -270,5 +273,5 @@ def fraud_screening_run(spark: SparkSession, folder: str, out_dir: str | None =
     summary = spark.createDataFrame(
         rows, "iteration int, k int, n_callers bigint, training_cost double, silhouette double, davies_bouldin double, "
               "clusters int, removed bigint, status string")
-    summary.write.mode("overwrite").parquet(f"{out}/metrics")
+    summary.write.parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")

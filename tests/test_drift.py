@@ -22,12 +22,13 @@ def test_drift_against_direct_counts(spark, sf01):
     split_col = F.lit(split).cast("date")
     before = _answered_calls(base, F.col("start_date") < split_col)
     after = _answered_calls(base, F.col("start_date") >= split_col)
-    both = before.join(after.withColumnRenamed("n", "m"), "OP_ANI")
+    both = before.join(after.withColumnRenamed("n", "m"), "OP_ANI", "full_outer")
     assert got.count() == both.count() * len(FEATURE_COLUMNS)
     counts = got.where(F.col("feature") == "call_count").join(both, "OP_ANI", "full_outer")
-    assert counts.where(F.col("before").isNull() | F.col("n").isNull()).count() == 0
-    assert counts.where((F.col("before") != F.col("n")) | (F.col("after") != F.col("m"))).count() == 0
-    bad = got.where(F.abs(F.col("change") - (F.col("after") - F.col("before"))) > 1e-9)
+    same = F.col("before").eqNullSafe(F.col("n")) & F.col("after").eqNullSafe(F.col("m"))
+    assert counts.where(~same).count() == 0
+    value = lambda name: F.coalesce(name, F.lit(0.0))
+    bad = got.where(F.abs(F.col("change") - (value("after") - value("before"))) > 1e-9)
     assert bad.count() == 0
     assert got.where((F.col("before") == 0) & F.col("rel_change").isNotNull()).count() == 0
     got.unpersist()
