@@ -13,7 +13,8 @@ import heapq
 import os
 from bisect import insort
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -51,18 +52,21 @@ class WordEncoder:
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """Places of ``words`` in the tables, after encoding those not met before."""
-        new = [w for w in words if w not in self.known]
-        if new and len(self.known) + len(new) > REMEMBERED_WORDS:
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(places < 0)
+        if len(missing) and len(self.known) + len(missing) > REMEMBERED_WORDS:
             self.forget()
-            new = words
-        if new:
+            missing = np.arange(len(words))
+        if len(missing):
+            new = [words[k] for k in missing.tolist()]
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            places[missing] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(new, places[missing].tolist()))
             self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
             self.counts = np.concatenate((self.counts, counts))
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return places
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text, with ``end_id`` after them; null texts are empty."""
@@ -134,8 +138,14 @@ def pack_pieces(sizes: list[int], capacity: int) -> list[list[tuple[int, int, in
     return [own for _, own in packed]
 
 
-#: One encoder per worker process, kept from task to task.
-_ENCODERS: dict[str, WordEncoder] = {}
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The worker process's encoder, kept from task to task with the words it has met.
+
+    Tasks reach it through this module; a global of the function that Spark
+    ships would be a new one in each task.
+    """
+    return WordEncoder(tokenizer_json)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096,
@@ -155,10 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches):
-        if tokenizer.value not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[tokenizer.value] = WordEncoder(tokenizer.value)
-        encoder = _ENCODERS[tokenizer.value]
+        encoder = shared_encoder(tokenizer.value)
         sequence = TaskContext.get().partitionId() << 40
 
         def emit(windows):
