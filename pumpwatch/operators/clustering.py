@@ -9,7 +9,7 @@ expressions on the single row that holds the k centroids.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -24,51 +24,36 @@ from pumpwatch.schema import KMEANS_INIT_STEPS, KMEANS_MAX_ITER, KMEANS_SEED, KM
 
 @dataclass
 class KMeansSettings:
+    """Settings of a fit.
+
+    ``partitions`` is the number of parts into which the callers are dealt.
+    Start centres are drawn part by part, so a fit depends on this number and
+    the seed, and on nothing else about how the input is stored. Raise it on a
+    cluster, to a few parts per core; each initialisation step runs two small
+    jobs over all parts.
+    """
+
     k: int = 2
     max_iter: int = KMEANS_MAX_ITER
     tol: float = KMEANS_TOL
     init_steps: int = KMEANS_INIT_STEPS
     seed: int = KMEANS_SEED
     init_mode: str = "k-means||"
-
-
-#: Rows per partition of the k-means input. k-means|| runs two small jobs per
-#: initialisation step, so tiny partitions cost scheduling time, not work.
-ROWS_PER_PARTITION = 200_000
-
-
-def sized_for_fitting(points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The points, persisted, in about one partition per ``ROWS_PER_PARTITION`` rows.
-
-    Partitions are only merged (``coalesce``, no shuffle), never split.
-    Returns the frame to fit on and the frames persisted here (to release).
-    """
-    mine = []
-    if not points.is_cached:
-        points = points.persist(StorageLevel.MEMORY_AND_DISK)
-        mine.append(points)
-    n = points.count()
-    want = max(1, -(-n // ROWS_PER_PARTITION))
-    if want >= points.rdd.getNumPartitions():
-        return points, mine
-    merged = points.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
-    merged.count()
-    mine.append(merged)
-    return merged, mine
+    partitions: int = 8
 
 
 def fit_kmeans(points: DataFrame, settings: KMeansSettings,
                features_col: str = "standardized") -> KMeansModel:
-    fit_on, mine = sized_for_fitting(points)
     algo = KMeans(k=settings.k, maxIter=settings.max_iter, tol=settings.tol,
                   initSteps=settings.init_steps, initMode=settings.init_mode,
                   seed=settings.seed, featuresCol=features_col,
                   distanceMeasure="euclidean", predictionCol="prediction")
+    dealt = (points.select("OP_ANI", features_col).repartition(settings.partitions, "OP_ANI")
+             .sortWithinPartitions("OP_ANI").persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        return algo.fit(fit_on)
+        return algo.fit(dealt)
     finally:
-        for df in mine:
-            df.unpersist()
+        dealt.unpersist()
 
 
 def kmeans_labels(model: KMeansModel, points: DataFrame) -> DataFrame:
@@ -155,15 +140,18 @@ def cluster_quality(points: DataFrame, settings: KMeansSettings,
 
 def k_sweep(points: DataFrame, settings: KMeansSettings, k_min: int = 2, k_max: int = 12,
             features_col: str = "standardized") -> DataFrame:
-    """cluster_quality for every k in [k_min, k_max] on the same persisted input."""
+    """cluster_quality for every k in [k_min, k_max] on the same persisted input.
+
+    Each k gives one row of scores; they are fetched so that the input can be
+    released at the end.
+    """
     cached = points.select("OP_ANI", features_col).persist()
-    rows = None
-    for k in range(k_min, k_max + 1):
-        one = cluster_quality(cached, KMeansSettings(k, settings.max_iter, settings.tol,
-                                                     settings.init_steps, settings.seed,
-                                                     settings.init_mode), features_col)
-        rows = one if rows is None else rows.unionByName(one)
-    return rows
+    try:
+        scores = [cluster_quality(cached, replace(settings, k=k), features_col).first() for k in range(k_min, k_max + 1)]
+    finally:
+        cached.unpersist()
+    return points.sparkSession.createDataFrame(
+        scores, "k int, n_callers bigint, training_cost double, silhouette double, davies_bouldin double")
 
 
 def nearest_centre_labels(points: DataFrame, centres: DataFrame,

@@ -18,7 +18,7 @@ from pumpwatch.operators.clustering import KMeansSettings
 from pumpwatch.plans.store import materialise, shared_table
 from pumpwatch.schema import FEATURE_COLUMNS, PEEL_MAX, REPORT_MAX
 from pumpwatch.session import scratch_path
-from pumpwatch.sources.tables import read_table
+from pumpwatch.sources.tables import read_table, table_path
 
 
 # ---------------------------------------------------------------- inputs
@@ -28,7 +28,7 @@ def raw_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The typed call table of ``folder``, written once and read back."""
-    return shared_table(spark, "typed_calls", folder,
+    return shared_table(spark, "typed_calls", table_path(folder, "call_records"),
                         lambda: clean.call_clean(raw_calls(spark, folder)))
 
 
@@ -38,7 +38,7 @@ def profiled_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The caller feature table of ``folder``, written once and read back."""
-    return shared_table(spark, "caller_features", folder,
+    return shared_table(spark, "caller_features", table_path(folder, "call_records"),
                         lambda: features.caller_features(profiled_calls(spark, folder)))
 
 
@@ -48,7 +48,7 @@ def listed_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaled_callers(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled vectors of every caller of the feature table (scaler fitted on all of them)."""
-    return shared_table(spark, "scaled_callers", folder,
+    return shared_table(spark, "scaled_callers", table_path(folder, "call_records"),
                         lambda: vectors.feature_standardise(feature_table(spark, folder))
                         .select("OP_ANI", "standardized"))
 

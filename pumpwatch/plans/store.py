@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pumpwatch.session import scratch_path
 
-_WRITTEN: dict[tuple[str, str, str], str] = {}
+_WRITTEN: dict[tuple[str, str, str, str], str] = {}
 
 
 def materialise(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -27,9 +28,16 @@ def materialise(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     return spark.read.parquet(path)
 
 
-def shared_table(spark: SparkSession, name: str, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Build, write and remember table ``name`` for ``folder``; later calls read it back."""
-    key = (spark.sparkContext.applicationId, name, folder)
+def files_state(spark: SparkSession, path: str) -> str:
+    """Hash of the names, lengths and times of the files under ``path``; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]}:{found[1]}"
+
+
+def shared_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build, write and remember table ``name``; later calls read it back while the files of ``source`` stay the same."""
+    key = (spark.sparkContext.applicationId, name, source, files_state(spark, source))
     path = _WRITTEN.get(key)
     if path is None:
         path = scratch_path(spark, name)
