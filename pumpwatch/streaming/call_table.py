@@ -12,7 +12,7 @@ The table is bucketed by a hash of ``call_id``. A batch rewrites only the
 buckets where one of its call ids already exists; its new call ids are added
 to their buckets without rewriting them. A bucket that has gathered
 ``max_additions`` added folders is rewritten (compacted) the next time it is
-touched, so the file count stays bounded.
+touched, so the file count stays bounded. Buckets are split as the table grows.
 """
 
 from __future__ import annotations
@@ -47,6 +47,12 @@ CALL_TABLE_SCHEMA = T.StructType([
 #: Staged batch: table rows plus their bucket (the folder key).
 _STAGED_SCHEMA = T.StructType(CALL_TABLE_SCHEMA.fields + [T.StructField("_b", T.StringType())])
 
+#: Stored bytes from which a bucket is split.
+BUCKET_BYTES = 256 << 20
+
+#: Ledger name of a split, followed by the new bucket count.
+_SPLIT = "split-"
+
 _MERGE_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("start_date", "end_date")]
 
 
@@ -61,34 +67,57 @@ def same_calls(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(k, rows["call_id"].eqNullSafe(k["_k"]), "left_semi")
 
 
-def buckets_for(spark: SparkSession, source: str, bucket_bytes: int = 256 << 20,
-                lowest: int = 4, highest: int = 8192) -> int:
+def buckets_for(spark: SparkSession, source: str, bucket_bytes: int = BUCKET_BYTES, lowest: int = 4) -> int:
     """Bucket count for a table built from the files under ``source``: about
-    ``bucket_bytes`` of input per bucket, within ``lowest`` and ``highest``."""
-    return max(lowest, min(highest, -(-path_bytes(spark, source) // bucket_bytes)))
+    ``bucket_bytes`` of input per bucket, and at least ``lowest`` buckets."""
+    return max(lowest, -(-path_bytes(spark, source) // bucket_bytes))
 
 
 class CallTable:
     """Typed call table under ``root``, bucketed by call id.
 
-    The bucket count is fixed when the table is created and kept with it; a
-    table opened again keeps its own count whatever ``buckets`` says.
+    ``buckets`` is the count of a new table. When a bucket outgrows
+    ``bucket_bytes``, the next batch first splits them all, so that no task
+    ever writes much more than that. A table opened again goes on with its own
+    count whatever ``buckets`` says.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, max_additions: int = 8):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, max_additions: int = 8,
+                 bucket_bytes: int = BUCKET_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = self._layout(buckets)
         self.max_additions = max_additions
+        self.bucket_bytes = bucket_bytes
         self.store = PartitionedStore(spark, f"{self.root}/table", CALL_TABLE_SCHEMA)
+        self.buckets = self._layout(buckets)
 
     def _layout(self, buckets: int) -> int:
+        splits = [int(b.removeprefix(_SPLIT)) for b in self.store.committed_batches() if b.startswith(_SPLIT)]
+        if splits:
+            return max(splits)
         path = f"{self.root}/_layout"
         if path_exists(self.spark, path):
             return int(self.spark.read.parquet(path).first()["buckets"])
         self.spark.createDataFrame([(int(buckets),)], "buckets int").coalesce(1).write.parquet(path)
         return int(buckets)
 
+    def _split_full_buckets(self) -> None:
+        """Double the bucket count until a bucket holds at most ``bucket_bytes``.
+
+        Call ids are unique and spread by hash, so the first bucket stands for
+        all. Every row is rewritten, once per doubling of the table. The ledger
+        takes the new count together with the new folders, so a stop halfway
+        leaves the table as it was.
+        """
+        size = sum(path_bytes(self.spark, path) for path in self.store.current_parts().get("0", []))
+        buckets = self.buckets
+        while size > self.bucket_bytes:
+            buckets, size = 2 * buckets, size / 2
+        if buckets > self.buckets:
+            self.store.commit(f"{_SPLIT}{buckets}", bucket_of("call_id", buckets), rewrite=self.store.read(),
+                              rewrite_parts=map(str, range(buckets)))
+            self.buckets = buckets
+
     def part(self):
         return bucket_of("call_id", self.buckets)
 
@@ -99,6 +128,7 @@ class CallTable:
         """Merge one batch of raw call rows; False when the batch was committed before."""
         if batch_id in self.store.committed_batches():
             return False
+        self._split_full_buckets()
         staged_path = f"{self.root}/staging/{uuid.uuid4().hex}"
         (resolve_repeats(convert_rows(raw_batch))
          .withColumn("_b", self.part())

@@ -183,6 +183,20 @@ def test_bucket_count_is_kept_with_the_table(spark, raw, root):
     _same(again.read(), clean.call_clean(raw))
 
 
+def test_buckets_split_as_the_table_grows(spark, raw, root):
+    table = CallTable(spark, root, buckets=1, bucket_bytes=3000)
+    totals = CallerTotals(spark, root, buckets=2)
+    for i, f in enumerate(FILES):
+        batch = raw.where(F.col("src_file") == f)
+        table.upsert(f"b{i}", batch)
+        totals.apply(batch, f"b{i}", table)
+    assert table.buckets > 1 and CallTable(spark, root, buckets=1).buckets == table.buckets
+    assert len([p for p, paths in table.store.current_parts().items() if paths]) > 1
+    _same(table.read(), clean.call_clean(raw))
+    _same(totals.read(), caller_totals(table.read()))
+    _same(table.read(as_of=table.store.batch_seq("b0")), clean.call_clean(raw.where(F.col("src_file") == FILES[0])))
+
+
 def _land(raw, landing, files):
     for f in files:
         raw.where(F.col("src_file") == f).coalesce(1).write.parquet(f"{landing}/{f}")
