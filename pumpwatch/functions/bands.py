@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from pumpwatch.schema import HOUR_BANDS
 
 
-def in_band(hour: Column, hours: list[int]) -> Column:
-    return hour.isin(hours)
-
-
 def hour_band(hour: Column) -> Column:
     """Band label ('1-7', ..., '22-0') of an hour 0..23."""
     expr = None

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +37,3 @@ def feature_standardise(features: DataFrame, columns: list[str] | None = None) -
     model = StandardScaler(inputCol="features", outputCol="standardized",
                            withMean=False, withStd=True).fit(assembled)
     return model.transform(assembled)
-
-
-def as_array(vector_col: str, name: str | None = None):
-    return vector_to_array(F.col(vector_col)).alias(name or vector_col)

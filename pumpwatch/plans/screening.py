@@ -228,9 +228,12 @@ def peel_clusters(spark, folder, k: int = 2):
 def fraud_screening_run(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 2,
                         init_steps: int | None = None, report_max: int | None = REPORT_MAX,
                         peel_max: int = PEEL_MAX, base_name: str = "call_records",
-                        run_at: datetime | None = None) -> DataFrame:
+                        run_at: datetime | None = None, calls: DataFrame | None = None) -> DataFrame:
     """Raw calls to partitioned reports; returns one metrics row per clustering round.
 
+    The calls are those of ``call_records`` in ``folder``, or ``calls`` if given,
+    such as :func:`pumpwatch.sources.call_files.read_raw_calls` reads from text files.
+
     Adds the report (partitioned by iteration and kind) to ``report`` under
     ``out_dir`` (default: a new folder under the checkpoint root), and puts
     ``typed_calls``, ``quarantine``, ``features`` and ``metrics`` in a new
@@ -239,7 +242,7 @@ def fraud_screening_run(spark: SparkSession, folder: str, out_dir: str | None =
     root = (out_dir or scratch_path(spark, "screening")).rstrip("/")
     out = f"{root}/run-{uuid4().hex[:12]}"
     run_at = run_at or datetime.now()
-    raw = raw_calls(spark, folder)
+    raw = calls if calls is not None else raw_calls(spark, folder)
     clean.call_clean(raw).write.parquet(f"{out}/typed_calls")
     typed = spark.read.parquet(f"{out}/typed_calls")
     clean.call_quarantine(typed).write.parquet(f"{out}/quarantine")

@@ -70,15 +70,15 @@ def read_call_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return df.toDF(*[normalise_name(c) for c in df.columns])
 
 
-def stream_call_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The same reader as an unbounded stream over a landing folder."""
-    df = (spark.readStream.schema(CALL_FILE_SCHEMA.add("src_file", T.StringType()))
-          .option("header", True).option("sep", ";")
-          .option("timestampNTZFormat", TIME_FORMAT)
-          .option("nanValue", "NaN").option("nullValue", NO_VALUE).option("emptyValue", "")
-          .option("maxFilesPerTrigger", files_per_batch)
-          .csv(path))
-    return df.toDF(*[normalise_name(c) for c in df.columns])
+def read_raw_calls(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Call files as raw call rows, with the columns of ``call_records``.
+
+    ``src_file`` is the partition folder ``src_file=<name>`` that a row lies in,
+    or else the name of its file.
+    """
+    df = _reader(spark, CALL_FILE_SCHEMA).csv(path)
+    source = F.col("src_file") if "src_file" in df.columns else F.col("_metadata.file_name")
+    return df.select(*[F.col(h).alias(c) for c, h in RAW_TO_HEADER.items()], source.alias("src_file"))
 
 
 def to_call_file_rows(raw: DataFrame) -> DataFrame:
