@@ -28,10 +28,12 @@ from pumpwatch.llm.words import text_blocks
 
 #: Remainders of documents that are packed together.
 BLOCK_PIECES = 1500
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_500_000
+#: Words whose ids a worker remembers, and words that it encodes at once (each takes about a kilobyte meanwhile).
+REMEMBERED_WORDS, ENCODED_WORDS = 1_300_000, 10_000
 #: Bytes of text whose words are looked up together.
-ENCODE_BYTES = 4_000_000
+ENCODE_BYTES = 1_000_000
+#: Sequences in a batch of results.
+SENT_SEQUENCES = 250
 
 
 class WordEncoder:
@@ -59,7 +61,8 @@ class WordEncoder:
             missing = np.arange(len(words))
         if len(missing):
             new = [words[k] for k in missing.tolist()]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids = [e.ids for k in range(0, len(new), ENCODED_WORDS)
+                   for e in self.tokenizer.encode_batch_fast(new[k:k + ENCODED_WORDS], add_special_tokens=False)]
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
             places[missing] = np.arange(len(self.known), len(self.known) + len(new))
             self.known.update(zip(new, places[missing].tolist()))
@@ -165,6 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches):
+        pa.default_memory_pool().release_unused()  # what earlier tasks of the worker have left
         encoder = shared_encoder(tokenizer.value)
         sequence = TaskContext.get().partitionId() << 40
 
@@ -197,8 +201,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         for full, rest in blocks():
             packed = pack_pieces([len(doc[1]) - cut for doc, cut in rest], capacity)
             windows = full + [[(rest[k][0], rest[k][1] + start, length) for k, start, length in own] for own in packed]
-            if windows:
-                yield emit(windows)
+            for k in range(0, len(windows), SENT_SEQUENCES):
+                yield emit(windows[k:k + SENT_SEQUENCES])
 
     return rows.mapInArrow(pack, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
