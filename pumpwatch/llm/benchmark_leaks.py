@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.llm.words import ALPHANUMERIC, hashed_words, text_blocks
+from pumpwatch.llm.words import ALPHANUMERIC, hashed_words, lean, text_blocks
 
 #: Words in a test phrase.
 WINDOW = 10
@@ -226,7 +226,7 @@ def _searcher(phrases):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], f.type) if f.name in columns else batch.column(f.name) for f in batch.schema],
                 schema=batch.schema)
-    return search
+    return lean(search)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_col: str = "text",
@@ -255,7 +255,7 @@ def _cutter(phrases):
                     texts[row], stays[row] = text, stays[row] and words > 0
                 texts = pa.array(texts, batch.schema.field("text").type)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), texts, pa.array(stays)], schema=batch.schema)
-    return cut
+    return lean(cut)
 
 
 def _without_passages(texts: pa.Array, phrases: Phrases) -> Iterator[tuple[int, tuple[str, int]]]:

@@ -3,8 +3,8 @@
 Full windows are cut off long documents. What remains is packed in blocks: the
 multiway differencing method merges partial partitions, the fullest windows of
 one with the emptiest of the other, until one partition of near equal windows is
-left. A window over capacity gives its excess to one with room; if there is none,
-the number of windows rises.
+left. The number of windows rises until none is over capacity; documents are then
+cut only to fill the room that is left.
 """
 
 from __future__ import annotations
@@ -14,21 +14,20 @@ import os
 from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.llm.words import text_blocks
+from pumpwatch.llm.words import NOT_SPACE, hashed_words, lean, text_blocks
 
 #: Remainders of documents that are packed together.
 BLOCK_PIECES = 1500
-#: Words whose ids a worker remembers, and words that it encodes at once (each takes about a kilobyte meanwhile).
+#: Words whose ids a worker remembers (about 50 MB), and words that it encodes at once (each takes about a kilobyte meanwhile).
 REMEMBERED_WORDS, ENCODED_WORDS = 1_300_000, 10_000
 #: Bytes of text whose words are looked up together.
 ENCODE_BYTES = 1_000_000
@@ -37,7 +36,11 @@ SENT_SEQUENCES = 250
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that works on each word between white space alone."""
+    """Token ids of texts for a tokenizer that works on each word between white space alone.
+
+    The words met before are known by 64-bit hashes, in sorted order, so a word
+    takes some 30 bytes besides its ids.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
@@ -47,42 +50,40 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.starts, self.counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.counts = np.zeros(0, dtype=np.int64)
-
-    def numbers(self, words: list[str]) -> np.ndarray:
-        """Places of ``words`` in the tables, after encoding those not met before."""
-        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(places < 0)
-        if len(missing) and len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.forget()
-            missing = np.arange(len(words))
-        if len(missing):
-            new = [words[k] for k in missing.tolist()]
-            ids = [e.ids for k in range(0, len(new), ENCODED_WORDS)
-                   for e in self.tokenizer.encode_batch_fast(new[k:k + ENCODED_WORDS], add_special_tokens=False)]
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            places[missing] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(new, places[missing].tolist()))
-            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
-            self.counts = np.concatenate((self.counts, counts))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))))
-        return places
+
+    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words; ``hashes`` is sorted."""
+        ids, counts = [self.ids], []
+        for k in range(0, len(words), ENCODED_WORDS):
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words[k:k + ENCODED_WORDS]], add_special_tokens=False)
+            own = [e.ids for e in encoded]
+            counts.append(np.fromiter(map(len, own), np.int32, len(own)))
+            ids.append(np.fromiter(chain.from_iterable(own), np.uint32, int(counts[-1].sum())))
+        lengths = np.concatenate(counts)
+        starts = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.starts, self.counts = (np.insert(old, at, new) for old, new in (
+            (self.known, hashes), (self.starts, starts), (self.counts, lengths)))
+        self.ids = np.concatenate(ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text, with ``end_id`` after them; null texts are empty."""
-        texts = texts.fill_null("")
-        for first, _, offsets in text_blocks(texts, ENCODE_BYTES):
-            words = pc.ascii_split_whitespace(texts.slice(first, len(offsets) - 1))
-            bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-            coded = words.flatten().dictionary_encode()
-            used = self.numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        for _, data, offsets in text_blocks(texts, ENCODE_BYTES):
+            hashes, bounds, starts, ends = hashed_words(data, offsets, NOT_SPACE, exact_case=True)
+            distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(self.known) + len(distinct) > REMEMBERED_WORDS:
+                self.forget()
+            new = ~np.isin(distinct, self.known, assume_unique=True)
+            if new.any():
+                raw, places = data.tobytes(), first[new]
+                self.learn(distinct[new], [raw[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())])
+            used = np.searchsorted(self.known, distinct)[word]
             counts = self.counts[used]
-            before = np.concatenate(([0], np.cumsum(counts)))
-            places = np.arange(before[-1]) + np.repeat(self.starts[used] - before[:-1], counts)
-            ids = self.ids[places]
+            before = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+            ids = self.ids[np.arange(before[-1]) + np.repeat(self.starts[used] - before[:-1], counts)]
             for a, b in zip(before[bounds[:-1]].tolist(), before[bounds[1:]].tolist()):
                 yield np.append(ids[a:b], np.uint32(end_id))
 
@@ -115,30 +116,34 @@ def difference_partition(sizes: list[int], windows: int) -> list[list[int]]:
 
 
 def pack_pieces(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
-    """Windows of (item, start, length) that hold every item, cut where a window would overflow."""
-    windows = -(-sum(sizes) // capacity)
-    packed, excess = [], []
-    for items in difference_partition(sizes, windows):
-        room, own = capacity, []
-        for item in items:
-            taken = min(room, sizes[item])
-            if taken:
-                own.append((item, 0, taken))
-            if taken < sizes[item]:
-                excess.append((item, taken, sizes[item] - taken))
-            room -= taken
-        packed.append((room, own))
-    for item, start, length in excess:
-        while length:
-            k = next((k for k, (room, _) in enumerate(packed) if room), None)
-            if k is None:
-                packed.append((capacity, []))
-                continue
-            room, own = packed[k]
-            taken = min(room, length)
-            packed[k] = (room - taken, [*own, (item, start, taken)])
-            start, length = start + taken, length - taken
-    return [own for _, own in packed]
+    """Windows of (item, start, length) that hold every item; each item is at most ``capacity`` long.
+
+    The number of windows rises until none is over capacity. The emptiest are
+    then taken apart again, as far as the others have room for their items, cut
+    where a window is full.
+    """
+    least = windows = -(-sum(sizes) // capacity)
+    while True:
+        parts = difference_partition(sizes, windows)
+        loads = [sum(sizes[item] for item in items) for items in parts]
+        excess = sum(max(0, load - capacity) for load in loads)
+        if not excess:
+            break
+        windows += -(-excess // capacity)
+    order = sorted(range(len(parts)), key=lambda k: -loads[k])
+    packed = [[(item, 0, sizes[item]) for item in parts[k]] for k in order[:least]]
+    rooms = [capacity - loads[k] for k in order[:least]]
+    k = 0
+    for item in (item for spare in order[least:] for item in parts[spare]):
+        start = 0
+        while start < sizes[item]:
+            while not rooms[k]:
+                k += 1
+            taken = min(rooms[k], sizes[item] - start)
+            packed[k].append((item, start, taken))
+            rooms[k] -= taken
+            start += taken
+    return packed
 
 
 @lru_cache(maxsize=1)
@@ -168,7 +173,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches):
-        pa.default_memory_pool().release_unused()  # what earlier tasks of the worker have left
         encoder = shared_encoder(tokenizer.value)
         sequence = TaskContext.get().partitionId() << 40
 
@@ -204,7 +208,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             for k in range(0, len(windows), SENT_SEQUENCES):
                 yield emit(windows[k:k + SENT_SEQUENCES])
 
-    return rows.mapInArrow(pack, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return rows.mapInArrow(lean(pack), f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def document_sequences(spark, folder: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pumpwatch.llm.words import text_blocks
+from pumpwatch.llm.words import release_memory, text_blocks
 
 CHUNK, STEP = 512, 480
 WIDTH, FILTERS, EMBEDDING = 4, 24, 8
-#: Labelled documents of each class to learn from, and chunks, spread over the text, of each of them.
-TRAINING_DOCS, TRAINING_CHUNKS = 1500, 48
+#: Labelled documents of each class to learn from; all of their text is used.
+TRAINING_DOCS = 1500
+#: Chunks that pass through the filters at once.
+SLICE = 64
 #: Training steps, each on as many examples of one class as of the other.
 STEPS, BATCH = 1000, 32
 #: Texts with a lower score count as bad.
@@ -47,18 +49,27 @@ class QualityNet:
         net.bytes_[_PAD] = 0
         return cls(*(x.astype(np.float32) for x in net.parts()))
 
+    @classmethod
+    def neutral(cls) -> QualityNet:
+        """A net that gives every text the score 0.5."""
+        return cls(*(np.zeros_like(x) for x in cls.random(0).parts()))
+
     def parts(self) -> list[np.ndarray]:
         return [self.bytes_, self.filters, self.bias, self.weights, self.offset]
 
-    def answers(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All filters' answers along each chunk, and the byte vectors in steps of WIDTH."""
-        blocks = self.bytes_[chunks].reshape(len(chunks), CHUNK // WIDTH, WIDTH * EMBEDDING)
-        halves = blocks @ self.filters
-        return halves[:, :-1, :FILTERS] + halves[:, 1:, FILTERS:] + self.bias, blocks
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's largest answer along each chunk, at least 0, and where it stands."""
+        pooled, where = [np.zeros((0, FILTERS), np.float32)], [np.zeros((0, FILTERS), np.int64)]
+        for k in range(0, len(chunks), SLICE):
+            blocks = self.bytes_[chunks[k:k + SLICE]].reshape(-1, CHUNK // WIDTH, WIDTH * EMBEDDING)
+            halves = blocks @ self.filters
+            answers = halves[:, :-1, :FILTERS] + halves[:, 1:, FILTERS:]
+            where.append(answers.argmax(axis=1))
+            pooled.append(np.maximum(np.take_along_axis(answers, where[-1][:, None], axis=1)[:, 0] + self.bias, 0))
+        return np.concatenate(pooled), np.concatenate(where)
 
     def pooled(self, chunks: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.maximum(self.answers(chunks[k:k + 64])[0].max(axis=1), 0)
-                               for k in range(0, len(chunks), 64)])
+        return self.strongest(chunks)[0]
 
     def probabilities(self, pooled: np.ndarray, first: np.ndarray) -> np.ndarray:
         """One probability per text from its chunks' pooled answers; ``first``: its first chunk."""
@@ -88,14 +99,17 @@ def text_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def train(examples: list[tuple[int, np.ndarray]], steps: int = STEPS, seed: int = 7) -> QualityNet:
-    """Fit a net to (label, chunks) examples by stochastic gradient descent (Adam)."""
+    """Fit a net to (label, chunks) examples by stochastic gradient descent (Adam).
+
+    Without examples of both labels there is nothing to tell apart: the net is neutral.
+    """
+    if len({label for label, _ in examples}) < 2:
+        return QualityNet.neutral()
     net, random = QualityNet.random(seed), np.random.default_rng(seed)
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in net.parts()]
-    classes = [own for own in ([c for y, c in examples if y == label] for label in (0, 1)) if own]
-    present = sorted({label for label, _ in examples})
-    for step in range(1, steps + 1 if examples else 1):
-        chosen = [(present[k % len(present)], own[random.integers(len(own))])
-                  for k in range(BATCH) for own in [classes[k % len(classes)]]]
+    classes = [[c for y, c in examples if y == label] for label in (0, 1)]
+    for step in range(1, steps + 1):
+        chosen = [(k % 2, classes[k % 2][random.integers(len(classes[k % 2]))]) for k in range(BATCH)]
         labels = np.array([label for label, _ in chosen], dtype=np.float32)
         counts = np.array([len(c) for _, c in chosen])
         first = np.cumsum(counts) - counts
@@ -110,9 +124,7 @@ def train(examples: list[tuple[int, np.ndarray]], steps: int = STEPS, seed: int
 
 
 def _gradients(net: QualityNet, chunks: np.ndarray, first: np.ndarray, counts: np.ndarray, labels: np.ndarray):
-    answers, blocks = net.answers(chunks)
-    where = answers.argmax(axis=1)
-    pooled = np.maximum(np.take_along_axis(answers, where[:, None], axis=1)[:, 0], 0)
+    pooled, where = net.strongest(chunks)
     off = ((net.probabilities(pooled, first) - labels) / len(labels)).astype(np.float32)
     texts = np.repeat(np.arange(len(labels)), counts)
     most = np.maximum.reduceat(pooled, first)
@@ -121,35 +133,28 @@ def _gradients(net: QualityNet, chunks: np.ndarray, first: np.ndarray, counts: n
     to_pooled = (to_pooled * (pooled > 0)).astype(np.float32)
     # Only the place of a filter's largest answer in a chunk has a gradient.
     rows = np.arange(len(chunks))[:, None]
-    halves = [blocks[rows, where + k] for k in (0, 1)]  # (chunks, FILTERS, WIDTH * EMBEDDING)
+    seen = chunks.reshape(len(chunks), CHUNK // WIDTH, WIDTH)
+    halves = [net.bytes_[seen[rows, where + k]].reshape(*where.shape, WIDTH * EMBEDDING) for k in (0, 1)]
     filters = np.hstack([np.einsum("cf,cfd->df", to_pooled, half) for half in halves])
     vectors = np.zeros_like(net.bytes_)
-    seen = chunks.reshape(len(chunks), CHUNK // WIDTH, WIDTH)
     for k in (0, 1):
         part = net.filters[:, k * FILTERS:(k + 1) * FILTERS].T.reshape(FILTERS, WIDTH, EMBEDDING)
-        np.add.at(vectors, seen[rows, where + k], to_pooled[:, :, None, None] * part)
+        pulls = (to_pooled[:, :, None, None] * part).reshape(-1, EMBEDDING)
+        codes = seen[rows, where + k].ravel()
+        vectors += np.stack([np.bincount(codes, pull, minlength=len(vectors)) for pull in pulls.T], axis=1)
     decay = 1e-4
     return [vectors, filters + decay * net.filters, to_pooled.sum(axis=0), off @ both + decay * net.weights, off.sum(keepdims=True)]
 
 
-def _spread_chunks(batches):
-    for batch in batches:
-        packed = []
-        for _, data, offsets in text_blocks(batch.column("text")):
-            chunks, first = text_chunks(data, offsets)
-            for own in np.split(chunks, first[1:]):
-                chosen = np.unique(np.linspace(0, len(own) - 1, min(len(own), TRAINING_CHUNKS)).astype(int))
-                packed.append(own[chosen].tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], names=["label", "chunks"])
-
-
 def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "quality", per_class: int = TRAINING_DOCS) -> QualityNet:
+                    label_col: str = "quality", per_class: int = TRAINING_DOCS, steps: int = STEPS) -> QualityNet:
     """Train on up to ``per_class`` documents of label 0 and as many of label 1.
 
     They are those that come first in a fixed random order of ids, so the sample
-    that reaches the driver is bounded and repeatable. Rows without an id, text
-    or label are not used. With no labelled rows the net gives no information.
+    whose texts reach the driver is bounded in number and repeatable; each text is
+    learned from as a whole. Rows without an id, text or label are not used, and
+    repeated rows count again. Without documents of both labels, empty tables
+    included, every text gets the score 0.5 and so is accepted.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).alias("label"))
@@ -158,17 +163,23 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         known.where("label = 1").orderBy(*order).limit(per_class))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
             .join(F.broadcast(sample), "id").select("id", "label", "text"))
-    found = rows.select("label", "text").mapInArrow(_spread_chunks, "label int, chunks binary").collect()
-    examples = sorted((r["label"], bytes(r["chunks"])) for r in found)
-    return train([(label, np.frombuffer(x, np.int16).reshape(-1, CHUNK)) for label, x in examples])
+    examples = sorted((r["label"], r["text"]) for r in rows.select("label", "text").collect())
+    return train([(label, text_chunks(data, offsets)[0]) for label, text in examples
+                  for _, data, offsets in text_blocks(pa.array([text], pa.string()))], steps)
 
 
 def quality_score(spark: SparkSession, net: QualityNet):
-    """A function from a text column to its probability of label 1; null texts count as empty."""
+    """A function from a text column to its probability of label 1, row by row.
+
+    The whole text is read. Null texts count as empty, which have a score too;
+    other columns play no part.
+    """
     shared = spark.sparkContext.broadcast(net)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts))
+        found = pa.array(shared.value.scores(texts))
+        release_memory()
+        return found
 
     return F.arrow_udf(score, T.DoubleType())
 

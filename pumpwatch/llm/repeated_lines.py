@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pumpwatch.llm.words import lean, release_memory
 from pumpwatch.plans.store import materialise
 
 #: Shorter lines (code points, after trimming) are never dropped.
 MIN_LINE = 10
+#: Texts whose lines are held at once.
+SPLIT_ROWS = 1000
 _LAST = (1 << 63) - 1
 
 
@@ -35,7 +38,7 @@ def line_hashes(docs: DataFrame, id_col: str, text_col: str, min_line: int) -> D
     """(high, low, id, row, place) of every line long enough to count."""
 
     def split(batches):
-        for batch in batches:
+        for batch in (whole.slice(k, SPLIT_ROWS) for whole in batches for k in range(0, whole.num_rows, SPLIT_ROWS)):
             high, low, rows, places = [], [], [], []
             for k, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
                 for place, line in enumerate((text or b"").split(b"\n")):
@@ -54,7 +57,7 @@ def line_hashes(docs: DataFrame, id_col: str, text_col: str, min_line: int) -> D
                  pa.array(places, pa.int64())], names=["high", "low", "id", "row", "place"])
 
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"), _row_key(id_col, text_col).alias("row"),
-                       F.col(text_col).alias("text")).mapInArrow(split, "high long, low long, id long, row long, place long")
+                       F.col(text_col).alias("text")).mapInArrow(lean(split), "high long, low long, id long, row long, place long")
 
 
 def _mark_later(batches):
@@ -111,26 +114,29 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     marked = materialise(
         spark, lines.repartitionByRange(partitions, "high", "low", "id").sortWithinPartitions("high", "low", "id", "row", "place")
-                    .mapInArrow(_mark_later, "kind long, high long, low long, id long, row long, place long"), "later-lines")
+                    .mapInArrow(lean(_mark_later), "kind long, high long, low long, id long, row long, place long"), "later-lines")
     # One row per partition at most, so small enough to broadcast.
     holders = marked.where("kind = 2").groupBy("high", "low").agg(F.min("id").alias("holder"))
     late = (marked.where("kind = 1").join(F.broadcast(holders), ["high", "low"]).where("holder < id"))
     return (marked.where("kind = 0").select("row", "place").union(late.select("row", "place"))
             .groupBy("row").agg(F.collect_set("place").alias("places"))
-            .mapInArrow(_bitmaps, "row long, n_dropped long, keep binary"))
+            .mapInArrow(lean(_bitmaps), "row long, n_dropped long, keep binary"))
 
 
 def kept_lines(text: pa.Array, keep: pa.Array) -> pa.Array:
     """Texts without the lines that their bitmaps leave out."""
     out = []
-    for lines, bits in zip(text.to_pylist(), keep.to_pylist()):
+    for lines, bits in zip((x.as_py() for x in text), (x.as_py() for x in keep)):
         if bits is not None:
             lines = lines.split("\n")
             flags = np.unpackbits(np.frombuffer(zlib.decompress(bits), dtype=np.uint8)).tolist()
             flags = flags[:len(lines)] + [1] * (len(lines) - len(flags))
             lines = "\n".join(line for line, flag in zip(lines, flags) if flag)
         out.append(lines)
-    return pa.array(out, pa.string())
+    texts = pa.array(out, pa.string())
+    del out
+    release_memory()
+    return texts
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_line: int = MIN_LINE) -> DataFrame:

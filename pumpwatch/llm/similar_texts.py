@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.llm.graph import connected_components
-from pumpwatch.llm.words import binary_arrays, mix, shingle_sets
+from pumpwatch.llm.words import binary_arrays, lean, mix, release_memory, shingle_sets
 from pumpwatch.plans.store import materialise
 
 #: Before the leaves are opened, each node is compared with one other in at most so many
@@ -108,7 +108,7 @@ def text_nodes(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str
                 [batch.column("id"), batch.column("row"), pa.array([n for n, _ in sets], pa.int64()),
                  pa.array([x for _, x in sets], pa.int64())], names=["id", "row", "n", "node"])
 
-    return rows.mapInArrow(describe, f"id {rows.schema['id'].dataType.simpleString()}, row long, n long, node long")
+    return rows.mapInArrow(lean(describe), f"id {rows.schema['id'].dataType.simpleString()}, row long, n long, node long")
 
 
 def shared_tokens(docs: DataFrame, size: int, part: int, whole: int, buckets: int,
@@ -151,6 +151,7 @@ def shared_tokens(docs: DataFrame, size: int, part: int, whole: int, buckets: in
             yield send()
 
     def meet(table: pa.Table) -> pa.Table:
+        release_memory()  # of the group before
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         tokens, classes, nodes = join("tokens", np.uint32), join("classes", np.uint16), join("nodes", np.int64)
         order = np.argsort(tokens, kind="stable")
@@ -163,7 +164,7 @@ def shared_tokens(docs: DataFrame, size: int, part: int, whole: int, buckets: in
                          "node": nodes[order]})
 
     packed = docs.select(F.col(text_col).alias("text")).mapInArrow(
-        pack, "bucket long, tokens binary, classes binary, nodes binary")
+        lean(pack), "bucket long, tokens binary, classes binary, nodes binary")
     return packed.groupBy("bucket").applyInArrow(meet, "token long, allowed long, node long").distinct()
 
 
@@ -182,7 +183,7 @@ def node_sets(docs: DataFrame, wanted: DataFrame, size: int, id_col: str, text_c
                      pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "n", "shingles"])
 
     return (_rows(docs, id_col, text_col).join(keys, "row", "left_semi").select("text")
-            .mapInArrow(read, "node long, n long, shingles binary").dropDuplicates(["node"]))
+            .mapInArrow(lean(read), "node long, n long, shingles binary").dropDuplicates(["node"]))
 
 
 def _linked_pairs(part: int, whole: int):
@@ -266,6 +267,7 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typ
                        "node", "group", "shingles"))
 
     def open_leaf(query: pa.Table, leaf: pa.Table) -> pa.Table:
+        release_memory()  # of the leaf before
         links = []
         if len(query) and len(leaf):
             packed = binary_arrays(leaf.column("shingles").combine_chunks(), np.uint64)
@@ -313,7 +315,7 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
         pairs = (_first_partner(tokens, groups, typical, turn)
                  .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-        found = materialise(spark, pairs.mapInArrow(_linked_pairs(part, whole), "a long, b long"), "near-pairs")
+        found = materialise(spark, pairs.mapInArrow(lean(_linked_pairs(part, whole)), "a long, b long"), "near-pairs")
         links = links.union(found)
         if found.count() <= FEW_LINKS * typical.count():
             break

@@ -7,7 +7,8 @@ sums, so no Python string is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +35,10 @@ NOT_SPACE = byte_class([(0x20, 0x20), (0x09, 0x0D)])
 ALPHANUMERIC = byte_class([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
 
 
-def _letter_values() -> np.ndarray:
-    """Random odd value per byte; A-Z share those of a-z."""
-    values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * _WORD(2) + _WORD(1)
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    return values
-
-
-_VALUES = _letter_values()
+#: Random odd value per byte; for words compared without regard to case, A-Z share those of a-z.
+_EXACT = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * _WORD(2) + _WORD(1)
+_FOLDED = _EXACT.copy()
+_FOLDED[ord("A"):ord("Z") + 1] = _EXACT[ord("a"):ord("z") + 1]
 _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
 
 
@@ -87,12 +84,12 @@ def text_blocks(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int,
         row = end
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray,
-                 members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray,
+                 exact_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Return (word hashes, first word of each row plus the total, first bytes, ends).
 
     ``members`` is a table of :func:`byte_class`. Words are compared with A-Z
-    lower-cased and never reach over a row's end.
+    lower-cased, unless ``exact_case`` is set, and never reach over a row's end.
     """
     n = len(data)
     if n == 0:
@@ -110,7 +107,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray,
     starts = np.flatnonzero(starting)
     ends = np.flatnonzero(ending) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * _power_table("up", _BASE, n), out=sums[1:])
+    np.cumsum((_EXACT if exact_case else _FOLDED)[data] * _power_table("up", _BASE, n), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, n)[starts])
     return hashes, np.searchsorted(starts, offsets), starts, ends
 
@@ -145,3 +142,21 @@ def shingle_sets(texts: pa.Array, size: int, members: np.ndarray = NOT_SPACE) ->
                 yield mix(np.array([short + _WORD(last - first)], dtype=np.uint64))
             else:
                 yield np.zeros(0, dtype=np.uint64)
+
+
+def release_memory() -> None:
+    """Give back what a Python worker no longer uses; workers live on from task to task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def lean(function: Callable) -> Callable:
+    """Wrap a pass over Arrow batches so that its task leaves no unused memory behind."""
+    def run(batches):
+        try:
+            yield from function(batches)
+        finally:
+            release_memory()
+    return run
