@@ -8,6 +8,7 @@ executor costs a re-read, not a recomputation from the raw files.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,16 @@ def materialise(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     return spark.read.parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished work deleted now.
+
+    Spark deletes them once the driver has collected the plans that made them,
+    which may take half an hour. A job with many rounds calls this between them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def files_state(spark: SparkSession, path: str) -> str:
     """Hash of the names, lengths and times of the files under ``path``; their content is not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
