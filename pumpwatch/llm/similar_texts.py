@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.llm.graph import connected_components
 from pumpwatch.llm.words import binary_arrays, lean, mix, release_memory, shingle_sets
-from pumpwatch.plans.store import materialise
+from pumpwatch.plans.store import materialise, release_shuffles
 
 #: Before the leaves are opened, each node is compared with one other in at most so many
 #: rounds, until a round links fewer than this share of the nodes.
@@ -116,25 +116,33 @@ def shared_tokens(docs: DataFrame, size: int, part: int, whole: int, buckets: in
     """(token, allowed, node) for the tokens that two or more nodes hold.
 
     Tokens travel packed, one binary row per bucket and block of texts, and a
-    node repeated within a task is sent once.
+    node repeated within a task is sent once. Of a token that several nodes of a
+    block hold, only one goes to the token's bucket, to meet those of other
+    blocks; the rest are known to count and go to buckets of their nodes
+    (negative numbers). So a token that a large share of all texts hold fills no
+    bucket.
     """
 
     def pack(batches):
         seen: set[int] = set()
         held, count = [], 0
 
+        def blocks(bucket, tokens, classes, nodes, shared):
+            order = np.argsort(bucket, kind="stable")
+            parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+            columns = [pa.array([column[p].tobytes() for p in parts], pa.binary()) for column in (tokens, classes, nodes, shared)]
+            return pa.RecordBatch.from_arrays([pa.array([int(bucket[p[0]]) for p in parts], pa.int64()), *columns], names=names)
+
         def send():
             tokens, classes, nodes = (np.concatenate(x) for x in zip(*held))
             bucket = (tokens % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            blocks = np.split(order, cuts)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([int(bucket[b[0]]) for b in blocks], pa.int64()),
-                 pa.array([(tokens[b] >> np.uint64(32)).astype(np.uint32).tobytes() for b in blocks], pa.binary()),
-                 pa.array([classes[b].tobytes() for b in blocks], pa.binary()),
-                 pa.array([nodes[b].tobytes() for b in blocks], pa.binary())],
-                names=["bucket", "tokens", "classes", "nodes"])
+            keys = (tokens >> np.uint64(32)).astype(np.int64) * buckets + bucket
+            order = np.argsort(keys, kind="stable")
+            new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))
+            shared = ~(new & np.append(new[1:], True))
+            first, rest = order[new], order[~new]
+            yield blocks(bucket[first], keys[first], classes[first], nodes[first], shared[new])
+            yield blocks(-1 - nodes[rest] % buckets, keys[rest], classes[rest], nodes[rest], shared[~new])
 
         for batch in batches:
             for shingles in shingle_sets(batch.column("text"), size):
@@ -145,26 +153,25 @@ def shared_tokens(docs: DataFrame, size: int, part: int, whole: int, buckets: in
                     held.append((tokens, np.full(len(tokens), k, np.uint16), np.full(len(tokens), node, np.int64)))
                     count += len(tokens)
                 if count >= SEND_TOKENS:
-                    yield send()
+                    yield from send()
                     held, count = [], 0
         if held:
-            yield send()
+            yield from send()
 
     def meet(table: pa.Table) -> pa.Table:
         release_memory()  # of the group before
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        tokens, classes, nodes = join("tokens", np.uint32), join("classes", np.uint16), join("nodes", np.int64)
+        tokens, classes, nodes, shared = join("tokens", np.int64), join("classes", np.uint16), join("nodes", np.int64), join("shared", bool)
         order = np.argsort(tokens, kind="stable")
-        sorted_tokens = tokens[order]
-        again = sorted_tokens[1:] == sorted_tokens[:-1]
-        order = order[np.concatenate((again, [False])) | np.concatenate(([False], again))]
+        again = tokens[order][1:] == tokens[order][:-1]
+        order = order[np.append(again, False) | np.concatenate(([False], again)) | shared[order]]
         allowed = np.append(size_classes(part, whole)[1], 0)
-        keys = tokens[order].astype(np.int64) * buckets + table.column("bucket")[0].as_py()
-        return pa.table({"token": keys, "allowed": allowed[np.minimum(classes[order], len(allowed) - 1)].astype(np.int64),
+        return pa.table({"token": tokens[order], "allowed": allowed[np.minimum(classes[order], len(allowed) - 1)].astype(np.int64),
                          "node": nodes[order]})
 
+    names = ["bucket", "tokens", "classes", "nodes", "shared"]
     packed = docs.select(F.col(text_col).alias("text")).mapInArrow(
-        lean(pack), "bucket long, tokens binary, classes binary, nodes binary")
+        lean(pack), "bucket long, tokens binary, classes binary, nodes binary, shared binary")
     return packed.groupBy("bucket").applyInArrow(meet, "token long, allowed long, node long").distinct()
 
 
@@ -257,6 +264,7 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typ
               .agg(F.count("*").alias("shared"), differences.alias("most"))
               .where("shared >= allowed + 1 - most").select("node", "leaf").distinct())
     opened = materialise(spark, opened, "opened")
+    release_shuffles(spark)
     shares = (opened.groupBy("leaf").count()
               .select("leaf", F.ceil(F.col("count") / LEAF_QUERIES).alias("shares")))
     asked = (opened.join(shares, "leaf").join(sets, "node").join(groups, "node")
@@ -303,12 +311,14 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
     total = texts.agg(F.sum("n")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (2 * BUCKET_TOKENS) + 1)
     tokens = materialise(spark, shared_tokens(docs, size, part, whole, buckets, text_col), "shared-tokens")
+    release_shuffles(spark)
     one = texts.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
     nodes = tokens.select("node").distinct()
     sets = materialise(spark, node_sets(docs, one.join(nodes, "node", "left_semi"), size, id_col, text_col), "sets")
     holders = tokens.groupBy("token").agg(F.count("*").alias("holders"))
     typical = materialise(spark, tokens.join(holders, "token").groupBy("node").agg(
         F.sum("holders").alias("weight"), F.max(F.struct("holders", "token")).alias("top")), "typical")
+    release_shuffles(spark)
     links = spark.createDataFrame([], "a long, b long")
     groups = nodes.withColumn("group", F.col("node"))
     for turn in range(GROUPING_ROUNDS):
@@ -322,6 +332,7 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
         labels = connected_components(links)
         groups = materialise(spark, nodes.join(labels, "node", "left")
                              .select("node", F.coalesce("component", "node").alias("group")), "groups")
+        release_shuffles(spark)
     links = links.union(_in_opened_leaves(tokens, groups, sets, typical, part, whole))
     labels = connected_components(links)
     grouped = texts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
