@@ -28,35 +28,40 @@ def least_loaded(items: Iterable[tuple[int, object]], shards: int) -> dict[objec
 
 
 def assign_shards(rows: DataFrame, shards: int, size_col: str = "size", group_col: str = "group") -> DataFrame:
-    """Add ``shard`` and ``slot`` to ``rows``; the shards' sums of sizes come out near equal.
+    """Return (row, shard, slot): each row as a struct with its place; the shards' sums of sizes come out near equal.
 
     Rows of a group (long) share a shard. Groups above a ``BUNDLES_PER_SHARD *
     shards``-th of all bytes, of which there can be no more than that number,
     are scheduled on their own; the others by bundles of groups, so what reaches
     the driver has a fixed bound at any size. ``slot`` numbers a shard's rows
-    without gaps from 0. No rows: an empty table.
+    without gaps from 0.
+
+    A row without a group stays with its exact copies only, one without a size
+    counts as empty, and repeated rows get a slot each. Columns of any name pass
+    through in ``row``. No rows: an empty table.
     """
     spark = rows.sparkSession
     bundles = BUNDLES_PER_SHARD * shards
-    total = rows.agg(F.sum(size_col)).first()[0] or 0
-    bundle = F.pmod(F.col(group_col), F.lit(bundles))
+    code = F.xxhash64(*rows.columns)
+    keyed = rows.select(F.struct("*").alias("row"), F.coalesce(F.col(size_col), F.lit(0)).alias("bytes"),
+                        F.coalesce(F.col(group_col), code).alias("own"), F.pmod(code, F.lit(CELLS)).alias("cell"))
+    keyed = keyed.withColumn("bundle", F.pmod("own", F.lit(bundles)))
+    total = keyed.agg(F.sum("bytes")).first()[0] or 0
     large = F.col("bytes") > total // bundles
-    sizes = (rows.groupBy(group_col).agg(F.sum(size_col).alias("bytes"))
-             .groupBy(large.alias("large"), F.when(large, F.col(group_col)).otherwise(bundle).alias("key"))
+    sizes = (keyed.groupBy("own", "bundle").agg(F.sum("bytes").alias("bytes"))
+             .groupBy(large.alias("large"), F.when(large, F.col("own")).otherwise(F.col("bundle")).alias("key"))
              .agg(F.sum("bytes").alias("bytes")).collect())
     placed = least_loaded(((r["bytes"], (r["large"], r["key"])) for r in sizes), shards)
     table = lambda which, key, name: F.broadcast(spark.createDataFrame(
         [(k, shard) for (is_large, k), shard in placed.items() if is_large == which], f"{key} long, {name} int"))
-    placed_rows = (rows.withColumn("bundle", bundle)
-                   .join(table(True, group_col, "alone"), group_col, "left").join(table(False, "bundle", "bundled"), "bundle", "left")
-                   .withColumn("shard", F.coalesce("alone", "bundled")).drop("bundle", "alone", "bundled")
-                   .withColumn("cell", F.pmod(F.xxhash64(*rows.columns), F.lit(CELLS))))
+    placed_rows = (keyed.join(table(True, "own", "alone"), "own", "left").join(table(False, "bundle", "bundled"), "bundle", "left")
+                   .select("row", "cell", F.coalesce("alone", "bundled").alias("shard")))
     before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed_rows.groupBy("shard", "cell").count()
                .select("shard", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
-    within = Window.partitionBy("shard", "cell").orderBy(*rows.columns)
+    within = Window.partitionBy("shard", "cell").orderBy("row")
     return (placed_rows.join(F.broadcast(offsets), ["shard", "cell"])  # CELLS rows for each shard
-            .withColumn("slot", F.col("offset") + F.row_number().over(within) - 1).drop("cell", "offset"))
+            .select("row", "shard", (F.col("offset") + F.row_number().over(within) - 1).alias("slot")))
 
 
 def document_shards(spark, folder: str, shards: int = 16) -> DataFrame:
@@ -66,4 +71,4 @@ def document_shards(spark, folder: str, shards: int = 16) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("group"))
     return assign_shards(materialise(spark, docs, "text-sizes"), shards).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
