@@ -39,6 +39,8 @@ LEAF_SHINGLES, LEAF_QUERIES = 200_000, 1000
 BUCKET_TOKENS, SEND_TOKENS = 2_000_000, 500_000
 #: Up to so many row keys (8 bytes each) are broadcast to select rows; more are joined by shuffle.
 BROADCAST_KEYS = 4_000_000
+#: More halves of hashes than this never agree by chance between two sets.
+CHANCE_MATCHES = 4
 #: Marks tokens of sets that have too many empty parts.
 _SINGLE = 0xFFFF
 
@@ -207,6 +209,20 @@ def _linked_pairs(part: int, whole: int):
     return compare
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets link."""
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+            .mapInArrow(lean(_linked_pairs(part, whole)), "a long, b long"))
+
+
+def _upper_halves(batches):
+    """Keep the upper 32 bits of each shingle; they stay in order."""
+    for batch in batches:
+        halves = [(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in binary_arrays(batch.column("shingles"), np.uint64)]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(halves, pa.binary())], names=["node", "halves"])
+
+
 def _first_partner(tokens: DataFrame, groups: DataFrame, typical: DataFrame, turn: int) -> DataFrame:
     """(a, b): each node with the first node of another group that shares a token.
 
@@ -245,7 +261,11 @@ def _leaves(groups: DataFrame, sets: DataFrame, typical: DataFrame) -> DataFrame
 
 def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typical: DataFrame,
                       part: int, whole: int) -> DataFrame:
-    """Links between each node and the other groups' members in the leaves that its bound opens."""
+    """Links between each node and the other groups' members in the leaves that its bound opens.
+
+    The leaves are searched with half of each shingle's hash, which halves what is
+    sent and can only find too much; what is found is compared in full.
+    """
     spark = tokens.sparkSession
     placed = materialise(spark, _leaves(groups, sets, typical), "leaves")
     held = tokens.join(placed, "node")
@@ -267,32 +287,35 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typ
     release_shuffles(spark)
     shares = (opened.groupBy("leaf").count()
               .select("leaf", F.ceil(F.col("count") / LEAF_QUERIES).alias("shares")))
-    asked = (opened.join(shares, "leaf").join(sets, "node").join(groups, "node")
+    halves = sets.select("node", "shingles").mapInArrow(lean(_upper_halves), "node long, halves binary")
+    asked = (opened.join(shares, "leaf").join(halves, "node").join(groups, "node")
              .select("leaf", F.pmod(F.xxhash64("node"), F.col("shares")).alias("share"), "node", "group",
-                     F.col("shingles").alias("own")))
-    members = (placed.select("node", "group", "leaf").join(shares, "leaf").join(sets, "node")
+                     F.col("halves").alias("own")))
+    members = (placed.select("node", "group", "leaf").join(shares, "leaf").join(halves, "node")
                .select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-                       "node", "group", "shingles"))
+                       "node", "group", "halves"))
 
     def open_leaf(query: pa.Table, leaf: pa.Table) -> pa.Table:
         release_memory()  # of the leaf before
         links = []
         if len(query) and len(leaf):
-            packed = binary_arrays(leaf.column("shingles").combine_chunks(), np.uint64)
+            packed = binary_arrays(leaf.column("halves").combine_chunks(), np.uint32)
             counts = np.array([len(x) for x in packed])
             everything, first = np.concatenate(packed), np.cumsum(counts) - counts
             names, kinds = (leaf.column(name).to_numpy() for name in ("node", "group"))
             for node, group, own in zip(query.column("node").to_pylist(), query.column("group").to_pylist(),
-                                        binary_arrays(query.column("own").combine_chunks(), np.uint64)):
+                                        binary_arrays(query.column("own").combine_chunks(), np.uint32)):
                 found = own[np.minimum(np.searchsorted(own, everything), len(own) - 1)] == everything
                 common = np.add.reduceat(found.astype(np.int64), first)
-                near = np.flatnonzero((whole * common >= part * (counts + len(own) - common)) & (kinds != group))
-                # A group's members are linked among themselves: one link to each group is enough.
-                links += [(node, names[near[k]]) for k in np.unique(kinds[near], return_index=True)[1]]
+                links_with = lambda shared: (whole * shared >= part * (counts + len(own) - shared)) & (kinds != group)
+                near, sure = links_with(common), np.flatnonzero(links_with(common - CHANCE_MATCHES))
+                near[sure] = False
+                # A group's members are linked among themselves: one sure link to each group is enough.
+                links += [(node, names[k]) for k in (*sure[np.unique(kinds[sure], return_index=True)[1]], *np.flatnonzero(near))]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return asked.groupBy("leaf", "share").cogroup(members.groupBy("leaf", "share")).applyInArrow(
-        open_leaf, "a long, b long")
+    found = asked.groupBy("leaf", "share").cogroup(members.groupBy("leaf", "share")).applyInArrow(open_leaf, "a long, b long")
+    return _compared(materialise(spark, found, "leaf-pairs"), sets, part, whole)
 
 
 def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: int = 100,
@@ -322,10 +345,7 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
     links = spark.createDataFrame([], "a long, b long")
     groups = nodes.withColumn("group", F.col("node"))
     for turn in range(GROUPING_ROUNDS):
-        pairs = (_first_partner(tokens, groups, typical, turn)
-                 .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-        found = materialise(spark, pairs.mapInArrow(lean(_linked_pairs(part, whole)), "a long, b long"), "near-pairs")
+        found = materialise(spark, _compared(_first_partner(tokens, groups, typical, turn), sets, part, whole), "near-pairs")
         links = links.union(found)
         if found.count() <= FEW_LINKS * typical.count():
             break
