@@ -52,6 +52,6 @@ def wall_date(wall: Column | str) -> Column:
 
 
 def file_date(src_file: Column | str) -> Column:
-    """Date written as yyyymmdd in a call file name (last 8-digit run), else NULL."""
+    """Date written as yyyymmdd in a call file name (last 8-digit run), else NULL, also if the digits are no date."""
     digits = F.regexp_extract(_col(src_file), r"(\d{8})\D*$", 1)
-    return F.to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+    return F.try_to_timestamp(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")).cast("date")

@@ -1,10 +1,8 @@
 """Per-call context of answered calls: gaps, day windows and caller roll-ups.
 
-Windows are partitioned by (caller, UTC day), never by caller alone: a caller
-who makes a large share of all calls is spread over as many tasks as it has
-active days. The gap to the previous call across a day boundary comes from a
-small per-(caller, day) table (last start second of each day) lagged per
-caller, which has at most one row per active day.
+A caller may make a large share of all calls, even on one day. Calls are therefore
+scanned in slices of time (:mod:`pumpwatch.functions.slices`): each slice learns the
+caller's last call before it. Sums per caller-day are aggregates, joined back.
 
 Answered calls are those of :func:`pumpwatch.operators.clean.profiling_base`
 with duration > 0, every operator.
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.bands import hour_band
 from pumpwatch.functions.clock import epoch_seconds, utc_hour, utc_second_of_day
+from pumpwatch.functions.slices import in_slices, with_earlier
 from pumpwatch.operators.clean import PROFILING_BASE_SQL
 from pumpwatch.operators import profiles
 from pumpwatch.schema import HOME_OPERATOR
@@ -29,32 +28,65 @@ def answered_context(base: DataFrame, operator: str = HOME_OPERATOR) -> DataFram
     caller-day (ordering start_time, then call_id), so active days of that
     operator are counted without a distinct aggregate.
     """
-    calls = profiles.answered(base).withColumn("start_sec", epoch_seconds("start_time"))
-    day = Window.partitionBy("op_ani", "start_date").orderBy("start_time", "call_id")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto_row = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_op = F.col("op_name") == F.lit(operator)
-    within_day = calls.select(
-        "*",
-        (F.col("start_sec") - F.lag("start_sec").over(day)).alias("_gap_in_day"),
-        F.sum("duration").over(whole_day).alias("day_dur_sum"),
-        F.count(F.lit(1)).over(whole_day).alias("day_calls"),
-        (F.coalesce(is_op, F.lit(False))
-         & (F.sum(F.when(is_op, 1).otherwise(0)).over(upto_row) == 1)).alias("first_op_call_of_day"),
-    )
-    caller = Window.partitionBy("op_ani")
-    days = (calls.groupBy("op_ani", "start_date")
-            .agg(F.max("start_sec").alias("_last_sec"), F.sum("duration").alias("_day_sum"))
-            .select("op_ani", "start_date",
-                    F.lag("_last_sec").over(caller.orderBy("start_date")).alias("_prev_day_last"),
-                    F.sum("_day_sum").over(caller).alias("caller_dur_sum")))
-    joined = within_day.join(days, ["op_ani", "start_date"], "left")
-    return (joined
-            .withColumn("gap", F.coalesce(F.col("_gap_in_day"),
-                                          F.col("start_sec") - F.col("_prev_day_last"),
-                                          F.lit(0)).cast("bigint"))
-            .withColumn("gap_day", F.coalesce(F.col("_gap_in_day"), F.lit(0)).cast("bigint"))
-            .drop("_gap_in_day", "_prev_day_last"))
+    calls = in_slices(profiles.answered(base).withColumn("start_sec", epoch_seconds("start_time")), "op_ani", ["start_time", "call_id"])
+    place = F.struct("start_time", "call_id")
+    call = F.struct("start_sec", "start_date")
+    scanned = with_earlier(calls, "op_ani", F.max_by(call, place), "_handed_on")
+    previous = F.coalesce(F.lag(call).over(Window.partitionBy("op_ani", "slice").orderBy("start_time", "call_id")), "_handed_on")
+    days = calls.groupBy("op_ani", "start_date").agg(
+        F.sum("duration").alias("day_dur_sum"), F.count(F.lit(1)).alias("day_calls"),
+        F.min(F.when(F.col("op_name") == F.lit(operator), place)).alias("_first_op"))
+    # One row for each active day of a caller.
+    days = days.withColumn("caller_dur_sum", F.sum("day_dur_sum").over(Window.partitionBy("op_ani")))
+    gap = F.coalesce(F.col("start_sec") - F.col("_previous.start_sec"), F.lit(0)).cast("bigint")
+    return (scanned.withColumn("_previous", previous).join(days, ["op_ani", "start_date"])
+            .withColumn("gap", gap)
+            .withColumn("gap_day", F.when(F.col("_previous.start_date") == F.col("start_date"), F.col("gap")).otherwise(F.lit(0).cast("bigint")))
+            .withColumn("first_op_call_of_day", F.coalesce(place == F.col("_first_op"), F.lit(False)))
+            .drop("_previous", "_handed_on", "_first_op", "slice"))
+
+
+def caller_peak_calls(base: DataFrame) -> DataFrame:
+    """``op_ani, peak_calls, peak_at``: the most answered calls of a caller at one instant, and the first such instant.
+
+    A call runs from its start for its duration, rounded up to whole seconds, end
+    excluded. Starts and ends are summed in the order of time.
+    """
+    start = F.unix_micros("start_time")
+    end = start + F.ceil("duration").cast("bigint") * 1_000_000
+    events = (profiles.answered(base).select("op_ani", F.explode(F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change")))).alias("e"))
+        .groupBy("op_ani", "e.at").agg(F.sum("e.change").alias("change")))
+    scanned = with_earlier(in_slices(events, "op_ani", ["at"]), "op_ani", F.sum("change"), "running_before", total=True)
+    running = F.sum("change").over(Window.partitionBy("op_ani", "slice").orderBy("at")) + F.coalesce("running_before", F.lit(0))
+    most = F.max(F.struct(F.col("running"), (-F.col("at")).alias("first")))
+    return (scanned.select("op_ani", "at", running.alias("running")).groupBy("op_ani").agg(most.alias("most"))
+            .select("op_ani", F.col("most.running").alias("peak_calls"), F.timestamp_micros(-F.col("most.first")).alias("peak_at")))
+
+
+def missed_call_callbacks(base: DataFrame) -> DataFrame:
+    """Per caller with unanswered attempts: how many of them the called numbers later returned, and those calls.
+
+    An attempt is returned by any later answered call from its callee to its
+    caller. So per pair of numbers only the first attempt and the last call back
+    matter: an attempt before that call is returned, a call after that attempt
+    returns one. No attempt is matched with single calls.
+    """
+    missed, back = profiles.is_zero(), profiles.is_answered()
+    calls = base.select(
+        F.when(missed, F.col("op_ani")).otherwise(F.col("called_number")).alias("owner"),
+        F.when(missed, F.col("called_number")).otherwise(F.col("op_ani")).alias("other"), "start_time", "duration")
+    pairs = calls.groupBy("owner", "other").agg(F.min(F.when(missed, F.col("start_time"))).alias("first_missed"),
+                                                F.max(F.when(back, F.col("start_time"))).alias("last_back"))
+    returned = missed & (F.col("start_time") < F.col("last_back"))
+    returning = back & (F.col("start_time") > F.col("first_missed"))
+    # Summed by pair first: a busy number has few rows left for the second sum.
+    by_pair = calls.join(pairs.where("first_missed is not null"), ["owner", "other"]).groupBy("owner", "other").agg(
+        F.count_if(missed).alias("missed"), F.count_if(returned).alias("returned"), F.count_if(returning).alias("back_calls"),
+        F.sum(F.when(returning, F.col("duration")).otherwise(0.0)).alias("back_dur_sum"))
+    return by_pair.groupBy(F.col("owner").alias("op_ani")).agg(
+        F.sum("missed").alias("missed"), F.sum("returned").alias("returned"), F.count_if(F.col("back_calls") > 0).alias("numbers_back"),
+        F.sum("back_calls").alias("back_calls"), F.sum("back_dur_sum").alias("back_dur_sum"))
 
 
 def call_gaps(base: DataFrame) -> DataFrame:
@@ -187,3 +219,26 @@ SELECT call_id, CASE WHEN hour(start_time) BETWEEN 1 AND 7 THEN '1-7'
                      ELSE '22-0' END AS hour_band
 FROM base WHERE duration > 0
 """
+
+CALLER_PEAK_CALLS_SQL = f"""
+WITH {PROFILING_BASE_SQL},
+c AS (SELECT op_ani, epoch_us(start_time) AS s, epoch_us(start_time) + CAST(ceil(duration) AS BIGINT) * 1000000 AS e FROM base WHERE duration > 0),
+running AS (SELECT a.op_ani, a.s, (SELECT count(*) FROM c b WHERE b.op_ani = a.op_ani AND b.s <= a.s AND b.e > a.s) AS n
+            FROM (SELECT DISTINCT op_ani, s FROM c) a)
+SELECT op_ani, max(n) AS peak_calls, make_timestamp(arg_min(s, (-n, s))) AS peak_at FROM running GROUP BY op_ani
+"""
+
+MISSED_CALL_CALLBACKS_SQL = f"""
+WITH {PROFILING_BASE_SQL},
+m AS (SELECT op_ani, called_number, start_time,
+        EXISTS (SELECT 1 FROM base b WHERE b.duration > 0 AND b.op_ani = z.called_number AND b.called_number = z.op_ani
+                AND b.start_time > z.start_time) AS returned
+      FROM base z WHERE duration = 0),
+k AS (SELECT b.called_number AS op_ani, b.op_ani AS number, b.duration FROM base b
+      WHERE b.duration > 0 AND EXISTS (SELECT 1 FROM base z WHERE z.duration = 0 AND z.op_ani = b.called_number
+                                       AND z.called_number = b.op_ani AND z.start_time < b.start_time)),
+back AS (SELECT op_ani, count(DISTINCT number) AS numbers_back, count(*) AS back_calls, sum(duration) AS back_dur_sum FROM k GROUP BY op_ani)
+SELECT m.op_ani, count(*) AS missed, count_if(returned) AS returned, coalesce(any_value(numbers_back), 0) AS numbers_back,
+       coalesce(any_value(back_calls), 0) AS back_calls, coalesce(any_value(back_dur_sum), 0) AS back_dur_sum
+FROM m LEFT JOIN back ON m.op_ani = back.op_ani GROUP BY m.op_ani
+"""
