@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.schema import KMEANS_INIT_STEPS, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL
+from pumpwatch.schema import KMEANS_INIT_STEPS, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL, PEEL_MAX
 
 
 @dataclass
@@ -175,3 +175,28 @@ def nearest_centre_labels(points: DataFrame, centres: DataFrame,
     best = F.array_min(F.array(*scores))
     return points.select("OP_ANI", best["p"].cast("int").alias("prediction"),
                          best["d"].alias("distance"))
+
+
+def cluster_agreement(labels: DataFrame, peel_max: int = PEEL_MAX) -> DataFrame:
+    """How alike several labellings of the same callers are; ``labels`` has (seed, OP_ANI, prediction).
+
+    One row per pair of seeds: the adjusted Rand index (1: the same groups,
+    whatever their numbers; about 0: no more alike than by chance), and the
+    callers in clusters of at most ``peel_max`` under each and under both.
+    """
+    sizes = labels.groupBy("seed", "prediction").agg(F.count(F.lit(1)).alias("size"))
+    side = lambda s: labels.join(F.broadcast(sizes), ["seed", "prediction"]).select(  # k rows for each seed
+        "OP_ANI", F.col("seed").alias(f"seed_{s}"), F.col("prediction").alias(f"label_{s}"), F.col("size").alias(f"size_{s}"))
+    both = side("a").join(side("b"), "OP_ANI").where("seed_a < seed_b")
+    cells = both.groupBy("seed_a", "seed_b", "label_a", "label_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
+    pairs = lambda n: n * (n - 1) / 2
+    # Each cell carries its row's and column's pairs in proportion, so that they sum to those of whole rows and columns.
+    share = lambda size: F.sum(F.col("n") * (F.col(size) - 1) / 2)
+    small = lambda *which: F.sum(F.when(F.greatest(*which, F.lit(0)) <= peel_max, F.col("n")).otherwise(0))
+    sums = cells.groupBy("seed_a", "seed_b").agg(
+        F.sum("n").alias("n_callers"), F.sum(pairs(F.col("n"))).alias("s"), share("size_a").alias("a"), share("size_b").alias("b"),
+        small("size_a").alias("small_a"), small("size_b").alias("small_b"), small("size_a", "size_b").alias("small_both"))
+    chance = F.try_divide(F.col("a") * F.col("b"), pairs(F.col("n_callers")))
+    scale = (F.col("a") + F.col("b")) / 2 - chance
+    return sums.select("seed_a", "seed_b", "n_callers", F.coalesce(F.try_divide(F.col("s") - chance, scale), F.lit(1.0)).alias("ari"),
+                       "small_a", "small_b", "small_both")

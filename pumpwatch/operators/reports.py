@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.numbers import whole_number
@@ -63,34 +61,22 @@ def fraud_report(raw: DataFrame, chosen: DataFrame, iteration: int = 1,
 
 
 def write_report(report: DataFrame, path: str, base: str, k: int, run_at) -> None:
-    """Add ``report`` to the report folder, partitioned by iteration and kind.
+    """Write ``report`` to its run's folder under ``path``, partitioned by iteration and kind.
 
-    A run is known by ``base`` and ``k``. Nothing is deleted: each write has a
-    stamp, and :func:`read_report` takes the newest one of each partition.
+    A run is known by ``base``, ``k`` and ``run_at``. Written again, it replaces its
+    own partitions; other runs stay as they are, and any reader sees each row once.
     """
-    (report.withColumn("base", F.lit(base))
-           .withColumn("k", F.lit(k).cast("int"))
+    (report.withColumn("base", F.lit(base)).withColumn("k", F.lit(k).cast("int"))
            .withColumn("run_at", F.lit(run_at).cast("timestamp"))
-           .withColumn("written", F.lit(time.time_ns()))
-           .write.mode("append").partitionBy("iteration", "kind", "written").parquet(path))
+           .withColumn("run", F.concat_ws("-", F.lit(base), F.lit(k), F.date_format("run_at", "yyyyMMdd'T'HHmmss.SSSSSS")))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "iteration", "kind").parquet(path))
 
 
 def read_report(spark, path: str) -> DataFrame:
-    """Read a report folder back with its partition and run columns.
-
-    Runs of other ``base`` or ``k`` stand side by side. Of one run repeated, only
-    the rows with the latest ``run_at`` count, so a repeat with fewer rounds
-    leaves no older rounds behind.
-    """
-    df = spark.read.parquet(path)
-    writes = df.groupBy("base", "k", "iteration", "kind", "run_at").agg(F.max("written").alias("written"))
-    newest = (writes.withColumn("_last", F.max("run_at").over(Window.partitionBy("base", "k")))
-              .where(F.col("run_at").eqNullSafe(F.col("_last"))).select("written"))
-    df = df.join(newest, "written", "left_semi")
-    return df.select("OP_Name", "TP_Name", "Setup_Time", "OP_ANI", "Called_Number_IN", "Duration",
-                     F.col("prediction").cast("int").alias("prediction"),
-                     F.col("iteration").cast("int").alias("iteration"), "kind", "base",
-                     F.col("k").cast("int").alias("k"), "run_at")
+    """Read a report folder back with its partition and run columns; runs stand side by side."""
+    return spark.read.parquet(path).select(
+        "OP_Name", "TP_Name", "Setup_Time", "OP_ANI", "Called_Number_IN", "Duration", F.col("prediction").cast("int").alias("prediction"),
+        F.col("iteration").cast("int").alias("iteration"), F.col("kind").cast("string").alias("kind"), "base", "k", "run_at")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

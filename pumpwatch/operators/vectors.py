@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,11 @@ def assemble(features: DataFrame, columns: list[str] | None = None) -> DataFrame
     return VectorAssembler(inputCols=cols, outputCol="features").transform(filled).select("OP_ANI", "features")
 
 
+def fit_scaler(assembled: DataFrame) -> StandardScalerModel:
+    """Learn the sample deviation of each feature; constant features are scaled to 0."""
+    return StandardScaler(inputCol="features", outputCol="standardized", withMean=False, withStd=True).fit(assembled)
+
+
 def feature_standardise(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``OP_ANI``, ``features`` and ``standardized`` (each feature / its sample deviation).
 
@@ -34,6 +39,4 @@ def feature_standardise(features: DataFrame, columns: list[str] | None = None) -
     the driver.
     """
     assembled = assemble(features, columns)
-    model = StandardScaler(inputCol="features", outputCol="standardized",
-                           withMean=False, withStd=True).fit(assembled)
-    return model.transform(assembled)
+    return fit_scaler(assembled).transform(assembled)

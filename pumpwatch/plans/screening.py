@@ -7,9 +7,13 @@ typed call table and the feature table are written once per session (see
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
+from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.feature import StandardScalerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from pumpwatch.operators.clustering import KMeansSettings
 from pumpwatch.plans.store import materialise, shared_table
 from pumpwatch.schema import FEATURE_COLUMNS, PEEL_MAX, REPORT_MAX
 from pumpwatch.session import scratch_path
+from pumpwatch.sources.call_files import read_raw_calls
 from pumpwatch.sources.tables import read_table, table_path
 
 
@@ -135,6 +140,14 @@ def call_enriched(spark, folder):
     return calls.call_enriched(profiled_calls(spark, folder))
 
 
+def caller_peak_calls(spark, folder):
+    return calls.caller_peak_calls(profiled_calls(spark, folder))
+
+
+def missed_call_callbacks(spark, folder):
+    return calls.missed_call_callbacks(profiled_calls(spark, folder))
+
+
 def second_of_day(spark, folder):
     return calls.second_of_day(profiled_calls(spark, folder))
 
@@ -187,6 +200,23 @@ def feature_vector(spark, folder):
     return vectors.feature_vector(feature_table(spark, folder))
 
 
+def feature_standardise(spark, folder):
+    """Each caller's features divided by their deviations over all callers."""
+    return scaled_callers(spark, folder).select("OP_ANI", vector_to_array("standardized").alias("standardized"))
+
+
+def vectors_from_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """From a folder of call text files to each caller's features, plain and standardised.
+
+    The feature table is written to ``features`` under ``out_dir`` (default: a new folder under the checkpoint root).
+    """
+    out = (out_dir or scratch_path(spark, "vectors")).rstrip("/")
+    typed = materialise(spark, clean.call_clean(read_raw_calls(spark, path)), "typed_calls")
+    features.caller_features(clean.profiling_base(typed)).write.parquet(f"{out}/features")
+    scaled = vectors.feature_standardise(spark.read.parquet(f"{out}/features"))
+    return scaled.select("OP_ANI", *[vector_to_array(c).alias(c) for c in ("features", "standardized")])
+
+
 def exclude_callers(spark, folder):
     return exclusions.exclude_callers(feature_table(spark, folder), listed_numbers(spark, folder)).select(
         "OP_ANI", "call_count")
@@ -224,6 +254,51 @@ def peel_clusters(spark, folder, k: int = 2):
     return peel.peel_clusters(screened_callers(spark, folder), _settings(k))
 
 
+def cluster_stability(spark, folder, k: int = 2, seeds=(1, 2, 3, 4, 5)):
+    """Agreement of the labels that k-means gives under several seeds; the labels of all seeds are written first."""
+    points = screened_callers(spark, folder)
+    path = scratch_path(spark, "seed_labels")
+    for seed in seeds:
+        model = clustering.fit_kmeans(points, replace(_settings(k), seed=seed))
+        clustering.kmeans_labels(model, points).write.parquet(f"{path}/seed={seed}")
+    return clustering.cluster_agreement(spark.read.parquet(path))
+
+
+def keep_model(earlier: DataFrame, listed: DataFrame, path: str, settings: KMeansSettings) -> None:
+    """Fit scaling and clusters on a feature table and save both under ``path``.
+
+    The deviations cover all callers, the clusters those that are not ``listed`` (column ``number``).
+    """
+    assembled = vectors.assemble(earlier)
+    scaler = vectors.fit_scaler(assembled)
+    points = exclusions.exclude_callers(scaler.transform(assembled), listed)
+    scaler.save(f"{path}/scaling")
+    clustering.fit_kmeans(points, settings).save(f"{path}/clusters")
+
+
+def label_with_model(spark: SparkSession, later: DataFrame, path: str) -> DataFrame:
+    """``OP_ANI, prediction, distance, centre`` of each caller by the model saved under ``path``, without fitting anything."""
+    points = StandardScalerModel.load(f"{path}/scaling").transform(vectors.assemble(later))
+    centres = clustering.cluster_centres(KMeansModel.load(f"{path}/clusters"), points)
+    return clustering.nearest_centre_labels(points, centres).join(F.broadcast(centres), "prediction").select(  # k rows
+        "OP_ANI", "prediction", "distance", "centre")
+
+
+def screen_new_calls(spark, folder, split=None, k: int = 2):
+    """Label the callers of calls from the date ``split`` on with a model of the earlier calls (default: half-way).
+
+    Both periods are profiled from their own calls alone, and callers on the exclusion list get no label.
+    """
+    first, last = typed_calls(spark, folder).agg(F.min("start_date"), F.max("start_date")).first()
+    split = split or first + (last - first) // 2
+    base, listed = profiled_calls(spark, folder), listed_numbers(spark, folder)
+    period = lambda name, rows: materialise(spark, features.caller_features(base.where(rows)), name)
+    path = scratch_path(spark, "model")
+    keep_model(period("earlier_features", F.col("start_date") < F.lit(split)), listed, path, _settings(k))
+    later = exclusions.exclude_callers(period("later_features", F.col("start_date") >= F.lit(split)), listed)
+    return label_with_model(spark, later, path)
+
+
 # ---------------------------------------------------------------- the whole run
 def fraud_screening_run(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 2,
                         init_steps: int | None = None, report_max: int | None = REPORT_MAX,

@@ -71,6 +71,7 @@ def test_same_as_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)
     base = clean.profiling_base(clean.call_clean(read_table(spark, folder, "call_records")))
     assert_same(calls.missed_call_callbacks(base), calls.MISSED_CALL_CALLBACKS_SQL, folder)
+    assert_same(calls.caller_peak_calls(base), calls.CALLER_PEAK_CALLS_SQL, folder)
     assert_same(calls.call_gaps(base), calls.CALL_GAPS_SQL, folder)
 
 
