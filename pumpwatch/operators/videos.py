@@ -54,22 +54,27 @@ def folder_slug(playlists: DataFrame, videos: DataFrame) -> DataFrame:
     return lists.unionByName(vids)
 
 
-def download_plan(requests: DataFrame, seen_urls: DataFrame, playlists: DataFrame,
-                  entries: DataFrame, videos: DataFrame, formats: DataFrame,
-                  cap: int = 1080) -> DataFrame:
-    """One row per expanded video that has a stream: folder, file name and stream."""
-    expanded = worklist.playlist_expand(requests, seen_urls, entries, videos)
+def request_folders(requests: DataFrame, playlists: DataFrame, videos: DataFrame) -> DataFrame:
+    """``req_id, folder`` of each accepted request; NULL if no title is known for its URL."""
     kinds = worklist.work_list_parse(requests).select("req_id", "url")
     folders = folder_slug(playlists, videos)
     list_folders = folders.where(F.col("kind") == "playlist").select(
         worklist.playlist_key(F.col("url")).alias("_key"), F.col("slug").alias("_list_slug"))
     video_folders = folders.where(F.col("kind") == "video").select(
         F.col("url").alias("_vurl"), F.col("slug").alias("_video_slug"))
-    req = (kinds.withColumn("_key", F.when(worklist.is_playlist(F.col("url")), worklist.playlist_key(F.col("url"))))
-           .join(list_folders, "_key", "left")
-           .join(video_folders, F.col("url") == F.col("_vurl"), "left")
-           .select("req_id", F.when(worklist.is_playlist(F.col("url")), F.col("_list_slug"))
-                   .otherwise(F.col("_video_slug")).alias("folder")))
+    return (kinds.withColumn("_key", F.when(worklist.is_playlist(F.col("url")), worklist.playlist_key(F.col("url"))))
+            .join(list_folders, "_key", "left")
+            .join(video_folders, F.col("url") == F.col("_vurl"), "left")
+            .select("req_id", F.when(worklist.is_playlist(F.col("url")), F.col("_list_slug"))
+                    .otherwise(F.col("_video_slug")).alias("folder")))
+
+
+def download_plan(requests: DataFrame, seen_urls: DataFrame, playlists: DataFrame,
+                  entries: DataFrame, videos: DataFrame, formats: DataFrame,
+                  cap: int = 1080) -> DataFrame:
+    """One row per expanded video that has a stream: folder, file name and stream."""
+    expanded = worklist.playlist_expand(requests, seen_urls, entries, videos)
+    req = request_folders(requests, playlists, videos)
     titles = title_clean(videos)
     streams = best_stream_under_cap(formats, cap).select("video_url", "itag", "height", "stream_url")
     plan = (expanded.join(streams, "video_url")
@@ -82,6 +87,30 @@ def download_plan(requests: DataFrame, seen_urls: DataFrame, playlists: DataFram
         "itag", "height", "stream_url")
 
 
+def fetch_manifest(plan: DataFrame) -> DataFrame:
+    """The files of a plan, each once, as its first request asks for it; ``plan_rows`` counts all that do."""
+    first = ["req_id", "position", "video_url", "itag", "height", "stream_url"]
+    files = plan.where(F.col("folder").isNotNull()).groupBy("folder", "file_name").agg(
+        F.min_by(F.struct(*first), F.struct("req_id", "position")).alias("_first"), F.count(F.lit(1)).alias("plan_rows"))
+    return files.select("folder", "file_name", *[F.col(f"_first.{c}").alias(c) for c in first], "plan_rows")
+
+
+def folder_sources(log: DataFrame, folders: DataFrame) -> DataFrame:
+    """``folder, url``: the URL that was last requested into each folder, of requests with something known."""
+    known = log.where(F.col("outcome").isin("nothing_left", "no_stream", "planned")).join(folders, "req_id")
+    return known.where(F.col("folder").isNotNull()).groupBy("folder").agg(F.max_by("url", "req_id").alias("url"))
+
+
+def download_folders(sources: DataFrame, manifest: DataFrame, videos: DataFrame, formats: DataFrame, cap: int = 1080) -> DataFrame:
+    """``folder, url, files, seconds, bytes``: what each folder will hold, by playing time and bit rate."""
+    streams = best_stream_under_cap(formats, cap).join(formats.select("video_url", "list_pos", "bitrate"), ["video_url", "list_pos"])
+    size = F.expr("bitrate * length_s div 8")
+    files = (manifest.select("folder", "video_url").join(videos.select("video_url", F.col("length_s").cast("long").alias("length_s")), "video_url", "left")
+             .join(streams.select("video_url", "bitrate"), "video_url", "left")
+             .groupBy("folder").agg(F.count(F.lit(1)).alias("files"), F.sum("length_s").alias("seconds"), F.sum(size).alias("bytes")))
+    return sources.join(files, "folder", "left").select("folder", "url", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files", "seconds", "bytes")])
+
+
 def caption_targets(plan: DataFrame, videos: DataFrame, lang: str = "en") -> DataFrame:
     """Subtitle and description files for planned videos that offer captions in ``lang``."""
     offered = videos.where(F.array_contains(F.col("caption_langs"), lang)).select("video_url", "description")

@@ -4,12 +4,10 @@ playlists, playlist_entries, videos, video_formats)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pumpwatch.operators import videos as vid
 from pumpwatch.operators import worklist as wl
-from pumpwatch.plans.store import materialise
-from pumpwatch.session import scratch_path
+from pumpwatch.plans.worklist_run import WorkListRun
 from pumpwatch.sources.tables import read_table
 
 
@@ -18,10 +16,8 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def work_list_parse(spark, folder):
-    """Accepted entries; the rejected ones are written to their own table alongside."""
-    requests = _t(spark, folder, "url_requests")
-    wl.work_list_rejects(requests).write.mode("overwrite").parquet(scratch_path(spark, "work_list_rejects"))
-    return wl.work_list_parse(requests)
+    """Accepted entries; :func:`work_list_rejects` lists the others."""
+    return wl.work_list_parse(_t(spark, folder, "url_requests"))
 
 
 def work_list_rejects(spark, folder):
@@ -36,12 +32,14 @@ def registry_seen(spark, folder):
     return wl.registry_seen(_t(spark, folder, "url_requests"), _t(spark, folder, "seen_urls"))
 
 
-def url_registry_new(spark, folder):
-    return wl.url_registry_new(_t(spark, folder, "url_requests"), _t(spark, folder, "seen_urls"))
+def url_registry_new(spark, folder, root=None, run="1"):
+    """The URLs that a run adds to the registry kept under ``root``."""
+    return WorkListRun(spark, folder, root, run).new_lines().select("req_id", "url")
 
 
-def registry_after(spark, folder):
-    return wl.registry_after(_t(spark, folder, "url_requests"), _t(spark, folder, "seen_urls"))
+def registry_after(spark, folder, root=None, run="1"):
+    """The registry after a run: earlier lines as they were, then the new ones."""
+    return WorkListRun(spark, folder, root, run).registry()
 
 
 def playlist_expand(spark, folder):
@@ -81,13 +79,26 @@ def slugify(spark, folder):
     return vid.slugify(_t(spark, folder, "videos"))
 
 
-def plan_inputs(spark, folder):
-    return [_t(spark, folder, n) for n in
-            ("url_requests", "seen_urls", "playlists", "playlist_entries", "videos", "video_formats")]
+def download_plan(spark, folder, cap: int = 1080, root=None, run="1"):
+    """Do a whole run of the work list; returns the files planned for each request."""
+    job = WorkListRun(spark, folder, root, run, cap)
+    job.log()
+    return job.plan()
 
 
-def download_plan(spark, folder, cap: int = 1080):
-    return vid.download_plan(*plan_inputs(spark, folder), cap=cap)
+def worklist_run_log(spark, folder, root=None, run="1"):
+    """Do a whole run of the work list; returns what became of each request."""
+    return WorkListRun(spark, folder, root, run).log()
+
+
+def fetch_manifest(spark, folder, root=None, run="1"):
+    """The files that a run has still to fetch, each once."""
+    return WorkListRun(spark, folder, root, run).manifest()
+
+
+def download_folders(spark, folder, root=None, run="1"):
+    """Per download folder of a run: its source URL, files, playing time and expected size."""
+    return WorkListRun(spark, folder, root, run).folders()
 
 
 def caption_targets(spark, folder, lang: str = "en"):

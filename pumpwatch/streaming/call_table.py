@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from pumpwatch.functions.clock import file_date
 from pumpwatch.operators.clean import CLEAN_COLUMNS, convert_rows, resolve_repeats
-from pumpwatch.streaming.ledger import (PartitionedStore, bucket_of, partition_values, path_bytes, path_exists,
-                                       remove_own_folder)
+from pumpwatch.session import path_exists
+from pumpwatch.streaming.ledger import PartitionedStore, bucket_of, partition_values, path_bytes, remove_own_folder
 
 #: Schema of the typed call table.
 CALL_TABLE_SCHEMA = T.StructType([

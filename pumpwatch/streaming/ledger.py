@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pumpwatch.session import path_exists
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("batch_id", T.StringType(), False),
@@ -60,11 +62,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process made (never a folder given from outside)."""
     p, fs = _fs(spark, path)
