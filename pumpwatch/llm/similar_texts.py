@@ -315,7 +315,9 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typ
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     found = asked.groupBy("leaf", "share").cogroup(members.groupBy("leaf", "share")).applyInArrow(open_leaf, "a long, b long")
-    return _compared(materialise(spark, found, "leaf-pairs"), sets, part, whole)
+    found = materialise(spark, found, "leaf-pairs")
+    release_shuffles(spark)
+    return _compared(found, sets, part, whole)
 
 
 def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: int = 100,
