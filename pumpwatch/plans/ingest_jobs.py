@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpwatch.operators.clean import resolve_repeats
 from pumpwatch.session import scratch_path
-from pumpwatch.sources.tables import read_table, table_path
-from pumpwatch.streaming.call_table import CallTable, buckets_for
-from pumpwatch.streaming.caller_totals import CallerTotals
-from pumpwatch.streaming.ingest import call_row_stream, ingest_call_files, stream_into_call_table
+from pumpwatch.sources.tables import read_table
+from pumpwatch.streaming.call_table import CallTable
+from pumpwatch.streaming.caller_totals import call_changes, running_totals
+from pumpwatch.streaming.ingest import call_row_stream, ingest_call_files, stream_typed_calls, write_stream
 from pumpwatch.streaming.worklist_stream import WorkListTables, request_stream, stream_work_list
 
 
@@ -23,12 +24,11 @@ def landed_schema(spark: SparkSession, landing: str):
     return spark.read.option("recursiveFileLookup", "true").parquet(landing).schema
 
 
-def call_incremental_ingest(spark: SparkSession, folder: str, files_per_batch: int = 32,
+def call_incremental_ingest(spark: SparkSession, landing: str, files_per_batch: int = 32,
                             root: str | None = None) -> DataFrame:
-    """Typed call table built from ``call_records`` of ``folder``, a batch of files at a time."""
-    table = CallTable(spark, root or scratch_path(spark, "call_table"),
-                      buckets=buckets_for(spark, table_path(folder, "call_records")))
-    ingest_call_files(read_table(spark, folder, "call_records"), table, files_per_batch)
+    """Typed call table built from the call files under ``landing``, a batch of files at a time."""
+    table = CallTable(spark, root or scratch_path(spark, "call_table"))
+    ingest_call_files(spark, landing, landed_schema(spark, landing), table, files_per_batch)
     return table.read()
 
 
@@ -39,26 +39,18 @@ def call_stream_ingest(spark: SparkSession, landing: str, root: str | None = Non
     Reads what has landed (``availableNow``) and returns the table.
     """
     root = root or scratch_path(spark, "call_stream")
-    schema = landed_schema(spark, landing)
-    table = CallTable(spark, f"{root}/calls", buckets=buckets_for(spark, landing))
-    query = stream_into_call_table(call_row_stream(spark, landing, schema, files_per_trigger),
-                                   table, f"{root}/_stream")
-    query.awaitTermination()
-    return table.read()
+    rows = call_row_stream(spark, landing, landed_schema(spark, landing), files_per_trigger)
+    stream_typed_calls(rows, f"{root}/rows", f"{root}/_stream").awaitTermination()
+    return resolve_repeats(spark.read.parquet(f"{root}/rows"))
 
 
 def call_stream_caller_totals(spark: SparkSession, landing: str, root: str | None = None,
                               files_per_trigger: int = 32) -> DataFrame:
     """Running caller totals kept by a stream over the raw call files under ``landing``."""
     root = root or scratch_path(spark, "caller_totals_stream")
-    schema = landed_schema(spark, landing)
-    table = CallTable(spark, f"{root}/calls", buckets=buckets_for(spark, landing))
-    totals = CallerTotals(spark, f"{root}/callers")
-    query = stream_into_call_table(call_row_stream(spark, landing, schema, files_per_trigger),
-                                   table, f"{root}/_stream",
-                                   on_batch=lambda batch, batch_id: totals.apply(batch, batch_id, table))
-    query.awaitTermination()
-    return totals.read()
+    rows = call_row_stream(spark, landing, landed_schema(spark, landing), files_per_trigger)
+    write_stream(call_changes(rows), f"{root}/changes", f"{root}/_stream").awaitTermination()
+    return running_totals(spark.read.parquet(f"{root}/changes"))
 
 
 def worklist_tables(spark: SparkSession, folder: str, root: str) -> WorkListTables:

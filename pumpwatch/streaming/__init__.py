@@ -1 +1 @@
-"""Incremental and streaming jobs: batch-by-batch upserts with a commit ledger."""
+"""Incremental and streaming jobs: tables that grow batch by batch."""

@@ -1,160 +1,52 @@
-"""The typed call table kept current by upserts on call id.
+"""The typed call table, added to batch by batch and resolved when it is read.
 
-Every batch of raw call rows is typed and its repeats resolved exactly as in
-:func:`pumpwatch.operators.clean.call_clean`; then the batch is merged into
-the table with the same rule (copies of the latest file date win, merged
-column by column to the greatest non-null value). That rule is associative
-and commutative, so after any sequence of batches the table equals
-``call_clean`` over all rows seen, whatever the batch sizes or their order —
-late rows and files resent out of order included.
-
-The table is bucketed by a hash of ``call_id``. A batch rewrites only the
-buckets where one of its call ids already exists; its new call ids are added
-to their buckets without rewriting them. A bucket that has gathered
-``max_additions`` added folders is rewritten (compacted) the next time it is
-touched, so the file count stays bounded. Buckets are split as the table grows.
+A batch is typed row by row and written without a shuffle. Reading keeps one row
+per call id by the rule of :func:`pumpwatch.operators.clean.resolve_repeats`:
+copies of the latest file date win, merged column by column to the greatest
+value. That rule depends neither on order nor on how often a row was written, so
+the table equals ``call_clean`` over all rows seen, late and resent ones included.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pumpwatch.functions.clock import file_date
-from pumpwatch.operators.clean import CLEAN_COLUMNS, convert_rows, resolve_repeats
-from pumpwatch.session import path_exists
-from pumpwatch.streaming.ledger import PartitionedStore, bucket_of, partition_values, path_bytes, remove_own_folder
-
-#: Schema of the typed call table.
-CALL_TABLE_SCHEMA = T.StructType([
-    T.StructField("call_id", T.LongType()),
-    T.StructField("op_ani", T.LongType()),
-    T.StructField("called_number", T.LongType()),
-    T.StructField("op_name", T.StringType()),
-    T.StructField("tp_name", T.StringType()),
-    T.StructField("setup_time", T.TimestampNTZType()),
-    T.StructField("start_time", T.TimestampType()),
-    T.StructField("end_time", T.TimestampType()),
-    T.StructField("start_date", T.DateType()),
-    T.StructField("end_date", T.DateType()),
-    *[T.StructField(c, T.DoubleType()) for c in ("duration", "op_price", "tp_price", "cost_in", "cost_out")],
-    T.StructField("src_file", T.StringType()),
-])
-
-#: Staged batch: table rows plus their bucket (the folder key).
-_STAGED_SCHEMA = T.StructType(CALL_TABLE_SCHEMA.fields + [T.StructField("_b", T.StringType())])
-
-#: Stored bytes from which a bucket is split.
-BUCKET_BYTES = 256 << 20
-
-#: Ledger name of a split, followed by the new bucket count.
-_SPLIT = "split-"
-
-_MERGE_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("start_date", "end_date")]
-
-
-def _as_merge_input(typed: DataFrame) -> DataFrame:
-    """Typed rows in the shape :func:`resolve_repeats` takes (with ``file_date``)."""
-    return typed.select(*_MERGE_COLUMNS, file_date("src_file").alias("file_date"))
 
+from pumpwatch.operators.clean import convert_rows, file_arrival_audit, resolve_repeats
+from pumpwatch.streaming.batches import BatchTable
 
-def same_calls(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``rows`` whose ``call_id`` is among ``keys`` (a NULL id matches a NULL id)."""
-    k = keys.select(F.col("call_id").alias("_k")).distinct()
-    return rows.join(k, rows["call_id"].eqNullSafe(k["_k"]), "left_semi")
+#: Columns of a typed row before repeats are resolved.
+TYPED_ROW = ("call_id long, op_ani long, called_number long, op_name string, tp_name string, setup_time timestamp_ntz, "
+             "start_time timestamp, end_time timestamp, duration double, op_price double, tp_price double, "
+             "cost_in double, cost_out double, src_file string, file_date date")
 
-
-def buckets_for(spark: SparkSession, source: str, bucket_bytes: int = BUCKET_BYTES, lowest: int = 4) -> int:
-    """Bucket count for a table built from the files under ``source``: about
-    ``bucket_bytes`` of input per bucket, and at least ``lowest`` buckets."""
-    return max(lowest, -(-path_bytes(spark, source) // bucket_bytes))
+AUDIT_ROW = "src_file string, file_date date, rows long, calls long, late_calls long, resent_calls long"
 
 
 class CallTable:
-    """Typed call table under ``root``, bucketed by call id.
-
-    ``buckets`` is the count of a new table. When a bucket outgrows
-    ``bucket_bytes``, the next batch first splits them all, so that no task
-    ever writes much more than that. A table opened again goes on with its own
-    count whatever ``buckets`` says.
-    """
+    """Typed calls under ``root``, with the files they came from and an arrival report per run."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, max_additions: int = 8,
-                 bucket_bytes: int = BUCKET_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.max_additions = max_additions
-        self.bucket_bytes = bucket_bytes
-        self.store = PartitionedStore(spark, f"{self.root}/table", CALL_TABLE_SCHEMA)
-        self.buckets = self._layout(buckets)
-
-    def _layout(self, buckets: int) -> int:
-        splits = [int(b.removeprefix(_SPLIT)) for b in self.store.committed_batches() if b.startswith(_SPLIT)]
-        if splits:
-            return max(splits)
-        path = f"{self.root}/_layout"
-        if path_exists(self.spark, path):
-            return int(self.spark.read.parquet(path).first()["buckets"])
-        self.spark.createDataFrame([(int(buckets),)], "buckets int").coalesce(1).write.parquet(path)
-        return int(buckets)
-
-    def _split_full_buckets(self) -> None:
-        """Double the bucket count until a bucket holds at most ``bucket_bytes``.
-
-        Call ids are unique and spread by hash, so the first bucket stands for
-        all. Every row is rewritten, once per doubling of the table. The ledger
-        takes the new count together with the new folders, so a stop halfway
-        leaves the table as it was.
-        """
-        size = sum(path_bytes(self.spark, path) for path in self.store.current_parts().get("0", []))
-        buckets = self.buckets
-        while size > self.bucket_bytes:
-            buckets, size = 2 * buckets, size / 2
-        if buckets > self.buckets:
-            self.store.commit(f"{_SPLIT}{buckets}", bucket_of("call_id", buckets), rewrite=self.store.read(),
-                              rewrite_parts=map(str, range(buckets)))
-            self.buckets = buckets
-
-    def part(self):
-        return bucket_of("call_id", self.buckets)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        return self.store.read(as_of=as_of).select(*CLEAN_COLUMNS)
-
-    def upsert(self, batch_id: str, raw_batch: DataFrame, files: list[str] | None = None) -> bool:
-        """Merge one batch of raw call rows; False when the batch was committed before."""
-        if batch_id in self.store.committed_batches():
-            return False
-        self._split_full_buckets()
-        staged_path = f"{self.root}/staging/{uuid.uuid4().hex}"
-        (resolve_repeats(convert_rows(raw_batch))
-         .withColumn("_b", self.part())
-         .repartition("_b").write.partitionBy("_b").parquet(staged_path))
-        try:
-            staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(staged_path)
-            touched = {v["_b"] for v in partition_values(self.spark, staged_path, ["_b"])}
-            if not touched:
-                self.store.mark(batch_id, files)
-                return True
-            layout = self.store.current_parts()
-            existing = self.store.read(parts=touched)
-            hit = {str(r["_b"]) for r in
-                   same_calls(existing.select("call_id"), staged.select("call_id"))
-                   .select(self.part().alias("_b")).distinct().collect()}
-            crowded = {p for p in touched if len(layout.get(p, [])) > self.max_additions}
-            rewrite_parts = hit | crowded
-            rewrite = None
-            if rewrite_parts:
-                chosen = sorted(rewrite_parts)
-                merged_input = (_as_merge_input(self.store.read(parts=chosen))
-                                .unionByName(_as_merge_input(staged.where(F.col("_b").isin(chosen)))))
-                rewrite = resolve_repeats(merged_input)
-            additions = staged.where(~F.col("_b").isin(sorted(rewrite_parts))).drop("_b")
-            self.store.commit(batch_id, self.part(), rewrite=rewrite, rewrite_parts=rewrite_parts,
-                              additions=additions, files=files)
-            return True
-        finally:
-            remove_own_folder(self.spark, staged_path)
+        self.rows = BatchTable(spark, f"{root}/rows", TYPED_ROW)
+        self.files = BatchTable(spark, f"{root}/files", "file string")
+        self.arrivals = BatchTable(spark, f"{root}/arrivals", AUDIT_ROW)
+
+    def taken_files(self) -> set[str]:
+        """Names of the files in the table."""
+        return {row["file"] for row in self.files.read().collect()}
+
+    def add_files(self, files: list[str], raw: DataFrame) -> None:
+        """Add the raw rows of ``files``, then record the files."""
+        batch = hashlib.sha1("\n".join(files).encode()).hexdigest()
+        self.rows.add(batch, convert_rows(raw))
+        self.files.add(batch, self.spark.createDataFrame([(name,) for name in files], "file string").coalesce(1))
+
+    def keep_arrivals(self, files: int, raw: DataFrame) -> None:
+        """Keep the arrival report over the ``files`` files taken so far, whose rows are ``raw``."""
+        self.arrivals.add(f"{files:012d}", file_arrival_audit(raw))
+
+    def read(self) -> DataFrame:
+        """One row per call id."""
+        return resolve_repeats(self.rows.read())

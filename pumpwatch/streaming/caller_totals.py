@@ -1,40 +1,25 @@
-"""Running per-caller totals kept in step with the typed call table.
-
-For each batch the call table took, the versions of the batch's call ids
-before and after it are read back from the call table's history (its ledger
-keeps both). Their difference is a signed contribution per caller: the
-after-versions count +1, the replaced before-versions -1, so a repeat of a
-call id replaces its earlier contribution instead of adding to it. Counts and
-sums are updated by adding the difference; the latest start is a maximum,
-which a retraction can lower, so only for callers whose current maximum was
-retracted and not matched again is it recomputed from the call table.
-
-The totals table is bucketed by caller; a batch rewrites the buckets of the
-callers it touches. Both tables record the batch id, and the totals of a
-batch are derived from the call table's recorded history, so a restart
-between the two commits, or a replayed batch, counts nothing twice.
+"""Running totals per caller over a stream of call rows.
+
+Spark's state store keeps the current copy of each call. When a batch changes it,
+the old copy is written with sign -1 and the new one with +1. Totals add these
+changes up, so a repeat replaces what an earlier copy counted, and the latest
+start falls back when its call is withdrawn. A batch costs what it changes.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pumpwatch.streaming.call_table import CallTable, same_calls
-from pumpwatch.streaming.ledger import PartitionedStore, bucket_of, remove_own_folder
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("op_ani", T.LongType()),
-    T.StructField("answered", T.LongType()),
-    T.StructField("zero", T.LongType()),
-    T.StructField("dur_sum", T.DoubleType()),
-    T.StructField("last_start", T.TimestampType()),
-])
+from pumpwatch.operators.clean import convert_rows
 
-TOTALS_COLUMNS = [f.name for f in TOTALS_SCHEMA.fields]
+#: A call as its state: day of its file, caller, duration and start (microseconds); missing values are NO_VALUE.
+COPY = "file_day long, op_ani long, duration double, start long"
+CHANGE = "op_ani long, duration double, start long, sign long"
+NO_VALUE = -(1 << 62)
 
 
 def counted(calls: DataFrame) -> DataFrame:
@@ -43,7 +28,7 @@ def counted(calls: DataFrame) -> DataFrame:
 
 
 def caller_totals(calls: DataFrame) -> DataFrame:
-    """Totals over a whole typed call table (what the running table must equal)."""
+    """Totals over a whole typed call table (what the running totals must equal)."""
     return counted(calls).groupBy("op_ani").agg(
         F.count_if(F.col("duration") > 0).alias("answered"),
         F.count_if(F.col("duration") == 0).alias("zero"),
@@ -51,73 +36,36 @@ def caller_totals(calls: DataFrame) -> DataFrame:
         F.max("start_time").alias("last_start"))
 
 
-class CallerTotals:
-    """Per-caller totals under ``root``, bucketed by caller."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.spark = spark
-        self.buckets = buckets
-        self.store = PartitionedStore(spark, f"{root.rstrip('/')}/totals", TOTALS_SCHEMA)
-
-    def part(self):
-        return bucket_of("op_ani", self.buckets)
-
-    def read(self) -> DataFrame:
-        return self.store.read().select(*TOTALS_COLUMNS)
-
-    def apply(self, batch: DataFrame, batch_id: str, calls: CallTable) -> bool:
-        """Fold the call table's change by ``batch_id`` into the totals."""
-        if batch_id in self.store.committed_batches():
-            return False
-        seq = calls.store.batch_seq(batch_id)
-        if seq is None:
-            raise ValueError(f"batch {batch_id} is not in the call table")
-        keys = batch.select("call_id").distinct()
-        call_parts = {str(r["_b"]) for r in keys.select(calls.part().alias("_b")).distinct().collect()}
-        cols = ["call_id", "op_ani", "duration", "start_time"]
-        before = same_calls(calls.store.read(parts=call_parts, as_of=seq - 1).select(*cols), keys)
-        after = same_calls(calls.store.read(parts=call_parts, as_of=seq).select(*cols), keys)
-        before, after = before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))
-        sign, dur = F.col("sign"), F.col("duration")
-        delta = counted(before.unionByName(after)).groupBy("op_ani").agg(
-            F.sum(F.when(dur > 0, sign).otherwise(0)).alias("d_answered"),
-            F.sum(F.when(dur == 0, sign).otherwise(0)).alias("d_zero"),
-            F.sum(F.when(dur > 0, sign * dur).otherwise(0.0)).alias("d_dur"),
-            F.max(F.when(sign > 0, F.col("start_time"))).alias("add_max"),
-            F.max(F.when(sign < 0, F.col("start_time"))).alias("drop_max"))
-        staging = f"{calls.root}/totals-staging/{uuid.uuid4().hex}"
-        try:
-            delta.write.parquet(f"{staging}/delta")
-            delta = self.spark.read.parquet(f"{staging}/delta")
-            parts = {str(r["_b"]) for r in delta.select(self.part().alias("_b")).distinct().collect()}
-            if not parts:
-                self.store.mark(batch_id)
-                return True
-            old = self.store.read(parts=parts)
-            joined = old.join(delta, "op_ani", "full_outer")
-            answered = F.coalesce("answered", F.lit(0)) + F.coalesce("d_answered", F.lit(0))
-            zero = F.coalesce("zero", F.lit(0)) + F.coalesce("d_zero", F.lit(0))
-            lost_max = (F.col("drop_max").isNotNull() & F.col("last_start").isNotNull()
-                        & (F.col("drop_max") >= F.col("last_start"))
-                        & (F.col("add_max").isNull() | (F.col("add_max") < F.col("last_start"))))
-            merged = joined.select(
-                "op_ani", answered.cast("bigint").alias("answered"), zero.cast("bigint").alias("zero"),
-                F.when(answered == 0, F.lit(0.0))
-                 .otherwise(F.coalesce("dur_sum", F.lit(0.0)) + F.coalesce("d_dur", F.lit(0.0))).alias("dur_sum"),
-                F.greatest("last_start", "add_max").alias("last_start"),
-                lost_max.alias("_recompute"),
-            ).where((F.col("answered") + F.col("zero")) > 0)
-            merged.write.parquet(f"{staging}/merged")
-            merged = self.spark.read.parquet(f"{staging}/merged")
-            recompute = merged.where("_recompute").select("op_ani")
-            if recompute.limit(1).count():
-                latest = (counted(calls.store.read(as_of=seq)).join(recompute, "op_ani", "left_semi")
-                          .groupBy("op_ani").agg(F.max("start_time").alias("_latest")))
-                merged = (merged.join(latest, "op_ani", "left")
-                          .withColumn("last_start", F.when(F.col("_recompute"), F.col("_latest"))
-                                      .otherwise(F.col("last_start"))))
-            result = merged.select(*TOTALS_COLUMNS)
-            self.store.commit(batch_id, self.part(), rewrite=result, rewrite_parts=parts)
-            return True
-        finally:
-            remove_own_folder(self.spark, staging)
+def replace_copy(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge new copies of one call into its state; yield the copy withdrawn and the copy that replaces it."""
+    old = current = state.get if state.exists else None
+    for rows in frames:
+        latest = rows[rows["file_day"] == rows["file_day"].max()]
+        copy = (int(latest["file_day"].iat[0]), int(latest["op_ani"].max()), float(latest["duration"].max()), int(latest["start"].max()))
+        if current is None or copy[0] > current[0]:
+            current = copy
+        elif copy[0] == current[0]:
+            current = tuple(map(max, current, copy))
+    state.update(current)
+    changes = [(*copy[1:], sign) for copy, sign in ((old, -1), (current, 1)) if copy and copy[1] > 0 and copy[2] >= 0]
+    if changes and old != current:
+        yield pd.DataFrame(changes, columns=["op_ani", "duration", "start", "sign"])
+
+
+def call_changes(rows: DataFrame) -> DataFrame:
+    """Signed changes of counted calls, from a stream of raw call rows."""
+    value = lambda c: F.coalesce(c, F.lit(NO_VALUE)).cast("long")
+    copies = convert_rows(rows).select(
+        "call_id", value(F.unix_date("file_date")).alias("file_day"), value(F.col("op_ani")).alias("op_ani"), "duration",
+        value(F.unix_micros("start_time")).alias("start"))
+    return copies.groupBy("call_id").applyInPandasWithState(replace_copy, CHANGE, COPY, "append", "NoTimeout")
+
+
+def running_totals(changes: DataFrame) -> DataFrame:
+    """Totals per caller from the changes written so far."""
+    left = changes.groupBy("op_ani", "duration", "start").agg(F.sum("sign").alias("calls")).where("calls > 0")
+    return left.groupBy("op_ani").agg(
+        F.sum(F.when(F.col("duration") > 0, F.col("calls")).otherwise(0)).alias("answered"),
+        F.sum(F.when(F.col("duration") == 0, F.col("calls")).otherwise(0)).alias("zero"),
+        F.sum(F.col("calls") * F.col("duration")).alias("dur_sum"),
+        F.timestamp_micros(F.max(F.when(F.col("start") != NO_VALUE, F.col("start")))).alias("last_start"))

@@ -1,61 +1,57 @@
-"""Call files into the typed call table: file batches and an unbounded stream.
-
-Both jobs upsert on ``call_id`` through :class:`~pumpwatch.streaming.call_table.CallTable`
-and are exactly once: file batches are recorded with the files they carry, so
-a restart resumes after the last committed file and a rerun of a committed
-file changes nothing; stream batches are recorded by their micro-batch id
-under the stream's checkpoint, so a replayed batch is skipped.
-"""
+"""Call files into the typed call table: in batches of files, or as an unbounded stream."""
 
 from __future__ import annotations
 
-import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pumpwatch.functions.clock import file_date
+from pumpwatch.operators.clean import convert_rows
 from pumpwatch.streaming.call_table import CallTable
 
 
-def pending_files(raw: DataFrame, table: CallTable) -> list[str]:
-    """Source files of ``raw`` not yet committed, in order of file date then name.
+def arrived_files(spark: SparkSession, landing: str) -> dict[str, str]:
+    """Name -> path of the call files (or folders of one file's parts) under ``landing``, by date in the name, then name."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    paths = {status.getPath().getName(): status.getPath().toString() for status in listed}
 
-    One row per file reaches the driver (a listing, not the data).
-    """
-    done = table.store.committed_files()
-    listing = (raw.select("src_file").distinct()
-               .select("src_file", file_date("src_file").alias("d")).collect())
-    rows = [(r["d"], r["src_file"]) for r in listing if r["src_file"] not in done]
-    rows.sort(key=lambda t: (t[0] is None, t[0] or 0, t[1]))
-    return [name for _, name in rows]
+    def order(name: str):
+        date = re.search(r"(\d{8})\D*$", name)
+        return date is None, date and date[1], name
+
+    return {name: paths[name] for name in sorted((n for n in paths if n[0] not in "._"), key=order)}
+
+
+def read_landed(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Raw call rows of the given files only."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
-def ingest_call_files(raw: DataFrame, table: CallTable, files_per_batch: int = 1,
-                      max_batches: int | None = None) -> int:
-    """Upsert the pending files of ``raw`` batch by batch; returns the batches committed.
+def ingest_call_files(spark: SparkSession, landing: str, schema: T.StructType, table: CallTable,
+                      files_per_batch: int = 1, max_batches: int | None = None) -> int:
+    """Add the files under ``landing`` that ``table`` lacks, batch by batch; returns the number of batches.
 
-    ``max_batches`` stops early (as a stopped job would); calling again resumes.
+    ``max_batches`` stops early; calling again goes on after the last recorded
+    file. Each batch reads its own files only. The arrival report, which
+    compares all files taken so far, is kept once per run.
     """
-    files = pending_files(raw, table)
-    done = 0
-    for i in range(0, len(files), files_per_batch):
-        if max_batches is not None and done >= max_batches:
-            break
-        chunk = files[i:i + files_per_batch]
-        batch_id = "files-" + hashlib.sha1("\n".join(chunk).encode()).hexdigest()
-        if table.upsert(batch_id, raw.where(F.col("src_file").isin(chunk)), files=chunk):
-            done += 1
-    return done
-
-
-def call_row_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                    files_per_trigger: int = 1) -> DataFrame:
+    files, taken = arrived_files(spark, landing), table.taken_files()
+    pending = [name for name in files if name not in taken]
+    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)][:max_batches]
+    for names in batches:
+        table.add_files(names, read_landed(spark, [files[name] for name in names], schema))
+    present = [files[name] for name in files if name in taken.union(*batches)]
+    if present:
+        table.keep_arrivals(len(present), read_landed(spark, present, schema))
+    return len(batches)
+
+
+def call_row_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """Raw call rows of the Parquet files landing under ``landing``, as a stream.
 
-    No watermark is set: late rows are never dropped, since the upsert rule
-    does not depend on arrival order.
+    No watermark is set: late rows are never dropped.
     """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_trigger)
@@ -63,23 +59,16 @@ def call_row_stream(spark: SparkSession, landing: str, schema: T.StructType,
             .parquet(landing))
 
 
-def stream_into_call_table(rows: DataFrame, table: CallTable, checkpoint: str,
-                           on_batch=None, available_now: bool = True):
-    """Start the stream that upserts every micro-batch into ``table``.
+def write_stream(rows: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    """Start a stream that appends ``rows`` to the Parquet table ``folder``, each once.
 
-    Batches are recorded under their micro-batch id, as Spark's file sink
-    does: the table belongs to this checkpoint, and a new checkpoint needs a
-    new table.
-
-    ``on_batch(batch, batch_id)`` runs after the call table took the batch
-    (or found it committed before), for tables kept in step with it. With ``available_now`` the
-    stream reads what has landed and stops; otherwise it runs until stopped.
+    With ``available_now`` it takes what has landed and stops; otherwise it runs until stopped.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(f"stream-{batch_id}", batch)
-        if on_batch is not None:
-            on_batch(batch, f"stream-{batch_id}")
-
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def stream_typed_calls(rows: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that types raw call rows and appends them to ``folder``; readers resolve repeats."""
+    return write_stream(convert_rows(rows), folder, checkpoint, available_now)

@@ -9,11 +9,10 @@ of the batch are appended to the plan table. Because an earlier request is
 either appended or contained in a line already, this gives the same seen
 flags, registry and plan as one run over all requests.
 
-Both tables only ever grow by appended folders. Each batch is recorded in
-both ledgers under its batch number, and the plan of a batch reads the
-registry as it was before that batch from the registry's ledger, so a
-restart between the two commits, or a replayed stream batch, appends no URL
-and no plan row twice.
+Both tables grow by one folder per batch, whose names sort in order of arrival.
+A batch reads the registry without its own folder and later ones, so a restart
+between the two tables, or a replayed stream batch, appends no URL and no plan
+row twice.
 """
 
 from __future__ import annotations
@@ -25,25 +24,12 @@ from pyspark.sql import types as T
 from pumpwatch.functions.numbering import consecutive_numbers
 from pumpwatch.operators import videos as vid
 from pumpwatch.operators import worklist as wl
-from pumpwatch.streaming.ledger import PartitionedStore
-
-APPENDED_SCHEMA = T.StructType([
-    T.StructField("line_no", T.LongType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("added_at", T.TimestampNTZType()),
-    T.StructField("req_id", T.LongType()),
-])
-
-PLAN_SCHEMA = T.StructType([
-    T.StructField("req_id", T.LongType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("video_url", T.StringType()),
-    T.StructField("folder", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("itag", T.IntegerType()),
-    T.StructField("height", T.IntegerType()),
-    T.StructField("stream_url", T.StringType()),
-])
+from pumpwatch.streaming.batches import BatchTable
+
+APPENDED_ROW = "line_no long, url string, added_at timestamp_ntz, req_id long"
+
+PLAN_ROW = ("req_id long, position int, video_url string, folder string, file_name string, itag int, height int, "
+            "stream_url string")
 
 
 class WorkListTables:
@@ -56,12 +42,12 @@ class WorkListTables:
         self.seen_urls = seen_urls.select("line_no", "url", "added_at")
         self.catalogue = (playlists, entries, videos, formats)
         self.cap = cap
-        self.appended = PartitionedStore(spark, f"{root}/registry_added", APPENDED_SCHEMA)
-        self.plan_store = PartitionedStore(spark, f"{root}/plan", PLAN_SCHEMA)
+        self.appended = BatchTable(spark, f"{root}/registry_added", APPENDED_ROW)
+        self.planned = BatchTable(spark, f"{root}/plan", PLAN_ROW)
 
-    def registry(self, as_of: int | None = None) -> DataFrame:
-        """Registry lines (``line_no, url, added_at``): stored ones, then appended ones."""
-        added = self.appended.read(as_of=as_of).select("line_no", "url", "added_at")
+    def registry(self, before: str | None = None) -> DataFrame:
+        """Registry lines (``line_no, url, added_at``): stored ones, then appended ones (by batches before ``before`` only)."""
+        added = self.appended.read(before).select("line_no", "url", "added_at")
         return self.seen_urls.unionByName(added)
 
     def new_urls(self) -> DataFrame:
@@ -69,7 +55,7 @@ class WorkListTables:
         return self.appended.read().select("req_id", "url")
 
     def plan(self) -> DataFrame:
-        return self.plan_store.read()
+        return self.planned.read()
 
     def apply(self, requests: DataFrame, batch: int, arrival: int = 0) -> None:
         """Apply the rows of ``requests`` with batch number ``batch``, once for each ``arrival``.
@@ -77,20 +63,16 @@ class WorkListTables:
         A request batch may arrive in several files, so the number of the
         arrival is part of what is recorded as done.
         """
-        batch_id = f"requests-{arrival}-{batch}"
+        name = f"{arrival:012d}-{batch:012d}"
         rows = requests.where(F.col("batch") == batch)
-        if batch_id not in self.appended.committed_batches():
-            before = self.registry()
+        before = self.registry(name)
+        if name not in self.appended.folders():
             new = wl.url_registry_new(rows, before).join(rows.select("req_id", "requested_at"), "req_id")
             last = before.agg(F.max("line_no")).first()[0] or 0
             numbered = consecutive_numbers(new, ["req_id"], "line_no", start=int(last) + 1)
-            self.appended.commit(batch_id, F.lit(batch_id), additions=numbered.select(
-                "line_no", "url", F.col("requested_at").alias("added_at"), "req_id"))
-        if batch_id not in self.plan_store.committed_batches():
-            before = self.registry(as_of=self.appended.batch_seq(batch_id) - 1)
-            playlists, entries, videos, formats = self.catalogue
-            plan = vid.download_plan(rows, before, playlists, entries, videos, formats, cap=self.cap)
-            self.plan_store.commit(batch_id, F.lit(batch_id), additions=plan)
+            self.appended.add(name, numbered.select("line_no", "url", F.col("requested_at").alias("added_at"), "req_id"))
+        if name not in self.planned.folders():
+            self.planned.add(name, vid.download_plan(rows, before, *self.catalogue, cap=self.cap))
 
     def apply_all(self, requests: DataFrame, arrival: int = 0) -> None:
         """Apply every batch of ``requests`` in batch order (batch numbers reach the driver)."""

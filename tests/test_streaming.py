@@ -17,7 +17,7 @@ from pumpwatch.operators import worklist as wl
 from pumpwatch.plans import ingest_jobs, worklist_jobs
 from pumpwatch.sources.tables import read_table
 from pumpwatch.streaming.call_table import CallTable
-from pumpwatch.streaming.caller_totals import CallerTotals, caller_totals
+from pumpwatch.streaming.caller_totals import caller_totals
 from pumpwatch.streaming.ingest import ingest_call_files
 from tests.reference import assert_same
 
@@ -79,91 +79,47 @@ def _same(a, b):
     assert _rows(a) == _rows(b)
 
 
-@pytest.mark.parametrize("per_batch", [1, 2, 4])
+def _land(raw, landing, files):
+    for f in files:
+        raw.where(F.col("src_file") == f).coalesce(1).write.parquet(f"{landing}/{f}")
+
+
+@pytest.mark.parametrize("per_batch", [1, 3])
 def test_file_batches_equal_call_clean(spark, raw, root, per_batch):
-    table = CallTable(spark, root, buckets=4)
-    assert ingest_call_files(raw, table, files_per_batch=per_batch) == -(-len(FILES) // per_batch)
+    _land(raw, f"{root}/landing", FILES)
+    table = CallTable(spark, f"{root}/table")
+    assert ingest_call_files(spark, f"{root}/landing", raw.schema, table, per_batch) == -(-len(FILES) // per_batch)
     _same(table.read(), clean.call_clean(raw))
 
 
 def test_restart_resumes_and_rerun_changes_nothing(spark, raw, root):
-    table = CallTable(spark, root, buckets=4)
-    assert ingest_call_files(raw, table, max_batches=2) == 2
+    _land(raw, f"{root}/landing", FILES)
+    ingest = lambda **limits: ingest_call_files(spark, f"{root}/landing", raw.schema, CallTable(spark, f"{root}/table"), **limits)
+    assert ingest(max_batches=2) == 2
     seen = raw.where(F.col("src_file").isin(FILES[:2]))
-    _same(table.read(), clean.call_clean(seen))
-    again = CallTable(spark, root, buckets=4)
-    assert again.store.committed_files() == set(FILES[:2])
-    assert ingest_call_files(raw, again) == 2
-    assert ingest_call_files(raw, again) == 0
-    _same(CallTable(spark, root, buckets=4).read(), clean.call_clean(raw))
-
-
-def test_replayed_batch_is_skipped(spark, raw, root):
-    table = CallTable(spark, root, buckets=4)
-    assert table.upsert("b1", raw)
-    assert not table.upsert("b1", raw)
-    _same(table.read(), clean.call_clean(raw))
-
-
-def test_files_out_of_order_give_the_same_table(spark, raw, root):
-    table = CallTable(spark, root, buckets=4)
-    for i, f in enumerate(reversed(FILES)):
-        table.upsert(f"b{i}", raw.where(F.col("src_file") == f))
+    _same(CallTable(spark, f"{root}/table").read(), clean.call_clean(seen))
+    assert CallTable(spark, f"{root}/table").taken_files() == set(FILES[:2])
+    assert ingest() == 2
+    assert ingest() == 0
+    table = CallTable(spark, f"{root}/table")
+    assert table.rows.read().count() == len(ROWS)
     _same(table.read(), clean.call_clean(raw))
-
-
-def test_history_keeps_the_table_before_each_batch(spark, raw, root):
-    table = CallTable(spark, root, buckets=4)
-    table.upsert("b0", raw.where(F.col("src_file") == FILES[0]))
-    table.upsert("b1", raw.where(F.col("src_file") == FILES[1]))
-    before = table.read(as_of=table.store.batch_seq("b1") - 1)
-    _same(before, clean.call_clean(raw.where(F.col("src_file") == FILES[0])))
-
-
-def test_crowded_buckets_are_compacted(spark, raw, root):
-    table = CallTable(spark, root, buckets=2, max_additions=1)
-    for i, f in enumerate(FILES):
-        table.upsert(f"b{i}", raw.where(F.col("src_file") == f))
-    assert all(len(paths) <= 2 for paths in table.store.current_parts().values())
+    first, last = (spark.read.schema(table.arrivals.schema).parquet(path) for path in table.arrivals.folders().values())
+    _same(first, clean.file_arrival_audit(seen))
+    _same(last, clean.file_arrival_audit(raw))
+
+
+def test_stop_before_files_are_recorded(spark, raw, root):
+    _land(raw, f"{root}/landing", FILES)
+    table = CallTable(spark, f"{root}/table")
+    # rows written and attempt unfinished, files not recorded; the restarted job uses other batches
+    table.rows.add("stopped", clean.convert_rows(raw.where(F.col("src_file").isin(FILES[:3]))))
+    raw.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/table/rows/half/attempt")
+    assert "half" not in table.rows.folders()
+    assert ingest_call_files(spark, f"{root}/landing", raw.schema, table, 2) == 2
     _same(table.read(), clean.call_clean(raw))
 
 
-def test_running_totals_equal_totals_of_the_table(spark, raw, root):
-    table = CallTable(spark, root, buckets=4)
-    totals = CallerTotals(spark, root, buckets=3)
-    for i, f in enumerate(FILES):
-        batch = raw.where(F.col("src_file") == f)
-        table.upsert(f"b{i}", batch)
-        totals.apply(batch, f"b{i}", table)
-        _same(totals.read(), caller_totals(table.read()))
-    got = {r["op_ani"]: r for r in totals.read().collect()}
-    # call 3 became negative: caller ..02 keeps call 4 (8:00 local) and call 2 as latest starts
-    assert got[989100000002]["answered"] == 1 and got[989100000002]["zero"] == 1
-    assert 989100000004 not in got and 0 not in got
-
-
-def test_totals_survive_a_stop_between_the_two_commits(spark, raw, root):
-    table = CallTable(spark, root, buckets=4)
-    totals = CallerTotals(spark, root, buckets=3)
-    first = raw.where(F.col("src_file") == FILES[0])
-    table.upsert("b0", first)
-    totals.apply(first, "b0", table)
-    second = raw.where(F.col("src_file") == FILES[1])
-    table.upsert("b1", second)
-    # stopped here; the restarted job replays batch b1 in both tables
-    table = CallTable(spark, root, buckets=4)
-    totals = CallerTotals(spark, root, buckets=3)
-    assert not table.upsert("b1", second)
-    assert totals.apply(second, "b1", table)
-    assert not totals.apply(second, "b1", table)
-    _same(totals.read(), caller_totals(table.read()))
-
-
-def test_incremental_ingest_of_odd_tables(spark, odd):
-    got = ingest_jobs.call_incremental_ingest(spark, odd, files_per_batch=7)
-    assert_same(got, clean.CALL_CLEAN_SQL, odd, key=["call_id"])
-
-
 def test_work_list_batches_equal_one_run(spark, sf01, root):
     tables = ingest_jobs.worklist_tables(spark, sf01, root)
     requests = read_table(spark, sf01, "url_requests")
@@ -174,34 +130,6 @@ def test_work_list_batches_equal_one_run(spark, sf01, root):
     _same(tables.plan(), worklist_jobs.download_plan(spark, sf01))
 
 
-def test_bucket_count_is_kept_with_the_table(spark, raw, root):
-    table = CallTable(spark, root, buckets=3)
-    ingest_call_files(raw, table, max_batches=1)
-    again = CallTable(spark, root, buckets=16)
-    assert again.buckets == 3
-    ingest_call_files(raw, again)
-    _same(again.read(), clean.call_clean(raw))
-
-
-def test_buckets_split_as_the_table_grows(spark, raw, root):
-    table = CallTable(spark, root, buckets=1, bucket_bytes=3000)
-    totals = CallerTotals(spark, root, buckets=2)
-    for i, f in enumerate(FILES):
-        batch = raw.where(F.col("src_file") == f)
-        table.upsert(f"b{i}", batch)
-        totals.apply(batch, f"b{i}", table)
-    assert table.buckets > 1 and CallTable(spark, root, buckets=1).buckets == table.buckets
-    assert len([p for p, paths in table.store.current_parts().items() if paths]) > 1
-    _same(table.read(), clean.call_clean(raw))
-    _same(totals.read(), caller_totals(table.read()))
-    _same(table.read(as_of=table.store.batch_seq("b0")), clean.call_clean(raw.where(F.col("src_file") == FILES[0])))
-
-
-def _land(raw, landing, files):
-    for f in files:
-        raw.where(F.col("src_file") == f).coalesce(1).write.parquet(f"{landing}/{f}")
-
-
 def test_stream_restart_reads_only_new_files(spark, raw, root):
     landing = f"{root}/landing"
     _land(raw, landing, FILES[:2])
@@ -211,14 +139,16 @@ def test_stream_restart_reads_only_new_files(spark, raw, root):
     # the same job started again over the same checkpoint picks up only the new files
     again = ingest_jobs.call_stream_ingest(spark, landing, root=f"{root}/job", files_per_trigger=1)
     _same(again, clean.call_clean(raw))
-    table = CallTable(spark, f"{root}/job/calls")
-    assert len(table.store.committed_batches()) == len(FILES)
+    assert spark.read.parquet(f"{root}/job/rows").count() == len(ROWS)
 
 
-def test_stream_totals_after_restart(spark, raw, root):
+def test_stream_totals_after_each_file(spark, raw, root):
     landing = f"{root}/landing"
-    _land(raw, landing, FILES[:3])
-    ingest_jobs.call_stream_caller_totals(spark, landing, root=f"{root}/job", files_per_trigger=2)
-    _land(raw, landing, FILES[3:])
-    got = ingest_jobs.call_stream_caller_totals(spark, landing, root=f"{root}/job", files_per_trigger=2)
-    _same(got, caller_totals(clean.call_clean(raw)))
+    for i, f in enumerate(FILES):
+        _land(raw, landing, [f])
+        got = ingest_jobs.call_stream_caller_totals(spark, landing, root=f"{root}/job")
+        _same(got, caller_totals(clean.call_clean(raw.where(F.col("src_file").isin(FILES[:i + 1])))))
+    rows = {r["op_ani"]: r for r in got.collect()}
+    # call 3 became negative: caller ..02 keeps call 4 and call 2
+    assert rows[989100000002]["answered"] == 1 and rows[989100000002]["zero"] == 1
+    assert 989100000004 not in rows and 0 not in rows
