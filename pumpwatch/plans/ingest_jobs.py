@@ -14,8 +14,8 @@ from pumpwatch.operators.clean import resolve_repeats
 from pumpwatch.session import scratch_path
 from pumpwatch.sources.tables import read_table
 from pumpwatch.streaming.call_table import CallTable
-from pumpwatch.streaming.caller_totals import call_changes, running_totals
-from pumpwatch.streaming.ingest import call_row_stream, ingest_call_files, stream_typed_calls, write_stream
+from pumpwatch.streaming.caller_totals import caller_totals
+from pumpwatch.streaming.ingest import call_row_stream, ingest_call_files, stream_typed_calls
 from pumpwatch.streaming.worklist_stream import WorkListTables, request_stream, stream_work_list
 
 
@@ -46,11 +46,8 @@ def call_stream_ingest(spark: SparkSession, landing: str, root: str | None = Non
 
 def call_stream_caller_totals(spark: SparkSession, landing: str, root: str | None = None,
                               files_per_trigger: int = 32) -> DataFrame:
-    """Running caller totals kept by a stream over the raw call files under ``landing``."""
-    root = root or scratch_path(spark, "caller_totals_stream")
-    rows = call_row_stream(spark, landing, landed_schema(spark, landing), files_per_trigger)
-    write_stream(call_changes(rows), f"{root}/changes", f"{root}/_stream").awaitTermination()
-    return running_totals(spark.read.parquet(f"{root}/changes"))
+    """Caller totals over the call table that :func:`call_stream_ingest` keeps, current after every batch."""
+    return caller_totals(call_stream_ingest(spark, landing, root, files_per_trigger))
 
 
 def worklist_tables(spark: SparkSession, folder: str, root: str) -> WorkListTables:

@@ -1,71 +1,19 @@
-"""Running totals per caller over a stream of call rows.
+"""Totals per caller that stay in step with the typed call table.
 
-Spark's state store keeps the current copy of each call. When a batch changes it,
-the old copy is written with sign -1 and the new one with +1. Totals add these
-changes up, so a repeat replaces what an earlier copy counted, and the latest
-start falls back when its call is withdrawn. A batch costs what it changes.
+They are added up from the calls as read, so a repeat replaces what an earlier
+copy counted, and the latest start falls back when its call is withdrawn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.operators.clean import convert_rows
-
-#: A call as its state: day of its file, caller, duration and start (microseconds); missing values are NO_VALUE.
-COPY = "file_day long, op_ani long, duration double, start long"
-CHANGE = "op_ani long, duration double, start long, sign long"
-NO_VALUE = -(1 << 62)
-
-
-def counted(calls: DataFrame) -> DataFrame:
-    """Calls that count towards caller totals: valid caller, duration >= 0."""
-    return calls.where((F.col("op_ani") > 0) & (F.col("duration") >= 0))
-
 
 def caller_totals(calls: DataFrame) -> DataFrame:
-    """Totals over a whole typed call table (what the running totals must equal)."""
-    return counted(calls).groupBy("op_ani").agg(
+    """Answered and zero calls, answered duration and latest start of each valid caller."""
+    return calls.where((F.col("op_ani") > 0) & (F.col("duration") >= 0)).groupBy("op_ani").agg(
         F.count_if(F.col("duration") > 0).alias("answered"),
         F.count_if(F.col("duration") == 0).alias("zero"),
-        F.sum(F.when(F.col("duration") > 0, F.col("duration")).otherwise(F.lit(0.0))).alias("dur_sum"),
+        F.sum("duration").alias("dur_sum"),
         F.max("start_time").alias("last_start"))
-
-
-def replace_copy(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge new copies of one call into its state; yield the copy withdrawn and the copy that replaces it."""
-    old = current = state.get if state.exists else None
-    for rows in frames:
-        latest = rows[rows["file_day"] == rows["file_day"].max()]
-        copy = (int(latest["file_day"].iat[0]), int(latest["op_ani"].max()), float(latest["duration"].max()), int(latest["start"].max()))
-        if current is None or copy[0] > current[0]:
-            current = copy
-        elif copy[0] == current[0]:
-            current = tuple(map(max, current, copy))
-    state.update(current)
-    changes = [(*copy[1:], sign) for copy, sign in ((old, -1), (current, 1)) if copy and copy[1] > 0 and copy[2] >= 0]
-    if changes and old != current:
-        yield pd.DataFrame(changes, columns=["op_ani", "duration", "start", "sign"])
-
-
-def call_changes(rows: DataFrame) -> DataFrame:
-    """Signed changes of counted calls, from a stream of raw call rows."""
-    value = lambda c: F.coalesce(c, F.lit(NO_VALUE)).cast("long")
-    copies = convert_rows(rows).select(
-        "call_id", value(F.unix_date("file_date")).alias("file_day"), value(F.col("op_ani")).alias("op_ani"), "duration",
-        value(F.unix_micros("start_time")).alias("start"))
-    return copies.groupBy("call_id").applyInPandasWithState(replace_copy, CHANGE, COPY, "append", "NoTimeout")
-
-
-def running_totals(changes: DataFrame) -> DataFrame:
-    """Totals per caller from the changes written so far."""
-    left = changes.groupBy("op_ani", "duration", "start").agg(F.sum("sign").alias("calls")).where("calls > 0")
-    return left.groupBy("op_ani").agg(
-        F.sum(F.when(F.col("duration") > 0, F.col("calls")).otherwise(0)).alias("answered"),
-        F.sum(F.when(F.col("duration") == 0, F.col("calls")).otherwise(0)).alias("zero"),
-        F.sum(F.col("calls") * F.col("duration")).alias("dur_sum"),
-        F.timestamp_micros(F.max(F.when(F.col("start") != NO_VALUE, F.col("start")))).alias("last_start"))

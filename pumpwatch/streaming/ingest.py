@@ -59,16 +59,11 @@ def call_row_stream(spark: SparkSession, landing: str, schema: T.StructType, fil
             .parquet(landing))
 
 
-def write_stream(rows: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    """Start a stream that appends ``rows`` to the Parquet table ``folder``, each once.
+def stream_typed_calls(rows: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that types raw call rows and appends each once to ``folder``; readers resolve repeats.
 
     With ``available_now`` it takes what has landed and stops; otherwise it runs until stopped.
     """
-    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+    writer = convert_rows(rows).writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def stream_typed_calls(rows: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    """Start the stream that types raw call rows and appends them to ``folder``; readers resolve repeats."""
-    return write_stream(convert_rows(rows), folder, checkpoint, available_now)

@@ -151,4 +151,5 @@ def test_stream_totals_after_each_file(spark, raw, root):
     rows = {r["op_ani"]: r for r in got.collect()}
     # call 3 became negative: caller ..02 keeps call 4 and call 2
     assert rows[989100000002]["answered"] == 1 and rows[989100000002]["zero"] == 1
+    assert rows[989100000002]["dur_sum"] == 40.0 and rows[989100000003]["dur_sum"] == 31.0
     assert 989100000004 not in rows and 0 not in rows
