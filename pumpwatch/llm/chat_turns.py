@@ -131,7 +131,8 @@ def repair_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     goes on in the turn before.
     ``rendered`` is the turn's part of the training text; the parts of a
     conversation in order of ``turn``, ties by role and text, make up its whole
-    text. Null texts are empty, null and unknown roles take whatever role is
+    text. ``<|`` in a text becomes ``<\\|`` (and each ``<\\|`` gets one more backslash),
+    so that no text can open or end a turn. Null texts are empty, null and unknown roles take whatever role is
     cheapest, rows without a conversation are one. Repeated rows are repeated
     turns. Other columns are not read.
     """
@@ -140,7 +141,7 @@ def repair_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     for alias, name in ALIASES.items():
         role = F.when(role == alias, name).otherwise(role)
     rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                        F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"<(\\*)\|", r"<\\$1|").alias("text"))
     rows = rows.withColumn("tie", F.xxhash64("role", "text"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kinds = ", ".join(f"{c} {t}" for c, t in rows.dtypes)
