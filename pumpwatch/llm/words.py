@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes handled at once; only a single longer text makes a larger block.
 BLOCK_BYTES = 1_000_000
+#: Bytes hashed at once, as hashing takes some fifty times their size; only a single longer word makes a larger piece.
+PIECE_BYTES = 100_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -44,10 +46,10 @@ _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64
 
 def _power_table(kind: str, base: int, n: int) -> np.ndarray:
     if len(_powers[kind]) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
+        steps = np.full(max(n, PIECE_BYTES), base, dtype=np.uint64)
         steps[0] = 1
         table = np.cumprod(steps, dtype=np.uint64)
-        if n > BLOCK_BYTES + 1:
+        if n > PIECE_BYTES:
             return table[:n]
         _powers[kind] = table
     return _powers[kind][:n]
@@ -84,6 +86,22 @@ def text_blocks(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int,
         row = end
 
 
+def _pieces(data: np.ndarray, members: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut bytes between words into pieces of about PIECE_BYTES: (first, end) of each."""
+    first = 0
+    while first < len(data):
+        end = first + PIECE_BYTES
+        if end < len(data):
+            gaps = np.flatnonzero(~members[data[first:end]])
+            while not len(gaps) and end < len(data):  # inside a very long word
+                gaps = np.flatnonzero(~members[data[end:end + PIECE_BYTES]]) + end - first
+                end += PIECE_BYTES
+            end = first + int(gaps[-1]) + 1 if len(gaps) else len(data)
+        end = min(end, len(data))
+        yield first, end
+        first = end
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray,
                  exact_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Return (word hashes, first word of each row plus the total, first bytes, ends).
@@ -91,25 +109,32 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray,
     ``members`` is a table of :func:`byte_class`. Words are compared with A-Z
     lower-cased, unless ``exact_case`` is set, and never reach over a row's end.
     """
+    hashes, starts, ends = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for first, end in _pieces(data, members):
+        cuts = offsets[np.searchsorted(offsets, first, side="right"):np.searchsorted(offsets, end)] - first
+        own, begun, ended = _hashed_piece(data[first:end], cuts, members, _EXACT if exact_case else _FOLDED)
+        hashes.append(own)
+        starts.append(begun + first)
+        ends.append(ended + first)
+    starts = np.concatenate(starts)
+    return np.concatenate(hashes), np.searchsorted(starts, offsets), starts, np.concatenate(ends)
+
+
+def _hashed_piece(data: np.ndarray, cuts: np.ndarray, members: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word hashes, first bytes, ends) of whole words; ``cuts`` are the row ends inside the piece."""
     n = len(data)
-    if n == 0:
-        none = np.zeros(0, dtype=np.int64)
-        return none.astype(np.uint64), np.zeros(len(offsets), dtype=np.int64), none, none
     inside = np.zeros(n + 2, dtype=np.int8)
     inside[1:-1] = members[data]
     starting = np.diff(inside[:-1]) == 1
     ending = np.diff(inside[1:]) == -1
-    cuts = offsets[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < n)]
     cuts = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]  # a word runs up to the next row's word
     starting[cuts] = True
     ending[cuts - 1] = True
     starts = np.flatnonzero(starting)
     ends = np.flatnonzero(ending) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_EXACT if exact_case else _FOLDED)[data] * _power_table("up", _BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, n)[starts])
-    return hashes, np.searchsorted(starts, offsets), starts, ends
+    np.cumsum(values[data] * _power_table("up", _BASE, n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, n)[starts]), starts, ends
 
 
 def binary_arrays(column: pa.Array, kind: type) -> list[np.ndarray]:
