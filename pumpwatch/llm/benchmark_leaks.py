@@ -236,7 +236,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, te
     A text is searched again after a cut, until none is left; a document that
     keeps no word is dropped, documents without a passage stay as they are.
     """
-    wrapped = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), F.lit(True).alias("stays"))
+    rest = F.struct("*").withField(text_col, F.lit(None).cast(docs.schema[text_col].dataType))  # the text travels once
+    wrapped = docs.select(rest.alias("doc"), F.col(text_col).alias("text"), F.lit(True).alias("stays"))
     schema = wrapped.schema
     for phrases in phrase_blocks(benchmark, item_col, item_text_col, window):
         wrapped = wrapped.mapInArrow(_cutter(docs.sparkSession.sparkContext.broadcast(phrases)), schema)

@@ -178,10 +178,13 @@ def release_memory() -> None:
 
 
 def lean(function: Callable) -> Callable:
-    """Wrap a pass over Arrow batches so that its task leaves no unused memory behind."""
+    """Wrap a pass over Arrow batches so that it gives unused memory back after each batch of results and at its end."""
     def run(batches):
         try:
-            yield from function(batches)
+            for result in function(batches):
+                yield result
+                del result
+                release_memory()
         finally:
             release_memory()
     return run
