@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.schema import KMEANS_INIT_STEPS, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL, PEEL_MAX
+from pumpwatch.schema import FEATURE_COLUMNS, KMEANS_INIT_STEPS, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL, PEEL_MAX
 
 
 @dataclass
@@ -177,6 +177,23 @@ def nearest_centre_labels(points: DataFrame, centres: DataFrame,
                          best["d"].alias("distance"))
 
 
+def cluster_feature_profile(features: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """How far each cluster's mean of each feature lies from that of all callers, in sample deviations.
+
+    One row per cluster and feature: ``prediction, feature, mean, overall_mean,
+    deviation``. The deviation is 0 for a feature that is the same for every caller.
+    """
+    names = columns or FEATURE_COLUMNS
+    labelled = features.select("OP_ANI", *[F.col(c).cast("double").alias(c) for c in names]).join(labels.select("OP_ANI", "prediction"), "OP_ANI")
+    means = labelled.groupBy("prediction").agg(*[F.avg(c).alias(c) for c in names]).unpivot("prediction", names, "feature", "mean")
+    overall = labelled.agg(*[F.struct(F.avg(c).alias("mean"), F.when(F.min(c) < F.max(c), F.stddev_samp(c)).alias("spread")).alias(c) for c in names])
+    spreads = overall.unpivot([], names, "feature", "all")  # one row for each feature
+    deviation = F.coalesce((F.col("mean") - F.col("all.mean")) / F.col("all.spread"), F.lit(0.0))
+    return means.join(F.broadcast(spreads), "feature").select(
+        "prediction", "feature", "mean", F.col("all.mean").alias("overall_mean"),
+        F.when(F.abs(deviation) < 1e-9, 0.0).otherwise(deviation).alias("deviation"))
+
+
 def cluster_agreement(labels: DataFrame, peel_max: int = PEEL_MAX) -> DataFrame:
     """How alike several labellings of the same callers are; ``labels`` has (seed, OP_ANI, prediction).
 

@@ -60,6 +60,22 @@ def fraud_report(raw: DataFrame, chosen: DataFrame, iteration: int = 1,
         F.lit(iteration).cast("int").alias("iteration"), F.lit(kind).alias("kind"))
 
 
+def partner_flagged_traffic(calls: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per transit partner, its answered calls and those of the ``flagged`` callers (distinct ``OP_ANI``), with duration and money.
+
+    Partners are told apart by their exact names; null is one of them. Calls are
+    summed by partner and caller first, so a busy caller meets its flag once.
+    """
+    money = ["op_price", "tp_price", "cost_in", "cost_out"]
+    sums = calls.where(F.col("duration") > 0).groupBy("tp_name", "op_ani").agg(
+        F.count(F.lit(1)).alias("calls"), *[F.sum(c).alias(c) for c in ["duration", *money]])
+    marked = sums.join(flagged.select(F.col("OP_ANI").alias("op_ani"), F.lit(True).alias("is_flagged")), "op_ani", "left")
+    of_flagged = lambda c: F.coalesce(F.sum(F.when(F.col("is_flagged"), F.col(c))), F.lit(0))
+    return marked.groupBy("tp_name").agg(
+        F.sum("calls").alias("calls"), F.sum("duration").alias("dur_sum"), of_flagged("calls").alias("flagged_calls"),
+        of_flagged("duration").alias("flagged_dur_sum"), *[of_flagged(c).alias(f"flagged_{c}") for c in money])
+
+
 def write_report(report: DataFrame, path: str, base: str, k: int, run_at) -> None:
     """Write ``report`` to its run's folder under ``path``, partitioned by iteration and kind.
 

@@ -8,19 +8,19 @@ typed call table and the feature table are written once per session (see
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pumpwatch.operators import calls, clean, clustering, drift, exclusions, features, peel, profiles, reports, vectors
+from pumpwatch.operators import calls, clean, clustering, drift, exclusions, features, number_ranges, peel, profiles, reports, vectors
 from pumpwatch.operators.clustering import KMeansSettings
 from pumpwatch.plans.store import materialise, shared_table
-from pumpwatch.schema import FEATURE_COLUMNS, PEEL_MAX, REPORT_MAX
+from pumpwatch.schema import FEATURE_COLUMNS, HOME_OPERATOR, PEEL_MAX, REPORT_MAX
 from pumpwatch.session import scratch_path
 from pumpwatch.sources.call_files import read_raw_calls
 from pumpwatch.sources.tables import read_table, table_path
@@ -148,6 +148,10 @@ def missed_call_callbacks(spark, folder):
     return calls.missed_call_callbacks(profiled_calls(spark, folder))
 
 
+def called_number_ranges(spark, folder, percent: float = 1):
+    return number_ranges.called_number_ranges(typed_calls(spark, folder), percent)
+
+
 def second_of_day(spark, folder):
     return calls.second_of_day(profiled_calls(spark, folder))
 
@@ -299,6 +303,41 @@ def screen_new_calls(spark, folder, split=None, k: int = 2):
     return label_with_model(spark, later, path)
 
 
+def screen_month(base: DataFrame, listed: DataFrame, month: date, path: str, settings: KMeansSettings) -> None:
+    """Cluster the callers of one calendar month by that month's calls alone; write their labels to its folder under ``path``.
+
+    Screening a month again replaces its labels; those of other months stay as they are.
+    """
+    spark = base.sparkSession
+    feats = materialise(spark, features.caller_features(base.where(F.trunc("start_date", "month") == F.lit(month))), "month_features")
+    points = materialise(spark, exclusions.exclude_callers(vectors.feature_standardise(feats).select("OP_ANI", "standardized"), listed), "month_points")
+    if points.select(vector_to_array("standardized")).distinct().limit(2).count() < 2:
+        labels = points.select("OP_ANI", F.lit(0).alias("prediction"))
+    else:
+        labels = clustering.kmeans_labels(clustering.fit_kmeans(points, settings), points)
+    labels.write.mode("overwrite").parquet(f"{path}/month={month}")
+
+
+def read_history(spark: SparkSession, path: str, report_max: int = REPORT_MAX) -> DataFrame:
+    """The labels under ``path`` with cluster sizes, whether a caller is flagged (in a cluster below ``report_max``), and in how many months so far."""
+    labels = spark.read.schema("OP_ANI long, prediction int, month date").parquet(path)
+    sizes = labels.groupBy("month", "prediction").agg(F.count(F.lit(1)).alias("cluster_size"))
+    so_far = Window.partitionBy("OP_ANI").orderBy("month")  # one row for each month of a caller
+    return (labels.join(F.broadcast(sizes), ["month", "prediction"])  # k rows for each month
+            .withColumn("flagged", F.col("cluster_size") < report_max)
+            .select("month", "OP_ANI", "prediction", "cluster_size", "flagged", F.sum(F.col("flagged").cast("long")).over(so_far).alias("months_flagged")))
+
+
+def screening_history(spark, folder, k: int = 2, report_max: int = REPORT_MAX, out_dir: str | None = None, init_steps: int | None = None):
+    """Screen every month of the calls on its own and return the history, kept under ``out_dir`` (default: a new folder)."""
+    path = out_dir or scratch_path(spark, "history")
+    base, listed = profiled_calls(spark, folder), listed_numbers(spark, folder)
+    profiled = profiles.answered(base).where(F.col("op_name") == HOME_OPERATOR)  # only their callers have features
+    for row in profiled.select(F.trunc("start_date", "month").alias("month")).distinct().orderBy("month").collect():
+        screen_month(base, listed, row["month"], path, _settings(k, init_steps))
+    return read_history(spark, path, report_max)
+
+
 # ---------------------------------------------------------------- the whole run
 def fraud_screening_run(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 2,
                         init_steps: int | None = None, report_max: int | None = REPORT_MAX,
