@@ -11,6 +11,10 @@ from pumpwatch.schema import REPORT_MAX
 REPORT_COLUMNS = ["OP_Name", "TP_Name", "Setup_Time", "OP_ANI", "Called_Number_IN", "Duration",
                   "prediction", "iteration", "kind"]
 
+#: A written report; declared, since a folder whose runs chose no caller holds no file to learn it from.
+REPORT_SCHEMA = ("OP_Name string, TP_Name string, Setup_Time timestamp_ntz, OP_ANI bigint, Called_Number_IN string, Duration double, "
+                 "prediction int, base string, k int, run_at timestamp, run string, iteration int, kind string")
+
 
 def stand_in_labels(features: DataFrame, modulus: int = 7) -> DataFrame:
     """Deterministic labels ``OP_ANI mod modulus`` (non-negative) for checks of the report steps."""
@@ -89,10 +93,8 @@ def write_report(report: DataFrame, path: str, base: str, k: int, run_at) -> Non
 
 
 def read_report(spark, path: str) -> DataFrame:
-    """Read a report folder back with its partition and run columns; runs stand side by side."""
-    return spark.read.parquet(path).select(
-        "OP_Name", "TP_Name", "Setup_Time", "OP_ANI", "Called_Number_IN", "Duration", F.col("prediction").cast("int").alias("prediction"),
-        F.col("iteration").cast("int").alias("iteration"), F.col("kind").cast("string").alias("kind"), "base", "k", "run_at")
+    """Read a report folder back with its partition and run columns; runs stand side by side, and without any chosen caller there are no rows."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS, "base", "k", "run_at")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -100,3 +100,11 @@ def test_kept_model_labels_later_callers(spark, tmp_path):
         distances = {label: float(((np.array(row[1:]) * scale - centre) ** 2).sum()) for label, centre in centres.items()}
         own = got[row["OP_ANI"]]
         assert own["distance"] == pytest.approx(min(distances.values())) and own["distance"] == pytest.approx(distances[own["prediction"]])
+
+
+def test_report_without_chosen_callers_reads_back_empty(spark, tmp_path):
+    path = str(tmp_path / "report")
+    for _ in range(2):  # the run and its repeat
+        reports.write_report(spark.createDataFrame([], REPORT), path, "a", 2, datetime(2022, 11, 1, 8))
+    back = reports.read_report(spark, path)
+    assert back.columns == [*reports.REPORT_COLUMNS, "base", "k", "run_at"] and back.count() == 0
