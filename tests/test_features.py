@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pumpwatch.functions import slices
 from pumpwatch.operators import clean, features
 from pumpwatch.schema import FEATURE_COLUMNS
 from pumpwatch.sources.tables import read_table
@@ -98,3 +99,15 @@ def test_shares_sum_to_one(spark, sf01):
     f = features.caller_features(base, features.HOUR_PROFILE[:6] + ["call_count"])
     total = sum(F.col(c) for c in features.HOUR_PROFILE[:6])
     assert f.where(F.abs(total - 1) > 1e-9).count() == 0
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    """No task has more rows to sort than fit into memory, and the features stay the same."""
+    start = dt.datetime(2022, 9, 5, 10, 0, 0)
+    rows = [_row(i, str(1 + i % 7), str(500 + i % 11), start + dt.timedelta(minutes=37 * i), float(i % 5), "TIC" if i % 3 else "OTHER") for i in range(200)]
+    before = _features(spark, rows)
+    monkeypatch.setattr(slices, "TASK_ROWS", 10)
+    typed = clean.call_clean(spark.createDataFrame(rows, SCHEMA))
+    assert typed.rdd.getNumPartitions() == 20
+    after = _features(spark, rows)
+    assert set(after) == set(before) and all(tuple(after[c]) == pytest.approx(tuple(before[c])) for c in before)
