@@ -177,11 +177,13 @@ def shared_tokens(docs: DataFrame, size: int, part: int, whole: int, buckets: in
     return packed.groupBy("bucket").applyInArrow(meet, "token long, allowed long, node long").distinct()
 
 
+def _listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key (column ``row``) is in ``keys``; whole texts are shuffled only if there are too many keys to broadcast."""
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "row", "left_semi")
+
+
 def node_sets(docs: DataFrame, wanted: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     """(node, n, shingles) of the rows whose keys ``wanted`` lists."""
-    keys = wanted.select("row").distinct()
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
 
     def read(batches):
         for batch in batches:
@@ -191,7 +193,7 @@ def node_sets(docs: DataFrame, wanted: DataFrame, size: int, id_col: str, text_c
                     [pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "n", "shingles"])
 
-    return (_rows(docs, id_col, text_col).join(keys, "row", "left_semi").select("text")
+    return (_listed(_rows(docs, id_col, text_col), wanted.select("row").distinct()).select("text")
             .mapInArrow(lean(read), "node long, n long, shingles binary").dropDuplicates(["node"]))
 
 
@@ -264,7 +266,9 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typ
     """Links between each node and the other groups' members in the leaves that its bound opens.
 
     The leaves are searched with half of each shingle's hash, which halves what is
-    sent and can only find too much; what is found is compared in full.
+    sent and can only find too much; what is found is compared in full. Leaves are
+    opened in several passes, none of which sends more than all nodes' halves once,
+    so the disk needed does not grow with the number of leaves that nodes open.
     """
     spark = tokens.sparkSession
     placed = materialise(spark, _leaves(groups, sets, typical), "leaves")
@@ -288,12 +292,11 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typ
     shares = (opened.groupBy("leaf").count()
               .select("leaf", F.ceil(F.col("count") / LEAF_QUERIES).alias("shares")))
     halves = sets.select("node", "shingles").mapInArrow(lean(_upper_halves), "node long, halves binary")
-    asked = (opened.join(shares, "leaf").join(halves, "node").join(groups, "node")
-             .select("leaf", F.pmod(F.xxhash64("node"), F.col("shares")).alias("share"), "node", "group",
-                     F.col("halves").alias("own")))
-    members = (placed.select("node", "group", "leaf").join(shares, "leaf").join(halves, "node")
-               .select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-                       "node", "group", "halves"))
+    asked = opened.join(shares, "leaf").select("leaf", F.pmod(F.xxhash64("node"), F.col("shares")).alias("share"), "node")
+    members = (placed.select("node", "group", "leaf").join(shares, "leaf")
+               .select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "node", "group"))
+    shingles = lambda rows: rows.join(placed.select("node", "n"), "node").agg(F.sum("n")).first()[0] or 0
+    passes = -(-(shingles(asked) + shingles(members)) // max(1, shingles(placed.select("node"))))
 
     def open_leaf(query: pa.Table, leaf: pa.Table) -> pa.Table:
         release_memory()  # of the leaf before
@@ -314,9 +317,14 @@ def _in_opened_leaves(tokens: DataFrame, groups: DataFrame, sets: DataFrame, typ
                 links += [(node, names[k]) for k in (*sure[np.unique(kinds[sure], return_index=True)[1]], *np.flatnonzero(near))]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    found = asked.groupBy("leaf", "share").cogroup(members.groupBy("leaf", "share")).applyInArrow(open_leaf, "a long, b long")
-    found = materialise(spark, found, "leaf-pairs")
-    release_shuffles(spark)
+    found = spark.createDataFrame([], "a long, b long")
+    for turn in range(passes):
+        now = F.pmod(F.xxhash64("leaf", "share"), F.lit(passes)) == turn
+        queries = asked.where(now).join(halves.withColumnRenamed("halves", "own"), "node").join(groups, "node")
+        leaves = members.where(now).join(halves, "node")
+        pairs = queries.groupBy("leaf", "share").cogroup(leaves.groupBy("leaf", "share")).applyInArrow(open_leaf, "a long, b long")
+        found = found.union(materialise(spark, pairs, "leaf-pairs"))
+        release_shuffles(spark)
     return _compared(found, sets, part, whole)
 
 
@@ -348,6 +356,7 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
     groups = nodes.withColumn("group", F.col("node"))
     for turn in range(GROUPING_ROUNDS):
         found = materialise(spark, _compared(_first_partner(tokens, groups, typical, turn), sets, part, whole), "near-pairs")
+        release_shuffles(spark)
         links = links.union(found)
         if found.count() <= FEW_LINKS * typical.count():
             break
@@ -355,6 +364,7 @@ def similar_text_groups(docs: DataFrame, size: int = 5, part: int = 80, whole: i
         groups = materialise(spark, nodes.join(labels, "node", "left")
                              .select("node", F.coalesce("component", "node").alias("group")), "groups")
         release_shuffles(spark)
+    release_shuffles(spark)
     links = links.union(_in_opened_leaves(tokens, groups, sets, typical, part, whole))
     labels = connected_components(links)
     grouped = texts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -370,12 +380,18 @@ def first_of_each_group(docs: DataFrame, size: int = 5, part: int = 80, whole: i
 
     Texts without words are kept. Of rows with the same id and text one stays.
     """
-    groups = similar_text_groups(docs, size, part, whole, id_col, text_col)
+    spark = docs.sparkSession
+    groups = materialise(spark, similar_text_groups(docs, size, part, whole, id_col, text_col).select("id", "row", "component"), "text-groups")
+    release_shuffles(spark)
     rest = (groups.where("component is not null").groupBy("component")
             .agg(F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("row"))).alias("first")).select("first.row"))
     rest = rest.union(groups.where("component is null").select("row").distinct())
+    # Only rows that come again have to meet; the others stay where they are.
+    again = groups.groupBy("row").agg((F.count("*") > 1).alias("again"))
+    kept = materialise(spark, rest.join(again, "row"), "kept-rows")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
-    return rows.join(rest, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+    single, repeated = (_listed(rows, kept.where(which).select("row")) for which in ("not again", "again"))
+    return single.union(repeated.dropDuplicates(["row"])).select("doc.*")
 
 
 def similar_documents(spark, folder: str) -> DataFrame:

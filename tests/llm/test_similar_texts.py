@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pumpwatch.llm import similar_texts
 from pumpwatch.llm.similar_texts import first_of_each_group, part_tokens, similar_text_groups, size_classes
 from pumpwatch.llm.words import shingle_sets
 
@@ -92,3 +93,19 @@ def test_linked_sizes_are_in_neighbouring_classes():
         largest = size * 100 // 85
         a, b = (next(k for k in range(len(starts)) if starts[k + 1] > n) for n in (size, largest))
         assert b - a in (0, 1)
+
+
+def test_leaves_asked_by_many_are_opened_in_passes(table, monkeypatch):
+    """However many copies of the sets the leaves need, a pass sends each set about once."""
+    passes, write = [], similar_texts.materialise
+    monkeypatch.setattr(similar_texts, "LEAF_QUERIES", 1)
+    monkeypatch.setattr(similar_texts, "materialise", lambda spark, df, name: (passes.append(name), write(spark, df, name))[1])
+    rows = near_copies(8)
+    got = similar_text_groups(table(rows, SCHEMA), 4, 85, 100)
+    assert sorted(((r["id"], r["n"], r["first_id"]) for r in got.collect()), key=str) == groups_by_pairs(rows, 4, 85, 100)
+    assert passes.count("leaf-pairs") > 1
+
+
+def test_repeated_rows_stay_once(table):
+    docs = table([(1, "one two"), (1, "one two"), (1, "three"), (2, None), (2, None), (None, ""), (None, "")], SCHEMA)
+    assert sorted(map(str, first_of_each_group(docs).collect())) == sorted(map(str, docs.distinct().collect()))
