@@ -10,6 +10,7 @@ expressions on the single row that holds the k centroids.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -18,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from pumpwatch.schema import FEATURE_COLUMNS, KMEANS_INIT_STEPS, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL, PEEL_MAX
 
@@ -42,18 +44,26 @@ class KMeansSettings:
     partitions: int = 8
 
 
-def fit_kmeans(points: DataFrame, settings: KMeansSettings,
-               features_col: str = "standardized") -> KMeansModel:
-    algo = KMeans(k=settings.k, maxIter=settings.max_iter, tol=settings.tol,
+def dealt(points: DataFrame, settings: KMeansSettings, features_col: str = "standardized") -> DataFrame:
+    """The callers in ``settings.partitions`` parts, in an order that does not depend on how they are stored."""
+    return points.select("OP_ANI", features_col).repartition(settings.partitions, "OP_ANI").sortWithinPartitions("OP_ANI")
+
+
+def fit_dealt(parts: DataFrame, settings: KMeansSettings, features_col: str = "standardized") -> KMeansModel:
+    """Fit on callers that are dealt (see :func:`dealt`) and persisted."""
+    return KMeans(k=settings.k, maxIter=settings.max_iter, tol=settings.tol,
                   initSteps=settings.init_steps, initMode=settings.init_mode,
                   seed=settings.seed, featuresCol=features_col,
-                  distanceMeasure="euclidean", predictionCol="prediction")
-    dealt = (points.select("OP_ANI", features_col).repartition(settings.partitions, "OP_ANI")
-             .sortWithinPartitions("OP_ANI").persist(StorageLevel.MEMORY_AND_DISK))
+                  distanceMeasure="euclidean", predictionCol="prediction").fit(parts)
+
+
+def fit_kmeans(points: DataFrame, settings: KMeansSettings,
+               features_col: str = "standardized") -> KMeansModel:
+    parts = dealt(points, settings, features_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return algo.fit(dealt)
+        return fit_dealt(parts, settings, features_col)
     finally:
-        dealt.unpersist()
+        parts.unpersist()
 
 
 def kmeans_labels(model: KMeansModel, points: DataFrame) -> DataFrame:
@@ -126,7 +136,12 @@ def training_cost(model: KMeansModel) -> float:
 def cluster_quality(points: DataFrame, settings: KMeansSettings,
                     features_col: str = "standardized") -> DataFrame:
     """One row: k, callers clustered, training cost, silhouette, Davies-Bouldin."""
-    model = fit_kmeans(points, settings, features_col)
+    return model_quality(fit_kmeans(points, settings, features_col), points, settings, features_col)
+
+
+def model_quality(model: KMeansModel, points: DataFrame, settings: KMeansSettings,
+                  features_col: str = "standardized") -> DataFrame:
+    """The row of :func:`cluster_quality` for a model fitted on ``points``."""
     labelled = model.transform(points)
     sil = silhouette(labelled, features_col)
     db = davies_bouldin(labelled, features_col)
@@ -139,18 +154,26 @@ def cluster_quality(points: DataFrame, settings: KMeansSettings,
 
 
 def k_sweep(points: DataFrame, settings: KMeansSettings, k_min: int = 2, k_max: int = 12,
-            features_col: str = "standardized") -> DataFrame:
+            features_col: str = "standardized", parallelism: int = 4) -> DataFrame:
     """cluster_quality for every k in [k_min, k_max] on the same persisted input.
 
-    Each k gives one row of scores; they are fetched so that the input can be
-    released at the end.
+    A fit is a long row of short jobs that leave most of a cluster idle, so
+    ``parallelism`` values of k are fitted at a time. Each k gives one row of
+    scores; they are fetched so that the input can be released at the end.
     """
-    cached = points.select("OP_ANI", features_col).persist()
+    spark = points.sparkSession
+    parts = dealt(points, settings, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def score(k: int):
+        own = replace(settings, k=k)
+        return model_quality(fit_dealt(parts, own, features_col), parts, own, features_col).first()
+
     try:
-        scores = [cluster_quality(cached, replace(settings, k=k), features_col).first() for k in range(k_min, k_max + 1)]
+        with ThreadPool(parallelism) as pool:
+            scores = pool.map(inheritable_thread_target(spark)(score), range(k_min, k_max + 1), chunksize=1)
     finally:
-        cached.unpersist()
-    return points.sparkSession.createDataFrame(
+        parts.unpersist()
+    return spark.createDataFrame(
         scores, "k int, n_callers bigint, training_cost double, silhouette double, davies_bouldin double")
 
 

@@ -3,6 +3,8 @@
 The points and calls are made up for the tests.
 """
 
+import threading
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -123,3 +125,13 @@ def test_shared_table_follows_a_change_of_its_input(spark, tmp_path):
     assert (count(), count()) == (3, 3)
     spark.range(2).write.mode("append").parquet(source)
     assert count() == 5
+
+
+def test_sweep_fits_several_k_at_a_time_with_the_same_scores(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    points = spark.createDataFrame([(k, Vectors.dense(*(draw.random(3) + 9 * (k % 3)))) for k in range(90)], ["OP_ANI", "standardized"])
+    meet, fit = threading.Barrier(2), clustering.fit_dealt
+    alone = [clustering.cluster_quality(points, replace(SETTINGS, k=k)).first() for k in (2, 3)]
+    monkeypatch.setattr(clustering, "fit_dealt", lambda *a: (meet.wait(60), fit(*a))[1])  # fails unless two fits wait for each other
+    swept = clustering.k_sweep(points, SETTINGS, 2, 3).orderBy("k").collect()
+    assert all(tuple(a) == pytest.approx(tuple(b)) for a, b in zip(alone, swept, strict=True))
