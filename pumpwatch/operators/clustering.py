@@ -50,20 +50,22 @@ def dealt(points: DataFrame, settings: KMeansSettings, features_col: str = "stan
 
 
 def fit_dealt(parts: DataFrame, settings: KMeansSettings, features_col: str = "standardized") -> KMeansModel:
-    """Fit on callers that are dealt (see :func:`dealt`) and persisted."""
+    """Fit on callers that are dealt (see :func:`dealt`).
+
+    Each step of a fit passes over all callers. Spark ML holds their vectors ready
+    for that, unless it is given a persisted table: then it decodes every row
+    anew in each step, which takes some four times as long. A selection from a
+    persisted table does not count as one.
+    """
     return KMeans(k=settings.k, maxIter=settings.max_iter, tol=settings.tol,
                   initSteps=settings.init_steps, initMode=settings.init_mode,
                   seed=settings.seed, featuresCol=features_col,
-                  distanceMeasure="euclidean", predictionCol="prediction").fit(parts)
+                  distanceMeasure="euclidean", predictionCol="prediction").fit(parts.select(features_col))
 
 
 def fit_kmeans(points: DataFrame, settings: KMeansSettings,
                features_col: str = "standardized") -> KMeansModel:
-    parts = dealt(points, settings, features_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return fit_dealt(parts, settings, features_col)
-    finally:
-        parts.unpersist()
+    return fit_dealt(dealt(points, settings, features_col), settings, features_col)
 
 
 def kmeans_labels(model: KMeansModel, points: DataFrame) -> DataFrame:
@@ -145,9 +147,8 @@ def model_quality(model: KMeansModel, points: DataFrame, settings: KMeansSetting
     labelled = model.transform(points)
     sil = silhouette(labelled, features_col)
     db = davies_bouldin(labelled, features_col)
-    n = model.summary.clusterSizes
     return db.select(F.lit(settings.k).cast("int").alias("k"),
-                     F.lit(int(sum(n))).cast("bigint").alias("n_callers"),
+                     F.lit(points.count()).cast("bigint").alias("n_callers"),
                      F.lit(training_cost(model)).alias("training_cost"),
                      F.lit(sil).alias("silhouette"),
                      "davies_bouldin")

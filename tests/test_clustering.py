@@ -135,3 +135,14 @@ def test_sweep_fits_several_k_at_a_time_with_the_same_scores(spark, monkeypatch)
     monkeypatch.setattr(clustering, "fit_dealt", lambda *a: (meet.wait(60), fit(*a))[1])  # fails unless two fits wait for each other
     swept = clustering.k_sweep(points, SETTINGS, 2, 3).orderBy("k").collect()
     assert all(tuple(a) == pytest.approx(tuple(b)) for a, b in zip(alone, swept, strict=True))
+
+
+def test_a_fit_holds_the_vectors_itself(points, monkeypatch):
+    """Given a persisted table, Spark ML would decode its rows in each step."""
+    given, fit = [], clustering.KMeans.fit
+    monkeypatch.setattr(clustering.KMeans, "fit", lambda self, rows: given.append(rows.storageLevel) or fit(self, rows))
+    clustering.fit_kmeans(points, SETTINGS)
+    persisted = clustering.dealt(points, SETTINGS).persist()
+    clustering.fit_dealt(persisted, SETTINGS)
+    persisted.unpersist()
+    assert len(given) == 2 and not any(level.useMemory or level.useDisk for level in given)
