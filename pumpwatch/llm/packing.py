@@ -27,19 +27,20 @@ from pumpwatch.llm.words import NOT_SPACE, hashed_words, lean, text_blocks
 
 #: Remainders of documents that are packed together.
 BLOCK_PIECES = 1500
-#: Words whose ids a worker remembers (about 50 MB), and words that it encodes at once (each takes about a kilobyte meanwhile).
-REMEMBERED_WORDS, ENCODED_WORDS = 1_300_000, 10_000
-#: Bytes of text whose words are looked up together.
-ENCODE_BYTES = 1_000_000
+#: Words whose ids a worker remembers (about 15 MB), and words that it encodes at once (each takes about a kilobyte meanwhile).
+REMEMBERED_WORDS, ENCODED_WORDS = 400_000, 4_000
+#: Bytes of text whose words are looked up together; this takes some thirty times their size.
+ENCODE_BYTES = 250_000
 #: Sequences in a batch of results.
-SENT_SEQUENCES = 250
+SENT_SEQUENCES = 100
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that works on each word between white space alone.
 
     The words met before are known by 64-bit hashes, in sorted order, so a word
-    takes some 30 bytes besides its ids.
+    takes some 20 bytes besides its ids. When they are too many, those that were
+    met once are forgotten: most words are rare, and a few make up most of a text.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -47,13 +48,24 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = np.zeros(0, dtype=np.uint64)
+        self.known, self.again = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=bool)
         self.starts, self.counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
+    def ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the known words at ``places``, one word after the other, and where each word's begin, with the total."""
+        counts = self.counts[places]
+        before = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+        return self.ids[np.arange(before[-1]) + np.repeat(self.starts[places] - before[:-1], counts)], before
+
+    def forget(self) -> None:
+        """Keep the words that were met again since the last time, or none if these would fill more than half of the room."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > REMEMBERED_WORDS // 2:
+            kept = kept[:0]
+        self.ids, before = self.ids_of(kept)
+        self.known, self.starts, self.counts, self.again = self.known[kept], before[:-1], self.counts[kept], np.zeros(len(kept), dtype=bool)
+
     def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode new words; ``hashes`` is sorted."""
         ids, counts = [self.ids], []
@@ -65,8 +77,8 @@ class WordEncoder:
         lengths = np.concatenate(counts)
         starts = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
         at = np.searchsorted(self.known, hashes)
-        self.known, self.starts, self.counts = (np.insert(old, at, new) for old, new in (
-            (self.known, hashes), (self.starts, starts), (self.counts, lengths)))
+        self.known, self.starts, self.counts, self.again = (np.insert(old, at, new) for old, new in (
+            (self.known, hashes), (self.starts, starts), (self.counts, lengths), (self.again, False)))
         self.ids = np.concatenate(ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
@@ -77,13 +89,11 @@ class WordEncoder:
             if len(self.known) + len(distinct) > REMEMBERED_WORDS:
                 self.forget()
             new = ~np.isin(distinct, self.known, assume_unique=True)
+            self.again[np.searchsorted(self.known, distinct[~new])] = True
             if new.any():
                 raw, places = data.tobytes(), first[new]
                 self.learn(distinct[new], [raw[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())])
-            used = np.searchsorted(self.known, distinct)[word]
-            counts = self.counts[used]
-            before = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
-            ids = self.ids[np.arange(before[-1]) + np.repeat(self.starts[used] - before[:-1], counts)]
+            ids, before = self.ids_of(np.searchsorted(self.known, distinct)[word])
             for a, b in zip(before[bounds[:-1]].tolist(), before[bounds[1:]].tolist()):
                 yield np.append(ids[a:b], np.uint32(end_id))
 

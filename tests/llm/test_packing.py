@@ -4,8 +4,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pumpwatch.llm import packing
 from pumpwatch.llm.packing import difference_partition, pack_documents, pack_pieces
 
 
@@ -35,6 +37,25 @@ def test_round_trip(table, tokenizer_file):
         assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 512
 
 
+def test_few_words_are_remembered(tokenizer_file, monkeypatch):
+    """Rare words are forgotten, frequent ones are not, and the ids stay right."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(packing, "ENCODE_BYTES", 300)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    learnt = []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda hashes, words: learnt.extend(words) or learn(hashes, words))
+    texts = [f"often met words rare{k} seldom{k * k} once{k + 7}x" for k in range(400)]
+    direct = Tokenizer.from_file(tokenizer_file)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts), 2), strict=True):
+        assert ids.tolist() == direct.encode(text, add_special_tokens=False).ids + [2]
+        assert len(encoder.known) <= 100
+    assert learnt.count(b"often") == 1 and len(learnt) == 3 + 3 * 400
+
+
 def test_no_rows(table, tokenizer_file):
     assert pack_documents(table([], "doc_id long, text string"), tokenizer_file, end_id=2).count() == 0
 
