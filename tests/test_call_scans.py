@@ -7,6 +7,7 @@ import random
 import pytest
 
 from pumpwatch.functions.clock import file_date
+from pumpwatch.functions.slices import WHOLE, in_slices
 from pumpwatch.operators import calls, clean
 from pumpwatch.sources.tables import read_table
 from tests.reference import assert_same
@@ -43,6 +44,14 @@ def test_gaps_and_day_sums_of_a_busy_caller(made_up):
             assert g["caller_dur_sum"] == sum(r[6] for _, _, r in own)
 
 
+def test_only_busy_callers_are_cut(spark):
+    """A caller that fits a task's share stays whole, so its calls are neither written nor dealt out once more."""
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, 0, id) AS caller", "id AS at")
+    sliced = in_slices(rows, "caller", ["at"]).groupBy("caller").agg({"slice": "max", "at": "count"}).collect()
+    assert len(sliced) == 2001 and sum(r["count(at)"] for r in sliced) == 4000
+    assert all((r["max(slice)"] > 1) if r["caller"] == 0 else (r["max(slice)"] == WHOLE) for r in sliced)
+
+
 def test_peak_of_running_calls(made_up, spark):
     rows, base = made_up
     got = {r["op_ani"]: (r["peak_calls"], r["peak_at"].astimezone(dt.timezone.utc)) for r in calls.caller_peak_calls(base).collect()}
