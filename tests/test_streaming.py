@@ -130,6 +130,23 @@ def test_work_list_batches_equal_one_run(spark, sf01, root):
     _same(tables.plan(), worklist_jobs.download_plan(spark, sf01))
 
 
+def test_request_batches_that_arrive_together_take_one_pass(spark, sf01, root):
+    """Two arrivals of several batches each; the second one stopped before its plan was written."""
+    tables = ingest_jobs.worklist_tables(spark, sf01, root)
+    requests = read_table(spark, sf01, "url_requests").withColumn("batch", (F.col("req_id") % 1_000_000 / 40).cast("int"))
+    middle = requests.agg(F.percentile_approx("req_id", 0.5)).first()[0]
+    assert requests.where(F.col("req_id") > middle).select("batch").distinct().count() > 1
+    tables.apply_all(requests.where(F.col("req_id") <= middle), 0)
+    later = requests.where(F.col("req_id") > middle)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables.planned, "add", lambda name, rows: None)
+        tables.apply_all(later, 1)
+    tables.apply_all(later, 1)
+    assert len(tables.appended.folders()) == len(tables.planned.folders()) == 2
+    assert_same(tables.registry(), wl.REGISTRY_AFTER_SQL, sf01, key=["line_no"])
+    _same(tables.plan(), worklist_jobs.download_plan(spark, sf01))
+
+
 def test_stream_restart_reads_only_new_files(spark, raw, root):
     landing = f"{root}/landing"
     _land(raw, landing, FILES[:2])
