@@ -13,7 +13,6 @@ import heapq
 import os
 from bisect import insort
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from operator import itemgetter
 
@@ -23,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.llm.words import NOT_SPACE, hashed_words, lean, text_blocks
+from pumpwatch.llm.words import NOT_SPACE, hashed_words, kept, lean, text_blocks
 
 #: Remainders of documents that are packed together.
 BLOCK_PIECES = 1500
@@ -156,16 +155,6 @@ def pack_pieces(sizes: list[int], capacity: int) -> list[list[tuple[int, int, in
     return packed
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer_json: str) -> WordEncoder:
-    """The worker process's encoder, kept from task to task with the words it has met.
-
-    Tasks reach it through this module; a global of the function that Spark
-    ships would be a new one in each task.
-    """
-    return WordEncoder(tokenizer_json)
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (id, start, length, ids, doc_tokens, sequence_id, offset) per piece of a document.
@@ -183,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches):
-        encoder = shared_encoder(tokenizer.value)
+        encoder = kept(WordEncoder, tokenizer.value)  # with the words that earlier tasks have met
         sequence = TaskContext.get().partitionId() << 40
 
         def emit(windows):
@@ -218,7 +207,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             for k in range(0, len(windows), SENT_SEQUENCES):
                 yield emit(windows[k:k + SENT_SEQUENCES])
 
-    return rows.mapInArrow(lean(pack), f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return rows.mapInArrow(lean(pack, keep=True), f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def document_sequences(spark, folder: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -169,22 +169,41 @@ def shingle_sets(texts: pa.Array, size: int, members: np.ndarray = NOT_SPACE) ->
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def release_memory() -> None:
-    """Give back what a Python worker no longer uses; workers live on from task to task."""
+#: What tasks of one kind leave for later ones in the same worker; see :func:`kept`.
+_kept: dict[tuple, object] = {}
+
+
+def kept(make: Callable, *args):
+    """``make(*args)``, or what it returned to an earlier task of this worker, if only tasks that keep it ran since."""
+    key = (make.__module__, make.__qualname__, *args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
+def release_memory(keep: bool = False) -> None:
+    """Give back what a Python worker no longer uses; workers live on from task to task.
+
+    What :func:`kept` holds goes too, unless ``keep`` is set.
+    """
+    if not keep:
+        _kept.clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
 
 
-def lean(function: Callable) -> Callable:
-    """Wrap a pass over Arrow batches so that it gives unused memory back after each batch of results and at its end."""
+def lean(function: Callable, keep: bool = False) -> Callable:
+    """Wrap a pass over Arrow batches so that it gives unused memory back at its start, after each batch of results and at its end."""
     def run(batches):
+        release_memory(keep)
         try:
             for result in function(batches):
                 yield result
                 del result
-                release_memory()
+                release_memory(keep)
         finally:
-            release_memory()
+            release_memory(keep)
     return run

@@ -9,6 +9,7 @@ import pytest
 
 from pumpwatch.llm import packing
 from pumpwatch.llm.packing import difference_partition, pack_documents, pack_pieces
+from pumpwatch.llm.words import kept, lean
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,9 @@ def test_partition_is_even_and_whole():
     windows = pack_pieces(sizes, 4096)
     assert len(windows) == -(-sum(sizes) // 4096) and all(sum(n for _, _, n in own) <= 4096 for own in windows)
     assert difference_partition([], 0) == [] and pack_pieces([], 8) == []
+
+
+def test_known_words_go_when_other_work_starts():
+    known = kept(dict)
+    assert list(lean(iter, keep=True)([1, 2])) == [1, 2] and kept(dict) is known
+    assert list(lean(iter)([1, 2])) == [1, 2] and kept(dict) is not known
