@@ -22,6 +22,11 @@ def test_call_clean_matches_sql(spark, folder):
     assert_same(got, clean.CALL_CLEAN_SQL, folder, key=["call_id"])
 
 
+def test_stored_calls_match_sql(spark, folder):
+    got = clean.stored_call_clean(read_table(spark, folder, "call_records"))
+    assert_same(got, clean.CALL_CLEAN_SQL, folder, key=["call_id"])
+
+
 def test_one_row_per_call_id(spark, folder):
     raw = read_table(spark, folder, "call_records")
     got = clean.call_clean(raw)
@@ -104,3 +109,19 @@ def test_repeats_keep_latest_file_and_merge_columns(spark):
     assert (one["op_name"], one["tp_name"], one["called_number"]) == ("TIC", "X", 912)
     assert (one["duration"], one["op_price"], one["tp_price"], one["cost_in"], one["cost_out"]) == (30.0, 5.0, 1.0, 1.0, 2.0)
     assert got[2]["duration"] == 4.0 and got[2]["src_file"] == "cdr_sw2_20220907.csv"
+
+
+def test_only_rows_of_repeated_calls_move(spark, monkeypatch):
+    draw = F.when(F.col("id") % 50 == 7, 7).when(F.col("id") % 50 == 8, None).otherwise(F.col("id"))
+    text = lambda name: F.lit("989100000001").alias(name)
+    time = lambda name: F.lit("2022-09-05 10:00:00").cast("timestamp_ntz").alias(name)
+    raw = spark.range(0, 400, 1, 4).select(
+        draw.alias("call_id"), text("op_ani"), text("called_number"), F.lit("TIC").alias("op_name"), F.lit("X").alias("tp_name"),
+        *[time(c) for c in ("setup_time", "start_time", "end_time")], F.col("id").cast("double").alias("duration"),
+        *[F.lit(1.0).alias(c) for c in ("op_price", "tp_price", "cost_in", "cost_out")], F.lit("cdr_sw1_20220905.csv").alias("src_file"))
+    got = [(r["call_id"], r["duration"]) for r in clean.stored_call_clean(raw).collect()]
+    once = [(k, float(k)) for k in range(400) if k % 50 not in (7, 8)]
+    assert [x for x in got if x[0] not in (7, None)] == once  # in the order in which they are read
+    assert sorted(x for x in got if x[0] == 7) == [(7, 357.0)] and [x for x in got if x[0] is None] == [(None, 358.0)]
+    monkeypatch.setattr(clean, "SENT_IDS", 0)
+    assert {(r["call_id"], r["duration"]) for r in clean.stored_call_clean(raw).collect()} == set(got)
